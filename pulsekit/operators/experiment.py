@@ -254,6 +254,12 @@ def ab_test_report(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     return experiment_report(experiment_revenue(app_users, payments)).orderBy(F.desc("metric"))
 
 
+def ab_test_report_of(users_with_revenue: DataFrame, arms: tuple[str, str] = (CONTROL, TEST)) -> DataFrame:
+    """``ab_test_report`` over distinct users that already carry ``revenue`` and ``is_buyer``."""
+    users = users_with_revenue.where(F.col("ab_group").isin(*arms))
+    return experiment_report(users).orderBy(F.desc("metric"))
+
+
 def ab_test_by_channel(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     """The two-row experiment report computed inside each non-null acquisition channel.
 

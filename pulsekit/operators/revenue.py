@@ -37,7 +37,12 @@ def group_metrics(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     ``arpu`` averages over all users of the arm, zeros included; ``arppu`` is
     null for an arm without buyers. Nothing is rounded.
     """
-    users = with_revenue(distinct_users(app_users).where(F.col("ab_group").isNotNull()), payments)
+    return group_metrics_of(with_revenue(distinct_users(app_users), payments))
+
+
+def group_metrics_of(users_with_revenue: DataFrame) -> DataFrame:
+    """``group_metrics`` over users that already carry ``revenue`` and ``is_buyer``."""
+    users = users_with_revenue.where(F.col("ab_group").isNotNull())
     return (
         monetization_by(users, ["ab_group"])
         .select(
@@ -59,9 +64,14 @@ def segment_metrics(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     Users with a null channel or platform are left out. Ties in revenue are
     broken by the segment keys so the order is deterministic.
     """
-    users = distinct_users(app_users).where(F.col("channel").isNotNull() & F.col("platform").isNotNull())
+    return segment_metrics_of(with_revenue(distinct_users(app_users), payments))
+
+
+def segment_metrics_of(users_with_revenue: DataFrame) -> DataFrame:
+    """``segment_metrics`` over users that already carry ``revenue`` and ``is_buyer``."""
+    users = users_with_revenue.where(F.col("channel").isNotNull() & F.col("platform").isNotNull())
     return (
-        monetization_by(with_revenue(users, payments), SEGMENT_KEYS)
+        monetization_by(users, SEGMENT_KEYS)
         .select(
             *SEGMENT_KEYS,
             "users",
