@@ -10,8 +10,9 @@ from pulsekit.sources.tables import Tables
 from pulsekit.schemas import TABLE_SCHEMAS
 
 # Options under which written text reads back unchanged: spaces (U+00A0 too)
-# are kept, quotes are doubled, nulls stay distinct from empty strings, and
-# timestamps keep their microseconds.
+# are kept, quotes are doubled, and timestamps keep their microseconds. A null
+# is written as nothing and an empty string as "" (Spark's defaults), so the
+# two stay distinct.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -21,7 +22,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

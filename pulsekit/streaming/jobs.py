@@ -101,8 +101,9 @@ def earlier_batches(spark: SparkSession, path: str, schema: T.StructType, batch_
 def stream_event_ingest(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
     """Validates the streamed log, quarantines rows without user or time, appends new event ids.
 
-    Within a batch the earliest arrival of an id wins; an id already in the
-    clean table from an earlier batch is skipped. Returns the clean table.
+    Within a batch the earliest arrival of an id wins; a row whose id is
+    already stored with an earlier or equal arrival time is skipped. Returns
+    the clean table, one row per event id.
     """
     clean_path, bad_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
     columns = events.columns
@@ -119,12 +120,20 @@ def stream_event_ingest(spark: SparkSession, events: DataFrame, out_dir: str) ->
         )
         seen = earlier_batches(spark, clean_path, APP_EVENTS_SCHEMA, batch_id)
         if seen is not None:
-            first = first.join(seen.select("event_id"), "event_id", "left_anti")
+            stored = seen.select("event_id", F.col("ingested_at").alias("stored_at"))
+            first = first.join(
+                stored,
+                (first["event_id"] == stored["event_id"]) & (stored["stored_at"] <= first["ingested_at"]),
+                "left_anti",
+            )
         write_batch(first, clean_path, batch_id)
         batch.unpersist()
 
     run_to_end(events, handle, f"{out_dir}/_checkpoint")
-    return read_output(spark, clean_path, APP_EVENTS_SCHEMA).drop(BATCH_ID)
+    clean = read_output(spark, clean_path, APP_EVENTS_SCHEMA).drop(BATCH_ID)
+    # In ingestion order every id is stored once; should a file land out of
+    # order, an earlier copy arriving late is stored too and wins here.
+    return clean.groupBy("event_id").agg(F.min_by(F.struct(*columns), F.col("ingested_at")).alias("row")).select("row.*")
 
 
 def _delta_counts(
