@@ -11,8 +11,7 @@ from pulsekit.schemas import TABLE_SCHEMAS
 
 # Options under which written text reads back unchanged: spaces (U+00A0 too)
 # are kept, quotes are doubled, and timestamps keep their microseconds. A null
-# is written as nothing and an empty string as "" (Spark's defaults), so the
-# two stay distinct.
+# is written as nothing and an empty string as "" (Spark's defaults).
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -33,9 +32,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On reading, an unquoted empty field becomes this marker and then null, while
+# a quoted empty field stays an empty string; with the default marker "" the
+# reader would turn both into null.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads headered CSV with a declared schema, failing on any malformed line."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
