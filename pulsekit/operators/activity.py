@@ -23,7 +23,6 @@ def weekly_active_users(app_events: DataFrame, active_events: Sequence[str] = AC
         .where(F.col("event_name").isin(*active_events))
         .groupBy(week_start("event_time").alias("week_start"))
         .agg(F.count_distinct("user_id").alias("active_users"))
-        .orderBy("week_start")
     )
 
 
@@ -33,7 +32,6 @@ def daily_active_users(app_events: DataFrame) -> DataFrame:
         _known_user_time(app_events)
         .groupBy(F.to_date("event_time").alias("activity_date"))
         .agg(F.count_distinct("user_id").alias("active_users"), F.count("*").alias("events"))
-        .orderBy("activity_date")
     )
 
 
@@ -73,7 +71,6 @@ def rolling_active_users(
             F.coalesce(F.col("active_users_1d"), F.lit(0)).cast("long").alias("active_users_1d"),
             F.coalesce(F.col(f"active_users_{days}d"), F.lit(0)).cast("long").alias(f"active_users_{days}d"),
         )
-        .orderBy("activity_date")
     )
 
 
@@ -91,7 +88,6 @@ def time_to_first_purchase(app_users: DataFrame, app_events: DataFrame) -> DataF
         users.join(first, "user_id")
         .groupBy("ab_group", F.datediff(F.to_date("first_purchase"), F.col("signup_date")).alias("days_to_purchase"))
         .agg(F.count("*").alias("buyers"))
-        .orderBy("ab_group", "days_to_purchase")
     )
 
 
@@ -173,7 +169,6 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .groupBy("from_event", "to_event")
         .agg(F.sum("n").alias("transitions"), F.count("*").alias("users"))
-        .orderBy("from_event", "to_event")
     )
 
 
@@ -201,5 +196,4 @@ def top_active_users(app_users: DataFrame, app_events: DataFrame, k: int = 10) -
     return (
         ranked.join(known_ids, "user_id", "left")
         .select("rank", "user_id", "events", "share", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
-        .orderBy("rank")
     )

@@ -42,7 +42,6 @@ def approx_weekly_active_users(app_events: DataFrame) -> DataFrame:
         daily_user_sketches(app_events)
         .groupBy(week_start("day").alias("week_start"))
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("active_users"))
-        .orderBy("week_start")
     )
 
 
@@ -79,7 +78,7 @@ def approx_funnel_by_group(app_users: DataFrame, app_events: DataFrame) -> DataF
         ratio("onboarded", "users").alias("onboarding_rate"),
         ratio("added_payment", "users").alias("payment_method_rate"),
         ratio("buyers", "users").alias("purchase_conversion"),
-    ).orderBy("ab_group")
+    )
 
 
 def approx_revenue_quantiles(
@@ -97,7 +96,6 @@ def approx_revenue_quantiles(
         payers.groupBy("ab_group")
         .agg(F.count("*").alias("payers"), q.alias("q"))
         .select("ab_group", "payers", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
-        .orderBy("ab_group")
     )
 
 

@@ -184,7 +184,7 @@ def pooled_midranks(app_users: DataFrame, payments: DataFrame) -> DataFrame:
         "control_count",
         "test_count",
         (below.cast("double") + (ties.cast("double") + F.lit(1.0)) / F.lit(2.0)).alias("rank"),
-    ).orderBy("revenue")
+    )
 
 
 def mann_whitney_from_users(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -251,13 +251,13 @@ def experiment_report(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def ab_test_report(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     """Two rows: conversion with the chi-square p-value, ARPU with the Mann-Whitney p-value."""
-    return experiment_report(experiment_revenue(app_users, payments)).orderBy(F.desc("metric"))
+    return experiment_report(experiment_revenue(app_users, payments))
 
 
 def ab_test_report_of(users_with_revenue: DataFrame, arms: tuple[str, str] = (CONTROL, TEST)) -> DataFrame:
     """``ab_test_report`` over distinct users that already carry ``revenue`` and ``is_buyer``."""
     users = users_with_revenue.where(F.col("ab_group").isin(*arms))
-    return experiment_report(users).orderBy(F.desc("metric"))
+    return experiment_report(users)
 
 
 def ab_test_by_channel(app_users: DataFrame, payments: DataFrame) -> DataFrame:
@@ -277,7 +277,6 @@ def ab_test_by_channel(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         channels.join(report, ["channel", "metric"], "left")
         .select("channel", "metric", "control", "test_value", "relative_uplift", "p_value", "statistical_test")
-        .orderBy("channel", F.desc("metric"))
     )
 
 
@@ -310,7 +309,7 @@ def arm_balance_by_segment(app_users: DataFrame) -> DataFrame:
         "test_users",
         ratio("test_users", F.col("control_users") + F.col("test_users")).alias("test_share"),
         chi2_one_df_p_value(even_split_chi2("control_users", "test_users")).alias("p_value"),
-    ).orderBy("channel", "platform")
+    )
 
 
 def funnel_stage_tests(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
@@ -421,4 +420,4 @@ def sequential_ab_monitoring(
         ratio(a, "c_users").alias("control_conversion"),
         ratio(c, "t_users").alias("test_conversion"),
         chi2_one_df_p_value(yates_chi2(a, b, c, d)).alias("p_value"),
-    ).orderBy("as_of_date")
+    )

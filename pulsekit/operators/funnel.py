@@ -58,19 +58,19 @@ def funnel_by_group(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
     Each rate divides by all users of the arm (not by the previous stage) and
     is rounded half-up to 4 places. Every ``ab_group`` value is its own group.
     """
-    return funnel_counts(distinct_users(app_users), app_events, ["ab_group"]).orderBy("ab_group")
+    return funnel_counts(distinct_users(app_users), app_events, ["ab_group"])
 
 
 def funnel_by_segment(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
     """The stage funnel per arm, channel and platform (null is a value of its own)."""
     by = ["ab_group", "channel", "platform"]
-    return funnel_counts(distinct_users(app_users), app_events, by).orderBy(*by)
+    return funnel_counts(distinct_users(app_users), app_events, by)
 
 
 def funnel_by_cohort_week(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
     """The stage funnel per arm and signup week (Monday), null weeks kept as a group."""
     users = distinct_users(app_users).withColumn("cohort_week", week_start("signup_date"))
-    return funnel_counts(users, app_events, ["ab_group", "cohort_week"]).orderBy("ab_group", "cohort_week")
+    return funnel_counts(users, app_events, ["ab_group", "cohort_week"])
 
 
 def funnel_stages_long(funnel: DataFrame) -> DataFrame:
@@ -118,5 +118,4 @@ def ordered_funnel(
         users.join(steps, "user_id", "left")
         .groupBy("ab_group")
         .agg(F.count("*").alias("users"), *[F.count(c).alias(c) for c in step_columns])
-        .orderBy("ab_group")
     )

@@ -153,7 +153,7 @@ def label_variants_audit(app_users: DataFrame, app_events: DataFrame, payments:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("table_name", "column_name", "raw_value")
+    return out
 
 
 def duplicate_events_report(app_events: DataFrame) -> DataFrame:
@@ -178,7 +178,6 @@ def duplicate_events_report(app_events: DataFrame) -> DataFrame:
             "last_ingested_at",
             F.col("lo").eqNullSafe(F.col("hi")).alias("same_content"),
         )
-        .orderBy("event_id")
     )
 
 
@@ -201,7 +200,6 @@ def duplicate_payments_report(payments: DataFrame) -> DataFrame:
             F.col("lo").eqNullSafe(F.col("hi")).alias("same_content"),
             (F.coalesce(F.col("total"), F.lit(0)) - F.col("one")).cast(REVENUE_TYPE).alias("excess_amount"),
         )
-        .orderBy("transaction_id")
     )
 
 
@@ -265,7 +263,6 @@ def late_event_report(app_events: DataFrame) -> DataFrame:
             F.floor(F.col("lag") / F.lit(1_000_000.0)).cast("long").alias("max_lag_seconds"),
             "pos",
         )
-        .orderBy("pos")
         .drop("pos")
     )
 
@@ -299,7 +296,6 @@ def funnel_payment_consistency(app_users: DataFrame, app_events: DataFrame, paym
             "is_buyer",
         )
         .where(F.col("has_purchase_event") != F.col("is_buyer"))
-        .orderBy("user_id")
     )
 
 

@@ -54,7 +54,6 @@ def group_metrics_of(users_with_revenue: DataFrame) -> DataFrame:
             ratio("buyers", "users").alias("conversion_rate"),
             ratio("revenue", "buyers").alias("arppu"),
         )
-        .orderBy("ab_group")
     )
 
 
@@ -116,7 +115,7 @@ def top_segments(segments: DataFrame, k: int = 10) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         F.concat(F.col("channel"), F.lit(" / "), F.col("platform")).alias("segment"),
         *segments.columns,
-    ).orderBy("rank")
+    )
 
 
 def segment_metrics_by_arm(app_users: DataFrame, payments: DataFrame) -> DataFrame:
@@ -136,7 +135,6 @@ def segment_metrics_by_arm(app_users: DataFrame, payments: DataFrame) -> DataFra
             ratio("buyers", "users").alias("conversion_rate"),
             ratio("revenue", "buyers").alias("arppu"),
         )
-        .orderBy(*keys)
     )
 
 
@@ -158,7 +156,6 @@ def arpu_by_cohort_and_arm(app_users: DataFrame, payments: DataFrame) -> DataFra
             ratio("revenue", "users").alias("arpu"),
             ratio("buyers", "users").alias("conversion_rate"),
         )
-        .orderBy("cohort_week", "ab_group")
     )
 
 
@@ -184,7 +181,6 @@ def repeat_purchase_rate(app_users: DataFrame, payments: DataFrame) -> DataFrame
             F.count_if(F.col("n_payments") >= 2).alias("repeaters"),
         )
         .withColumn("repeat_rate", ratio("repeaters", "payers"))
-        .orderBy("ab_group")
     )
 
 
@@ -195,7 +191,6 @@ def payment_count_distribution(app_users: DataFrame, payments: DataFrame) -> Dat
     return (
         counted.groupBy("ab_group", F.coalesce(F.col("n_payments"), F.lit(0)).cast("long").alias("payments_per_user"))
         .agg(F.count("*").alias("users"))
-        .orderBy("ab_group", "payments_per_user")
     )
 
 
@@ -219,7 +214,6 @@ def revenue_by_product_type(app_users: DataFrame, payments: DataFrame) -> DataFr
             F.count("*").alias("payers"),
             F.sum("amount").cast(REVENUE_TYPE).alias("revenue"),
         )
-        .orderBy("ab_group", "product_type")
     )
 
 
@@ -249,7 +243,7 @@ def daily_revenue(payments: DataFrame) -> DataFrame:
         "net",
         "payers",
         F.sum("net").over(running).cast(REVENUE_TYPE).alias("cumulative_net"),
-    ).orderBy("payment_date")
+    )
 
 
 def refund_summary(payments: DataFrame) -> DataFrame:
@@ -267,5 +261,4 @@ def refund_summary(payments: DataFrame) -> DataFrame:
             F.count_if(amount == 0).alias("free_rows"),
         )
         .withColumn("refund_ratio", ratio("refund_amount", "charge_amount"))
-        .orderBy("product_type")
     )

@@ -184,7 +184,7 @@ def stream_funnel_by_group(spark: SparkSession, events: DataFrame, app_users: Da
         "users",
         *STAGE_COLUMNS,
         *[count_ratio_half_up(c, "users", 4).alias(rate) for c, rate in FUNNEL_RATES],
-    ).orderBy("ab_group")
+    )
 
 
 def stream_daily_active_users(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def stream_daily_active_users(spark: SparkSession, events: DataFrame, out_dir: s
     deltas = _delta_counts(
         spark, pairs, lambda b: b.groupBy("activity_date").agg(F.count("*").alias("n")), out_dir
     )
-    return deltas.groupBy("activity_date").agg(F.sum("n").cast("long").alias("active_users")).orderBy("activity_date")
+    return deltas.groupBy("activity_date").agg(F.sum("n").cast("long").alias("active_users"))
 
 
 def stream_hourly_event_counts(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
@@ -213,7 +213,6 @@ def stream_hourly_event_counts(spark: SparkSession, events: DataFrame, out_dir:
     return (
         deltas.groupBy("hour_start", "event_name")
         .agg(F.sum("n").cast("long").alias("events"))
-        .orderBy("hour_start", "event_name")
     )
 
 
@@ -262,7 +261,7 @@ def stream_hourly_event_counts_watermarked(
             T.StructField("events", T.LongType()),
         ]
     )
-    return spark.read.schema(schema).parquet(f"{out_dir}/hours").orderBy("hour_start", "event_name")
+    return spark.read.schema(schema).parquet(f"{out_dir}/hours")
 
 
 def stream_late_event_split(
@@ -332,7 +331,6 @@ def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: D
     return (
         sums.join(payers, "ab_group", "left")
         .select("ab_group", "payment_rows", F.coalesce("payers", F.lit(0)).cast("long").alias("payers"), "revenue")
-        .orderBy("ab_group")
     )
 
 
@@ -372,5 +370,4 @@ def stream_cohort_retention(spark: SparkSession, events: DataFrame, app_users: D
             "cohort_size",
             ratio("active_users", "cohort_size").alias("retention_rate"),
         )
-        .orderBy("cohort_week", "week_number")
     )

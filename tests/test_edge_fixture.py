@@ -31,10 +31,10 @@ def test_group_and_segment_metrics(spark):
 
 def test_retention_clamps_both_ways(spark):
     users, events, _ = edge_tables(spark)
-    rows = [
+    rows = sorted(
         (r.cohort_week, r.week_number, r.active_users, r.cohort_size)
         for r in retention.cohort_retention(users, events).collect()
-    ]
+    )
     assert rows == [
         (dt.date(2025, 12, 29), 1, 1, 1),
         (dt.date(2026, 1, 5), 0, 1, 5),
