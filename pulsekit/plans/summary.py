@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import fixed_text, percent_text
-from pulsekit.operators.experiment import ab_test_report
-from pulsekit.operators.revenue import group_metrics, segment_metrics, top_segments
+from pulsekit.operators.experiment import ab_test_report_of
+from pulsekit.operators.revenue import group_metrics_of, segment_metrics_of, top_segments
+from pulsekit.operators.users import distinct_users, with_revenue
 from pulsekit.schemas import CONTROL, TEST
 
 # Each number of the summary with the text format it gets: (column, kind, places).
@@ -27,11 +28,13 @@ SUMMARY_TEXT = (
 def executive_summary(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     """Arm conversion and ARPU, both uplifts and p-values, and the best segment, in one row.
 
-    The three source reports each reduce to one partial row; stacking them
-    and taking ``max`` per column merges them without any join, and a missing
-    part (no segments at all) leaves its columns null.
+    The three source reports share one per-user revenue plan, so identical
+    exchanges are reused; each reduces to one partial row, and stacking them
+    and taking ``max`` per column merges them without any join. A missing part
+    (no segments at all) leaves its columns null.
     """
-    metrics = group_metrics(app_users, payments)
+    users_with_revenue = with_revenue(distinct_users(app_users), payments)
+    metrics = group_metrics_of(users_with_revenue)
 
     def arm_value(arm: str, column: str):
         return F.when(F.col("ab_group") == arm, F.col(column))
@@ -42,7 +45,7 @@ def executive_summary(app_users: DataFrame, payments: DataFrame) -> DataFrame:
         arm_value(CONTROL, "arpu").alias("control_arpu"),
         arm_value(TEST, "arpu").alias("test_arpu"),
     )
-    report = ab_test_report(app_users, payments)
+    report = ab_test_report_of(users_with_revenue)
 
     def metric_value(metric: str, column: str):
         return F.when(F.col("metric") == metric, F.col(column))
@@ -53,7 +56,7 @@ def executive_summary(app_users: DataFrame, payments: DataFrame) -> DataFrame:
         metric_value("arpu", "relative_uplift").alias("arpu_uplift"),
         metric_value("arpu", "p_value").alias("arpu_p_value"),
     )
-    best = top_segments(segment_metrics(app_users, payments), k=1).select(
+    best = top_segments(segment_metrics_of(users_with_revenue), k=1).select(
         F.col("segment").alias("best_segment"), F.col("revenue").alias("best_segment_revenue")
     )
     numbers = [
