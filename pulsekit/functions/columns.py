@@ -61,9 +61,20 @@ def count_ratio_half_up(num: str | Column, den: str | Column, places: int) -> Co
     return F.when(den > 0, rounded.cast("double") / F.lit(float(scale)))
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Rounds a double half-up on its decimal value to ``places`` decimals, as a double."""
-    return F.round(col(c).try_cast("decimal(38,12)"), places).cast("double")
+def money_ratio_half_up(money: str | Column, count: str | Column, places: int = 2) -> Column:
+    """An exact decimal sum of money divided by a count, rounded half-up (away from zero) to ``places``.
+
+    The sum is taken in cents as a whole number, so the rounding is decided on
+    the exact fraction, never on a nearby double.
+    """
+    if places < 2:
+        raise ValueError("money keeps at least cents")
+    cents = (col(money) * F.lit(100)).cast("long")
+    count = col(count).cast("long")
+    scaled = F.abs(cents) * F.lit(10 ** (places - 2))
+    rounded = F.call_function("div", scaled * F.lit(2) + count, count * F.lit(2))
+    signed = F.when(cents < 0, -rounded).otherwise(rounded)
+    return F.when(count > 0, signed.cast("double") / F.lit(float(10**places)))
 
 
 def erfc(x: str | Column) -> Column:

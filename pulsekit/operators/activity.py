@@ -133,7 +133,8 @@ def user_activity_profile(app_users: DataFrame, app_events: DataFrame, payments:
 def event_transition_counts(app_events: DataFrame) -> DataFrame:
     """How often one event name directly follows another in a user's timeline.
 
-    Events (one per ``event_id``) are ordered per user by time, then id. To
+    Events (one per ``event_id``; stored copies share their content) are
+    ordered per user by time, then id. To
     keep a heavy user's timeline out of a single task, the timeline is cut
     into hour chunks: consecutive pairs inside a chunk come from a window
     over ``(user, hour)``, and the pair that crosses from one non-empty chunk
@@ -142,8 +143,9 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
     """
     events = (
         _known_user_time(app_events)
-        .dropDuplicates(["event_id"])
-        .select("user_id", "event_id", "event_time", "event_name", hour_start("event_time").alias("chunk"))
+        .select("user_id", "event_id", "event_time", "event_name")
+        .distinct()
+        .withColumn("chunk", hour_start("event_time"))
     )
     inside = Window.partitionBy("user_id", "chunk").orderBy("event_time", "event_id")
     within = events.select(

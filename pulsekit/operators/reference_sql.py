@@ -98,7 +98,8 @@ SEGMENT_METRICS_ROUNDED = f"""
 SELECT channel, platform, count(*) AS users, count_if(is_buyer) AS buyers,
     CAST(sum(revenue) AS DOUBLE) AS revenue,
     {half_up_ratio_sql('count_if(is_buyer)', 'count(*)', 4)} AS conversion_rate,
-    CAST(round(sum(revenue) / count(*), 2) AS DOUBLE) AS arpu
+    sign(sum(revenue)) * CAST((abs(CAST(sum(revenue) * 100 AS BIGINT)) * 2 + count(*)) // (2 * count(*)) AS DOUBLE)
+        / 100.0 AS arpu
 FROM {_REVENUE} GROUP BY channel, platform"""
 
 TOP_SEGMENTS = f"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.functions.columns import count_ratio_half_up, ratio, round_half_up, week_start
+from pulsekit.functions.columns import count_ratio_half_up, money_ratio_half_up, ratio, week_start
 from pulsekit.operators.users import REVENUE_TYPE, distinct_users, with_revenue
 
 SEGMENT_KEYS = ("channel", "platform")
@@ -90,14 +90,19 @@ def segment_metrics_rounded(app_users: DataFrame, payments: DataFrame) -> DataFr
     """
     users = with_revenue(distinct_users(app_users), payments)
     return (
-        monetization_by(users, SEGMENT_KEYS)
+        users.groupBy(*SEGMENT_KEYS)
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if("is_buyer").alias("buyers"),
+            F.sum("revenue").alias("exact_revenue"),
+        )
         .select(
             *SEGMENT_KEYS,
             "users",
             "buyers",
-            "revenue",
+            F.col("exact_revenue").cast("double").alias("revenue"),
             count_ratio_half_up("buyers", "users", 4).alias("conversion_rate"),
-            round_half_up(ratio("revenue", "users"), 2).alias("arpu"),
+            money_ratio_half_up("exact_revenue", "users", 2).alias("arpu"),
         )
         .orderBy(F.desc("revenue"), F.asc_nulls_last("channel"), F.asc_nulls_last("platform"))
     )
