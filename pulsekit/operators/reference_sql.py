@@ -512,3 +512,202 @@ SELECT as_of_date, control_users, test_users,
     c2 / nullif(CAST(test_users AS DOUBLE), 0) AS test_conversion,
     {erfc_sql('sqrt(statistic / 2)')} AS p_value
 FROM x"""
+
+# Building blocks.
+REVENUE_ROWS = "SELECT user_id, payment_date, amount AS revenue FROM payments"
+
+BUYER_FLAGS = f"SELECT user_id, ab_group, revenue, is_buyer, NOT is_buyer AS is_non_buyer FROM {_REVENUE}"
+
+CONTROL_USERS = f"SELECT * FROM {_USERS} WHERE ab_group = 'control'"
+
+ACTIVITY_EVENTS = "SELECT * FROM app_events WHERE event_name IN ('app_open', 'purchase')"
+
+USERS_WITH_EVENTS = f"""
+SELECT u.*, e.event_id, e.event_time, e.event_name, e.ingested_at
+FROM {_USERS} u LEFT JOIN app_events e USING (user_id)"""
+
+USER_EVENT_COUNTS = f"""
+SELECT u.user_id, u.ab_group, coalesce(c.events, 0) AS events
+FROM {_USERS} u LEFT JOIN (SELECT user_id, count(*) AS events FROM app_events GROUP BY user_id) c USING (user_id)"""
+
+EVENTS_WITH_SIGNUP_DATE = """
+SELECT e.*, u.signup_date
+FROM app_events e LEFT JOIN (SELECT DISTINCT user_id, signup_date FROM app_users) u USING (user_id)"""
+
+USERS_WITH_COHORT_SIZE = f"""
+SELECT user_id, cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_size FROM {_COHORT_USERS}"""
+
+REVENUE_PER_USER = """
+SELECT user_id, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue FROM payments WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+ARM_MEANS = f"""
+SELECT ab_group, avg(CAST(revenue AS DOUBLE)) AS mean_revenue, avg(CAST(is_buyer AS INTEGER)) AS mean_is_buyer
+FROM {_REVENUE} WHERE ab_group IS NOT NULL GROUP BY ab_group"""
+
+PAYMENT_ROWS_PER_USER = "SELECT user_id, count(*) AS payment_rows FROM payments GROUP BY user_id"
+
+USERS_PER_EVENT_NAME = """
+SELECT event_name, count(DISTINCT user_id) AS users FROM app_events WHERE user_id IS NOT NULL GROUP BY event_name"""
+
+STAGE_DISTINCT_COUNTS = f"""
+SELECT u.ab_group, count(DISTINCT u.user_id) AS users,
+    count(DISTINCT CASE WHEN e.event_name = 'visit' THEN u.user_id END) AS visited,
+    count(DISTINCT CASE WHEN e.event_name = 'signup' THEN u.user_id END) AS signed_up,
+    count(DISTINCT CASE WHEN e.event_name = 'onboarding_complete' THEN u.user_id END) AS onboarded,
+    count(DISTINCT CASE WHEN e.event_name = 'add_payment_method' THEN u.user_id END) AS added_payment,
+    count(DISTINCT CASE WHEN e.event_name = 'purchase' THEN u.user_id END) AS buyers
+FROM {_USERS} u LEFT JOIN app_events e USING (user_id)
+GROUP BY u.ab_group"""
+
+BUYERS_BY_ARM = f"SELECT ab_group, count(*) AS users, count_if(is_buyer) AS buyers FROM {_REVENUE} GROUP BY ab_group"
+
+FIRST_USERS = f"SELECT * FROM {_USERS} ORDER BY user_id LIMIT 5"
+
+BEST_SEGMENT = f"SELECT * FROM ({SEGMENT_METRICS}) ORDER BY revenue DESC, channel, platform LIMIT 1"
+
+EVENT_STAGES = """
+SELECT event_id, user_id, event_name,
+    CASE WHEN event_name = 'visit' THEN 'visited'
+         WHEN event_name = 'signup' THEN 'signed_up'
+         WHEN event_name = 'onboarding_complete' THEN 'onboarded'
+         WHEN event_name = 'add_payment_method' THEN 'added_payment'
+         WHEN event_name = 'purchase' THEN 'buyers' END AS stage
+FROM app_events"""
+
+# Jobs that write data, stated by what they return.
+ALL_EVENTS = "SELECT * FROM app_events"
+
+EARLIEST_ARRIVAL_PER_EVENT = """
+SELECT event_id, user_id, event_time, event_name, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS k FROM app_events
+) WHERE k = 1"""
+
+ONE_ROW_PER_TRANSACTION = "SELECT DISTINCT * FROM payments"
+
+EARLIEST_GOOD_ARRIVAL_PER_EVENT = """
+SELECT event_id, user_id, event_time, event_name, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS k FROM app_events
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+) WHERE k = 1"""
+
+DAILY_ACTIVE_USERS_ONLY = """
+SELECT CAST(event_time AS DATE) AS activity_date, count(DISTINCT user_id) AS active_users
+FROM app_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1"""
+
+HOURLY_EVENT_COUNTS = """
+SELECT date_trunc('hour', event_time) AS hour_start, event_name, count(DISTINCT event_id) AS events
+FROM app_events WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+LATE_EVENT_SPLIT = """
+SELECT event_id, event_time, ingested_at,
+    CASE WHEN event_time IS NULL OR date_diff('microsecond', event_time, ingested_at) > 172800000000
+         THEN 'late' ELSE 'on_time' END AS destination
+FROM app_events"""
+
+REVENUE_BY_ARM = f"""
+SELECT u.ab_group, count(*) AS payment_rows, count(DISTINCT p.user_id) AS payers,
+    CAST(sum(p.amount) AS DECIMAL(28,2)) AS revenue
+FROM payments p JOIN {_USERS} u USING (user_id)
+WHERE u.ab_group IS NOT NULL AND p.amount IS NOT NULL GROUP BY u.ab_group"""
+
+CSV_ROUND_TRIP = """
+SELECT 'app_users' AS table_name, count(*) AS n_rows, true AS same_rows FROM app_users
+UNION ALL SELECT 'app_events', count(*), true FROM app_events
+UNION ALL SELECT 'payments', count(*), true FROM payments"""
+
+REPORT_BUNDLE = f"""
+SELECT 'funnel_by_group' AS dataset, count(*) AS n_rows FROM ({FUNNEL_BY_GROUP})
+UNION ALL SELECT 'ab_group_metrics', count(*) FROM ({GROUP_METRICS})
+UNION ALL SELECT 'segment_metrics', count(*) FROM ({SEGMENT_METRICS})
+UNION ALL SELECT 'ab_test_results', count(*) FROM ({AB_TEST_REPORT})
+UNION ALL SELECT 'cohort_retention', count(*) FROM ({COHORT_RETENTION})"""
+
+INGEST_RAW_TABLES = """
+WITH u AS (
+    SELECT count(*) AS rows_read,
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM app_users
+                               WHERE signup_date IS NOT NULL AND ab_group IS NOT NULL)) AS rows_clean,
+        count_if(signup_date IS NULL OR ab_group IS NULL) AS rows_quarantined
+    FROM app_users
+), e AS (
+    SELECT count(*) AS rows_read,
+        (SELECT count(DISTINCT event_id) FROM app_events
+         WHERE user_id IS NOT NULL AND event_time IS NOT NULL) AS rows_clean,
+        count_if(user_id IS NULL OR event_time IS NULL) AS rows_quarantined
+    FROM app_events
+), p AS (
+    SELECT count(*) AS rows_read,
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM payments
+                               WHERE payment_date IS NOT NULL AND amount IS NOT NULL)) AS rows_clean,
+        count_if(payment_date IS NULL OR amount IS NULL) AS rows_quarantined
+    FROM payments
+)
+SELECT 'app_users' AS table_name, rows_read, rows_clean, rows_quarantined,
+    rows_read - rows_clean - rows_quarantined AS rows_dropped_as_repeats FROM u
+UNION ALL SELECT 'app_events', rows_read, rows_clean, rows_quarantined, rows_read - rows_clean - rows_quarantined FROM e
+UNION ALL SELECT 'payments', rows_read, rows_clean, rows_quarantined, rows_read - rows_clean - rows_quarantined FROM p"""
+
+VALIDATE_INPUTS = """
+WITH u AS (SELECT * FROM app_users), e AS (SELECT * FROM app_events), p AS (SELECT * FROM payments),
+ku AS (SELECT DISTINCT user_id FROM app_users),
+checks AS (
+    SELECT 'app_users' AS table_name, 'null_signup_date' AS rule, count_if(signup_date IS NULL) AS violations FROM u
+    UNION ALL SELECT 'app_users', 'null_ab_group', count_if(ab_group IS NULL) FROM u
+    UNION ALL SELECT 'app_users', 'unknown_ab_group', count_if(ab_group NOT IN ('control', 'test')) FROM u
+    UNION ALL SELECT 'app_users', 'repeated_user_id',
+        (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM u WHERE user_id IS NOT NULL
+                                          GROUP BY user_id HAVING count(*) > 1))
+    UNION ALL SELECT 'app_events', 'null_user_id', count_if(user_id IS NULL) FROM e
+    UNION ALL SELECT 'app_events', 'null_event_time', count_if(event_time IS NULL) FROM e
+    UNION ALL SELECT 'app_events', 'unknown_user',
+        count_if(user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM ku)) FROM e
+    UNION ALL SELECT 'app_events', 'unknown_event_name',
+        count_if(event_name NOT IN ('visit', 'signup', 'onboarding_complete', 'add_payment_method', 'purchase',
+                                    'app_open', 'screen_view', 'push_open', 'error', 'logout')) FROM e
+    UNION ALL SELECT 'app_events', 'repeated_event_id',
+        (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM e WHERE event_id IS NOT NULL
+                                          GROUP BY event_id HAVING count(*) > 1))
+    UNION ALL SELECT 'app_events', 'event_time_out_of_range',
+        count_if(event_time < TIMESTAMP '2025-12-01 00:00:00' OR event_time >= TIMESTAMP '2026-07-01 00:00:00') FROM e
+    UNION ALL SELECT 'payments', 'null_payment_date', count_if(payment_date IS NULL) FROM p
+    UNION ALL SELECT 'payments', 'null_amount', count_if(amount IS NULL) FROM p
+    UNION ALL SELECT 'payments', 'unknown_user',
+        count_if(user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM ku)) FROM p
+    UNION ALL SELECT 'payments', 'repeated_transaction_id',
+        (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM p WHERE transaction_id IS NOT NULL
+                                          GROUP BY transaction_id HAVING count(*) > 1))
+    UNION ALL SELECT 'payments', 'negative_amount', count_if(amount < 0) FROM p
+)
+SELECT c.table_name, c.rule, CAST(c.violations AS BIGINT) AS violations, t.n AS table_rows
+FROM checks c JOIN (
+    SELECT 'app_users' AS table_name, count(*) AS n FROM app_users
+    UNION ALL SELECT 'app_events', count(*) FROM app_events
+    UNION ALL SELECT 'payments', count(*) FROM payments
+) t USING (table_name)"""
+
+_EDGE_SPACE = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+"
+
+
+def _variants(table: str, column: str, labels: tuple[str, ...]) -> str:
+    known = ", ".join(f"'{v}'" for v in labels)
+    canonical = f"lower(regexp_replace({column}, '^{_EDGE_SPACE}|{_EDGE_SPACE}$', '', 'g'))"
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS raw_value,
+        {canonical} AS canonical_value, count(*) AS rows, {canonical} IN ({known}) AS canonical_known
+    FROM {table} WHERE {column} IS NOT NULL AND {column} <> {canonical} GROUP BY {column}"""
+
+
+LABEL_VARIANTS_AUDIT = " UNION ALL ".join(
+    [
+        _variants("app_users", "ab_group", ("control", "test")),
+        _variants("app_users", "channel", ("organic", "paid_search", "social_ads", "referral", "email")),
+        _variants("app_users", "platform", ("web", "ios", "android")),
+        _variants(
+            "app_events",
+            "event_name",
+            ("visit", "signup", "onboarding_complete", "add_payment_method", "purchase", "app_open",
+             "screen_view", "push_open", "error", "logout"),
+        ),
+        _variants("payments", "product_type", ("basic", "plus", "premium")),
+    ]
+)

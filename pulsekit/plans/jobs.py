@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.operators import activity, approx, experiment, funnel, quality, retention, revenue, users
+from pulsekit.operators import activity, approx, experiment, funnel, quality, retention, revenue, steps, users
 from pulsekit.plans import bundle, sql_views, summary
 from pulsekit.sources import csv_io, export, ingest, merge
 from pulsekit.sources.storage import run_dir
@@ -370,3 +370,89 @@ def stream_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_cohort_retention(
         spark, _events(spark, tables_dir), users_table, run_dir(spark, "stream_cohort_retention")
     )
+
+
+# Building blocks of the reports, as queries of their own.
+def revenue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.revenue_rows(_t(spark, tables_dir).payments)
+
+
+def buyer_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return steps.buyer_flags(t.app_users, t.payments)
+
+
+def control_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.arm_users(_t(spark, tables_dir).app_users)
+
+
+def activity_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.activity_events(_t(spark, tables_dir).app_events)
+
+
+def users_with_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return steps.users_with_events(t.app_users, t.app_events)
+
+
+def user_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return steps.user_event_counts(t.app_users, t.app_events)
+
+
+def events_with_signup_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return steps.events_with_signup_date(t.app_users, t.app_events)
+
+
+def users_with_cohort_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.users_with_cohort_size(_t(spark, tables_dir).app_users)
+
+
+def revenue_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.revenue_per_user(_t(spark, tables_dir).payments)
+
+
+def arm_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return steps.arm_means(t.app_users, t.payments)
+
+
+def payment_rows_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.payment_rows_per_user(_t(spark, tables_dir).payments)
+
+
+def users_per_event_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.users_per_event_name(_t(spark, tables_dir).app_events)
+
+
+def stage_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return steps.stage_distinct_counts(t.app_users, t.app_events)
+
+
+def buyers_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return steps.buyers_by_arm(t.app_users, t.payments)
+
+
+def sorted_cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.cohort_sizes(_t(spark, tables_dir).app_users).orderBy("cohort_week")
+
+
+def first_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.first_users(_t(spark, tables_dir).app_users)
+
+
+def best_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.best_segment(segment_metrics(spark, tables_dir))
+
+
+def event_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.event_stages(_t(spark, tables_dir).app_events)
+
+
+def funnel_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The arm funnel written as headered CSV, replacing earlier output, and read back."""
+    report = funnel_by_group(spark, tables_dir)
+    return csv_io.write_and_read_csv(spark, report, run_dir(spark, "funnel_csv_export"))

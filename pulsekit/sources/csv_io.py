@@ -56,6 +56,18 @@ def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return missing.select(((F.col("n") == 0) & (extra.scalar() == 0)).alias("same_rows"))
 
 
+def write_and_read_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as headered CSV under ``path`` (replacing it) and reads it back with its schema."""
+    write_csv(df, path)
+    return read_csv(spark, path, df.schema)
+
+
+def read_csv_tables(spark: SparkSession, folder: str) -> Tables:
+    """Reads ``folder/<table>`` CSV folders of the three tables with their declared schemas."""
+    base = folder.rstrip("/")
+    return Tables(**{name: read_csv(spark, f"{base}/{name}", schema) for name, schema in TABLE_SCHEMAS.items()})
+
+
 def csv_round_trip(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Writes each table as CSV under ``out_dir/<table>`` and compares what reads back.
 

@@ -60,6 +60,37 @@ CASES = {
     "late_event_report": (jobs.late_event_report, ref.LATE_EVENT_REPORT),
     "clock_anomalies": (jobs.clock_anomalies, ref.CLOCK_ANOMALIES),
     "funnel_payment_consistency": (jobs.funnel_payment_consistency, ref.FUNNEL_PAYMENT_CONSISTENCY),
+    "validate_inputs": (jobs.validate_inputs, ref.VALIDATE_INPUTS),
+    "label_variants_audit": (jobs.label_variants_audit, ref.LABEL_VARIANTS_AUDIT),
+    "revenue_rows": (jobs.revenue_rows, ref.REVENUE_ROWS),
+    "buyer_flags": (jobs.buyer_flags, ref.BUYER_FLAGS),
+    "control_users": (jobs.control_users, ref.CONTROL_USERS),
+    "activity_events": (jobs.activity_events, ref.ACTIVITY_EVENTS),
+    "users_with_events": (jobs.users_with_events, ref.USERS_WITH_EVENTS),
+    "user_event_counts": (jobs.user_event_counts, ref.USER_EVENT_COUNTS),
+    "events_with_signup_date": (jobs.events_with_signup_date, ref.EVENTS_WITH_SIGNUP_DATE),
+    "users_with_cohort_size": (jobs.users_with_cohort_size, ref.USERS_WITH_COHORT_SIZE),
+    "revenue_per_user": (jobs.revenue_per_user, ref.REVENUE_PER_USER),
+    "arm_means": (jobs.arm_means, ref.ARM_MEANS),
+    "payment_rows_per_user": (jobs.payment_rows_per_user, ref.PAYMENT_ROWS_PER_USER),
+    "users_per_event_name": (jobs.users_per_event_name, ref.USERS_PER_EVENT_NAME),
+    "stage_distinct_counts": (jobs.stage_distinct_counts, ref.STAGE_DISTINCT_COUNTS),
+    "buyers_by_arm": (jobs.buyers_by_arm, ref.BUYERS_BY_ARM),
+    "first_users": (jobs.first_users, ref.FIRST_USERS),
+    "best_segment": (jobs.best_segment, ref.BEST_SEGMENT),
+    "event_stages": (jobs.event_stages, ref.EVENT_STAGES),
+    "export_sorted_events": (jobs.export_sorted_events, ref.ALL_EVENTS),
+    "csv_round_trip": (jobs.csv_round_trip, ref.CSV_ROUND_TRIP),
+    "funnel_csv_export": (jobs.funnel_csv_export, ref.FUNNEL_BY_GROUP),
+    "ingest_raw_tables": (jobs.ingest_raw_tables, ref.INGEST_RAW_TABLES),
+    "report_bundle": (jobs.report_bundle, ref.REPORT_BUNDLE),
+    "stream_event_ingest": (jobs.stream_event_ingest, ref.EARLIEST_GOOD_ARRIVAL_PER_EVENT),
+    "stream_funnel_by_group": (jobs.stream_funnel_by_group, ref.FUNNEL_BY_GROUP),
+    "stream_daily_active_users": (jobs.stream_daily_active_users, ref.DAILY_ACTIVE_USERS_ONLY),
+    "stream_hourly_event_counts": (jobs.stream_hourly_event_counts, ref.HOURLY_EVENT_COUNTS),
+    "stream_late_event_split": (jobs.stream_late_event_split, ref.LATE_EVENT_SPLIT),
+    "stream_revenue_by_arm": (jobs.stream_revenue_by_arm, ref.REVENUE_BY_ARM),
+    "stream_cohort_retention": (jobs.stream_cohort_retention, ref.COHORT_RETENTION),
 }
 
 DATASETS = ("sf0.01", "odd")
