@@ -711,3 +711,91 @@ LABEL_VARIANTS_AUDIT = " UNION ALL ".join(
         _variants("payments", "product_type", ("basic", "plus", "premium")),
     ]
 )
+
+
+def _ordered_step(prev: str, stage: str) -> str:
+    return f"""(
+    SELECT e.user_id, min(e.event_time) AS t, any_value(p.deadline) AS deadline
+    FROM ev e JOIN {prev} p USING (user_id)
+    WHERE e.event_name = '{stage}' AND e.event_time >= p.t AND e.event_time <= p.deadline
+    GROUP BY e.user_id
+)"""
+
+
+ORDERED_FUNNEL = f"""
+WITH ev AS (
+    SELECT user_id, event_name, event_time FROM app_events
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+      AND event_name IN ('visit', 'signup', 'onboarding_complete', 'add_payment_method', 'purchase')
+),
+s1 AS (SELECT user_id, min(event_time) AS t, min(event_time) + INTERVAL 7 DAY AS deadline
+       FROM ev WHERE event_name = 'visit' GROUP BY user_id),
+s2 AS {_ordered_step('s1', 'signup')},
+s3 AS {_ordered_step('s2', 'onboarding_complete')},
+s4 AS {_ordered_step('s3', 'add_payment_method')},
+s5 AS {_ordered_step('s4', 'purchase')}
+SELECT u.ab_group, count(*) AS users,
+    count(s1.user_id) AS step_visit, count(s2.user_id) AS step_signup, count(s3.user_id) AS step_onboarding,
+    count(s4.user_id) AS step_payment_method, count(s5.user_id) AS step_purchase
+FROM {_USERS} u
+LEFT JOIN s1 USING (user_id) LEFT JOIN s2 USING (user_id) LEFT JOIN s3 USING (user_id)
+LEFT JOIN s4 USING (user_id) LEFT JOIN s5 USING (user_id)
+GROUP BY u.ab_group"""
+
+_CHANNEL_USERS = f"(SELECT * FROM {_ARM_USERS} WHERE channel IS NOT NULL)"
+_CHANNEL_TABLE = f"""(
+    SELECT channel,
+        count_if(ab_group = 'control' AND is_buyer) AS a, count_if(ab_group = 'control' AND NOT is_buyer) AS b,
+        count_if(ab_group = 'test' AND is_buyer) AS c, count_if(ab_group = 'test' AND NOT is_buyer) AS d,
+        CAST(sum(CASE WHEN ab_group = 'control' THEN revenue END) AS DOUBLE) AS rc,
+        CAST(sum(CASE WHEN ab_group = 'test' THEN revenue END) AS DOUBLE) AS rt
+    FROM {_CHANNEL_USERS} GROUP BY channel
+)"""
+_CHANNEL_RANKED = f"""(
+    SELECT channel, revenue, x, y,
+        coalesce(sum(x) OVER w, 0) AS x_below, coalesce(sum(y) OVER w, 0) AS y_below
+    FROM (SELECT channel, revenue, count_if(ab_group = 'control') AS x, count_if(ab_group = 'test') AS y
+          FROM {_CHANNEL_USERS} GROUP BY channel, revenue)
+    WINDOW w AS (PARTITION BY channel ORDER BY revenue ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)"""
+
+AB_TEST_BY_CHANNEL = f"""
+WITH t AS (SELECT * FROM {_CHANNEL_TABLE}),
+uplift AS (
+    SELECT channel, 'purchase_conversion' AS metric, a / nullif(CAST(a + b AS DOUBLE), 0) AS control,
+        c / nullif(CAST(c + d AS DOUBLE), 0) AS test_value FROM t
+    UNION ALL
+    SELECT channel, 'arpu', rc / nullif(a + b, 0), rt / nullif(c + d, 0) FROM t
+),
+chi AS (
+    SELECT channel, {erfc_sql('sqrt(statistic / 2)')} AS p_value
+    FROM (SELECT channel, {_yates_sql('a', 'b', 'c', 'd')} AS statistic FROM t)
+),
+s AS (
+    SELECT channel, sum(CAST(x AS DOUBLE) * (y_below + y / 2.0)) AS u,
+        CAST(sum(x) AS DOUBLE) AS n1, CAST(sum(y) AS DOUBLE) AS n2,
+        sum(CAST(x + y AS DOUBLE) ^ 3 - (x + y)) AS ties
+    FROM {_CHANNEL_RANKED} GROUP BY channel
+),
+z AS (
+    SELECT channel, CASE WHEN n1 > 0 AND n2 > 0
+        AND n1 * n2 / 12 * ((n1 + n2 + 1) - ties / ((n1 + n2) * (n1 + n2 - 1))) > 0
+        THEN (abs(u - n1 * n2 / 2) - 0.5)
+             / sqrt(n1 * n2 / 12 * ((n1 + n2 + 1) - ties / ((n1 + n2) * (n1 + n2 - 1)))) END AS z
+    FROM s
+),
+mwu AS (SELECT channel, CASE WHEN z < 0 THEN 1.0 ELSE {erfc_sql('z / sqrt(2)')} END AS p_value FROM z),
+tests AS (
+    SELECT channel, 'purchase_conversion' AS metric, p_value, 'chi_square' AS statistical_test FROM chi
+    UNION ALL SELECT channel, 'arpu', p_value, 'mann_whitney_u' FROM mwu
+),
+channels AS (
+    SELECT DISTINCT channel, metric FROM app_users, (VALUES ('purchase_conversion'), ('arpu')) m(metric)
+    WHERE channel IS NOT NULL
+)
+SELECT ch.channel, ch.metric, u.control, u.test_value,
+    CASE WHEN u.control <> 0 THEN u.test_value / u.control - 1 END AS relative_uplift,
+    ts.p_value, ts.statistical_test
+FROM channels ch
+LEFT JOIN uplift u ON u.channel = ch.channel AND u.metric = ch.metric
+LEFT JOIN tests ts ON ts.channel = ch.channel AND ts.metric = ch.metric"""

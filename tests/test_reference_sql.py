@@ -61,6 +61,8 @@ CASES = {
     "clock_anomalies": (jobs.clock_anomalies, ref.CLOCK_ANOMALIES),
     "funnel_payment_consistency": (jobs.funnel_payment_consistency, ref.FUNNEL_PAYMENT_CONSISTENCY),
     "validate_inputs": (jobs.validate_inputs, ref.VALIDATE_INPUTS),
+    "ordered_funnel": (jobs.ordered_funnel, ref.ORDERED_FUNNEL),
+    "ab_test_by_channel": (jobs.ab_test_by_channel, ref.AB_TEST_BY_CHANNEL),
     "label_variants_audit": (jobs.label_variants_audit, ref.LABEL_VARIANTS_AUDIT),
     "revenue_rows": (jobs.revenue_rows, ref.REVENUE_ROWS),
     "buyer_flags": (jobs.buyer_flags, ref.BUYER_FLAGS),
