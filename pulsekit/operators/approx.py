@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import ratio, week_start
@@ -113,39 +113,73 @@ def _poisson1_weight(u):
     return weight
 
 
+# Arms with at least this many zero-revenue users resample them as one block.
+ZERO_BLOCK_MIN = 1000
+
+
+def _uniform(seed: int, *parts) -> Column:
+    """A deterministic uniform number in (0, 1) from a hash of ``seed`` and ``parts``."""
+    h = F.abs(F.xxhash64(F.lit(seed), *parts)) % F.lit(1 << 52)
+    return (h + F.lit(1.0)) / F.lit(float((1 << 52) + 1))
+
+
 def bootstrap_arpu_uplift_interval(
     app_users: DataFrame, payments: DataFrame, replicates: int = 200, level: float = 0.95, seed: int = 7
 ) -> DataFrame:
     """Poisson-bootstrap confidence interval of the relative ARPU uplift (test over control).
 
     Each user gets an independent Poisson(1) weight per replicate, drawn from
-    a hash of (seed, replicate, user), so the resampling is deterministic and
-    needs no shuffle of users: every replicate is a weighted sum, reduced by
-    a partial aggregate. Returns the point estimate, the interval bounds
-    (percentile method) and the number of replicates.
+    a hash of (seed, replicate, user), so resampling is deterministic and each
+    replicate is a weighted sum reduced by a partial aggregate. Users with
+    zero revenue are interchangeable and only add to the denominator, so an
+    arm with many of them resamples them as one block whose total weight is
+    Poisson(n0), drawn by its normal approximation; only the users with
+    non-zero revenue are expanded per replicate. Returns the point estimate,
+    the percentile interval and the number of replicates.
     """
     users = with_revenue(distinct_users(app_users).where(F.col("ab_group").isin(CONTROL, TEST)), payments)
     base = users.select("user_id", "ab_group", F.col("revenue").cast("double").alias("revenue"))
+    is_test, is_control = F.col("ab_group") == TEST, F.col("ab_group") == CONTROL
     point = base.groupBy().agg(
-        F.try_divide(F.sum(F.when(F.col("ab_group") == TEST, F.col("revenue"))), F.count_if(F.col("ab_group") == TEST)).alias("t"),
-        F.try_divide(F.sum(F.when(F.col("ab_group") == CONTROL, F.col("revenue"))), F.count_if(F.col("ab_group") == CONTROL)).alias("c"),
+        F.try_divide(F.sum(F.when(is_test, F.col("revenue"))), F.count_if(is_test)).alias("t"),
+        F.try_divide(F.sum(F.when(is_control, F.col("revenue"))), F.count_if(is_control)).alias("c"),
     )
-    expanded = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("replicate"), F.col("user_id"))) % F.lit(1 << 52)) / F.lit(float(1 << 52))
-    weighted = expanded.withColumn("w", _poisson1_weight(u))
-    per_rep = weighted.groupBy("replicate").agg(
-        F.sum(F.when(F.col("ab_group") == TEST, F.col("w") * F.col("revenue"))).alias("t_rev"),
-        F.sum(F.when(F.col("ab_group") == TEST, F.col("w"))).alias("t_n"),
-        F.sum(F.when(F.col("ab_group") == CONTROL, F.col("w") * F.col("revenue"))).alias("c_rev"),
-        F.sum(F.when(F.col("ab_group") == CONTROL, F.col("w"))).alias("c_n"),
+    rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
+
+    zeros = base.where(F.col("revenue") == 0)
+    zero_counts = zeros.groupBy("ab_group").agg(F.count("*").alias("n0"))
+    small_arms = F.broadcast(zero_counts.where(F.col("n0") < ZERO_BLOCK_MIN).select("ab_group"))
+    individual = base.where(F.col("revenue") != 0).unionByName(zeros.join(small_arms, "ab_group", "left_semi"))
+    weighted = (
+        individual.select("*", rep)
+        .withColumn("w", _poisson1_weight(_uniform(seed, F.col("replicate"), F.col("user_id"))))
+        .select("replicate", "ab_group", (F.col("w") * F.col("revenue")).alias("wrev"), F.col("w").cast("double"))
+    )
+    n0 = F.col("n0").cast("double")
+    u1 = _uniform(seed, F.col("replicate"), F.col("ab_group"), F.lit("block-1"))
+    u2 = _uniform(seed, F.col("replicate"), F.col("ab_group"), F.lit("block-2"))
+    normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+    blocks = (
+        zero_counts.where(F.col("n0") >= ZERO_BLOCK_MIN)
+        .select("ab_group", "n0", rep)
+        .select(
+            "replicate",
+            "ab_group",
+            F.lit(0.0).alias("wrev"),
+            F.greatest(F.lit(0.0), F.round(n0 + F.sqrt(n0) * normal)).alias("w"),
+        )
+    )
+    per_rep = weighted.unionByName(blocks).groupBy("replicate").agg(
+        F.sum(F.when(is_test, F.col("wrev"))).alias("t_rev"),
+        F.sum(F.when(is_test, F.col("w"))).alias("t_n"),
+        F.sum(F.when(is_control, F.col("wrev"))).alias("c_rev"),
+        F.sum(F.when(is_control, F.col("w"))).alias("c_n"),
     )
     uplift = per_rep.select(
         (F.try_divide(F.col("t_rev"), F.col("t_n")) / F.try_divide(F.col("c_rev"), F.col("c_n")) - F.lit(1.0)).alias("u")
     )
     alpha = (1.0 - level) / 2.0
-    bounds = uplift.agg(
-        F.percentile("u", [alpha, 1.0 - alpha]).alias("b"), F.count("u").alias("replicates")
-    )
+    bounds = uplift.agg(F.percentile("u", [alpha, 1.0 - alpha]).alias("b"), F.count("u").alias("replicates"))
     return point.select(
         (F.col("t") / F.col("c") - F.lit(1.0)).alias("relative_uplift"),
         bounds.select(F.col("b")[0]).scalar().alias("lower"),

@@ -166,3 +166,22 @@ def test_ordered_funnel_equals_sequential_scan(spark, tables):
     expected = _ordered_funnel_pandas(users_pd, events_pd)
     got = {r.ab_group: list(r)[1:] for r in funnel.ordered_funnel(tables.app_users, tables.app_events).collect()}
     assert got == expected
+
+
+def test_bootstrap_width_matches_delta_method(spark, tables):
+    users, payments = tables.app_users, tables.payments
+    from pulsekit.operators.users import distinct_users, with_revenue
+
+    rev = (
+        with_revenue(distinct_users(users).where(F.col("ab_group").isin("control", "test")), payments)
+        .select("ab_group", F.col("revenue").cast("double").alias("revenue"))
+        .toPandas()
+    )
+    stats = rev.groupby("ab_group")["revenue"].agg(["mean", "var", "count"])
+    mc, mt = stats.loc["control", "mean"], stats.loc["test", "mean"]
+    rel_var = stats.loc["test", "var"] / (stats.loc["test", "count"] * mt**2) + stats.loc["control", "var"] / (
+        stats.loc["control", "count"] * mc**2
+    )
+    normal_width = 2 * 1.96 * (mt / mc) * math.sqrt(rel_var)
+    got = approx.bootstrap_arpu_uplift_interval(users, payments, replicates=400).first()
+    assert 0.6 * normal_width <= got.upper - got.lower <= 1.6 * normal_width
