@@ -179,11 +179,16 @@ def bootstrap_arpu_uplift_interval(
         (F.try_divide(F.col("t_rev"), F.col("t_n")) / F.try_divide(F.col("c_rev"), F.col("c_n")) - F.lit(1.0)).alias("u")
     )
     alpha = (1.0 - level) / 2.0
-    bounds = uplift.agg(F.percentile("u", [alpha, 1.0 - alpha]).alias("b"), F.count("u").alias("replicates"))
+    bounds = uplift.agg(
+        F.struct(
+            F.percentile("u", [alpha, 1.0 - alpha]).alias("b"), F.count("u").alias("replicates")
+        ).alias("bounds")
+    )
+    interval = bounds.scalar()
     return point.select(
         (F.col("t") / F.col("c") - F.lit(1.0)).alias("relative_uplift"),
-        bounds.select(F.col("b")[0]).scalar().alias("lower"),
-        bounds.select(F.col("b")[1]).scalar().alias("upper"),
+        interval["b"][0].alias("lower"),
+        interval["b"][1].alias("upper"),
         F.lit(level).alias("confidence_level"),
-        bounds.select("replicates").scalar().alias("replicates"),
+        interval["replicates"].alias("replicates"),
     )
