@@ -134,12 +134,12 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
     """How often one event name directly follows another in a user's timeline.
 
     Events (one per ``event_id``; stored copies share their content) are
-    ordered per user by time, then id. To
-    keep a heavy user's timeline out of a single task, the timeline is cut
-    into hour chunks: consecutive pairs inside a chunk come from a window
-    over ``(user, hour)``, and the pair that crosses from one non-empty chunk
-    to the next comes from a window over the per-chunk first and last
-    events, a table with one row per (user, hour).
+    ordered per user by time, then id. To keep a heavy user's timeline out of
+    a single task, the timeline is cut into hour chunks: one window over
+    ``(user, hour)`` yields the consecutive pairs inside each chunk and marks
+    each chunk's first and last event. A second window, over those edge rows
+    only (at most two per user and hour), links each chunk's first event to
+    the last event of the user's previous non-empty chunk.
     """
     events = (
         _known_user_time(app_events)
@@ -148,26 +148,35 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
         .withColumn("chunk", hour_start("event_time"))
     )
     inside = Window.partitionBy("user_id", "chunk").orderBy("event_time", "event_id")
-    within = events.select(
-        "user_id", F.lag("event_name").over(inside).alias("from_event"), F.col("event_name").alias("to_event"),
-        F.lag("event_id").over(inside).alias("prev_id"),
-    ).where(F.col("prev_id").isNotNull())
-    key = F.struct("event_time", "event_id")
-    ends = events.groupBy("user_id", "chunk").agg(
-        F.min_by("event_name", key).alias("first_name"), F.max_by("event_name", key).alias("last_name")
-    )
-    across_w = Window.partitionBy("user_id").orderBy("chunk")
-    across = ends.select(
+    marked = events.select(
         "user_id",
-        F.lag("last_name").over(across_w).alias("from_event"),
-        F.col("first_name").alias("to_event"),
-        F.lag("chunk").over(across_w).alias("prev_chunk"),
-    ).where(F.col("prev_chunk").isNotNull())
-    pairs = within.select("user_id", "from_event", "to_event").unionByName(
-        across.select("user_id", "from_event", "to_event")
+        "chunk",
+        "event_name",
+        F.lag("event_name").over(inside).alias("prev_name"),
+        F.lag("event_id").over(inside).isNull().alias("is_first"),
+        F.lead("event_id").over(inside).isNull().alias("is_last"),
+    )
+    within = marked.where(~F.col("is_first")).select(
+        "user_id", F.col("prev_name").alias("from_event"), F.col("event_name").alias("to_event")
+    )
+    edges = marked.where(F.col("is_first") | F.col("is_last")).withColumn(
+        "pos", F.when(F.col("is_first"), F.lit(0)).otherwise(F.lit(1))
+    )
+    across_w = Window.partitionBy("user_id").orderBy("chunk", "pos")
+    across = (
+        edges.select(
+            "user_id",
+            "is_first",
+            F.lag("event_name").over(across_w).alias("from_event"),
+            F.col("event_name").alias("to_event"),
+            F.lag("chunk").over(across_w).alias("prev_chunk"),
+        )
+        .where(F.col("is_first") & F.col("prev_chunk").isNotNull())
+        .select("user_id", "from_event", "to_event")
     )
     return (
-        pairs.groupBy("from_event", "to_event", "user_id")
+        within.unionByName(across)
+        .groupBy("from_event", "to_event", "user_id")
         .agg(F.count("*").alias("n"))
         .groupBy("from_event", "to_event")
         .agg(F.sum("n").alias("transitions"), F.count("*").alias("users"))
