@@ -32,24 +32,47 @@ def bundle_reports(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def report_bundle(spark: SparkSession, tables: Tables, out_dir: str, run_id: str) -> DataFrame:
+# Every dataset folder holds one partition with this value; replacing it is
+# how a run publishes the dataset.
+PUBLISHED = ("version", "current")
+
+
+def publish(df: DataFrame, folder: str) -> None:
+    """Replaces the dataset in ``folder`` with ``df``, leaving the old data in place until commit.
+
+    With dynamic partition overwrite Spark writes into a hidden staging
+    folder and swaps in the single published partition only when the job
+    commits, so a stopped write leaves the previous dataset whole, and readers
+    never see a mix of old and new files.
+    """
+    column, value = PUBLISHED
+    (
+        df.withColumn(column, F.lit(value))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(folder)
+    )
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the dataset published in ``folder``."""
+    column, value = PUBLISHED
+    return spark.read.parquet(folder).where(F.col(column) == value).drop(column)
+
+
+def report_bundle(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Writes each report to ``out_dir/<dataset>`` and returns ``dataset, n_rows`` read back.
 
-    All five reports are first written to ``out_dir/_staging/<run_id>``, so
-    the expensive work is finished before any published folder is touched;
-    each published folder is then replaced from its staged copy in one
-    small write. A stopped run leaves the published folders as they were
-    until the publishing step, and rerunning finishes with all five new.
+    The five reports share the table scans and one checkpointed per-user
+    revenue table. Each dataset is published on its own; rerunning after a
+    stop republishes all five, so every folder ends wholly new.
     """
     base = out_dir.rstrip("/")
-    reports = bundle_reports(tables)
-    for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{base}/_staging/{run_id}/{name}")
-    for name in reports:
-        staged = spark.read.parquet(f"{base}/_staging/{run_id}/{name}")
-        staged.write.mode("overwrite").parquet(f"{base}/{name}")
+    for name, df in bundle_reports(tables).items():
+        publish(df, f"{base}/{name}")
     counts = [
-        spark.read.parquet(f"{base}/{name}").agg(F.count("*").alias("n_rows")).select(
+        read_published(spark, f"{base}/{name}").agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows"
         )
         for name in BUNDLE_DATASETS

@@ -292,8 +292,7 @@ def funnel_payment_consistency(spark: SparkSession, tables_dir: str) -> DataFram
 
 # Jobs that write data.
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "report_bundle")
-    return bundle.report_bundle(spark, _t(spark, tables_dir), out, run_id=out.rsplit("/", 1)[-1])
+    return bundle.report_bundle(spark, _t(spark, tables_dir), run_dir(spark, "report_bundle"))
 
 
 def ingest_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

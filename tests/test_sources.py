@@ -87,7 +87,7 @@ def test_ingest_counts_add_up(spark, scratch, odd):
 
 def test_report_bundle_counts_match_reports_and_rerun(spark, scratch, odd):
     tables_dir = os.path.join(tables_root(), "odd")
-    first = {r.dataset: r.n_rows for r in bundle.report_bundle(spark, odd, scratch, "run1").collect()}
+    first = {r.dataset: r.n_rows for r in bundle.report_bundle(spark, odd, scratch).collect()}
     assert first == {
         "funnel_by_group": jobs.funnel_by_group(spark, tables_dir).count(),
         "ab_group_metrics": jobs.group_metrics(spark, tables_dir).count(),
@@ -95,6 +95,14 @@ def test_report_bundle_counts_match_reports_and_rerun(spark, scratch, odd):
         "ab_test_results": jobs.ab_test_report(spark, tables_dir).count(),
         "cohort_retention": jobs.cohort_retention(spark, tables_dir).count(),
     }
-    second = {r.dataset: r.n_rows for r in bundle.report_bundle(spark, odd, scratch, "run2").collect()}
+    second = {r.dataset: r.n_rows for r in bundle.report_bundle(spark, odd, scratch).collect()}
     assert first == second
-    _same(spark.read.parquet(f"{scratch}/segment_metrics"), jobs.segment_metrics(spark, tables_dir))
+    _same(bundle.read_published(spark, f"{scratch}/segment_metrics"), jobs.segment_metrics(spark, tables_dir))
+
+
+def test_stopped_publish_keeps_the_old_dataset(spark, scratch, odd):
+    bundle.publish(spark.range(3).toDF("n"), f"{scratch}/d")
+    failing = spark.range(5).toDF("n").withColumn("n", F.expr("assert_true(n < 4)").cast("long") + F.col("n"))
+    with pytest.raises(Exception):
+        bundle.publish(failing, f"{scratch}/d")
+    assert sorted(r.n for r in bundle.read_published(spark, f"{scratch}/d").collect()) == [0, 1, 2]
