@@ -82,20 +82,19 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by all batches to ``path``; empty when no batch wrote there."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    return spark.read.schema(full).parquet(path)
-
-
-def earlier_batches(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
-    """Rows that batches before ``batch_id`` wrote to ``path``; None before the first write."""
     try:
-        rows = read_output(spark, path, schema)
-        rows.schema  # resolves the files now, so a missing folder is reported here
+        return spark.read.schema(full).parquet(path)
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
+            return spark.createDataFrame([], full)
         raise
-    return rows.where(F.col(BATCH_ID) < batch_id)
+
+
+def earlier_batches(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote to ``path`` (a replayed batch never sees itself)."""
+    return read_output(spark, path, schema).where(F.col(BATCH_ID) < batch_id)
 
 
 def stream_event_ingest(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
@@ -118,14 +117,14 @@ def stream_event_ingest(spark: SparkSession, events: DataFrame, out_dir: str) ->
             .agg(F.min_by(F.struct(*columns), F.col("ingested_at")).alias("row"))
             .select("row.*")
         )
-        seen = earlier_batches(spark, clean_path, APP_EVENTS_SCHEMA, batch_id)
-        if seen is not None:
-            stored = seen.select("event_id", F.col("ingested_at").alias("stored_at"))
-            first = first.join(
-                stored,
-                (first["event_id"] == stored["event_id"]) & (stored["stored_at"] <= first["ingested_at"]),
-                "left_anti",
-            )
+        stored = earlier_batches(spark, clean_path, APP_EVENTS_SCHEMA, batch_id).select(
+            "event_id", F.col("ingested_at").alias("stored_at")
+        )
+        first = first.join(
+            stored,
+            (first["event_id"] == stored["event_id"]) & (stored["stored_at"] <= first["ingested_at"]),
+            "left_anti",
+        )
         write_batch(first, clean_path, batch_id)
         batch.unpersist()
 
@@ -144,12 +143,13 @@ def _delta_counts(
 ) -> DataFrame:
     """Runs ``stream`` writing ``count_batch(batch)`` per batch; returns all per-batch rows."""
     path = f"{out_dir}/deltas"
+    schema = count_batch(spark.createDataFrame([], stream.schema)).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(count_batch(batch), path, batch_id)
 
     run_to_end(stream, handle, f"{out_dir}/_checkpoint")
-    return spark.read.parquet(path)
+    return read_output(spark, path, schema).drop(BATCH_ID)
 
 
 def stream_funnel_by_group(spark: SparkSession, events: DataFrame, app_users: DataFrame, out_dir: str) -> DataFrame:
@@ -317,17 +317,23 @@ def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: D
             batch_id,
         )
         fresh = batch.select("ab_group", "user_id").distinct()
-        seen = earlier_batches(spark, payers_path, payer_schema, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select("ab_group", "user_id"), ["ab_group", "user_id"], "left_anti")
+        seen = earlier_batches(spark, payers_path, payer_schema, batch_id).select("ab_group", "user_id")
+        fresh = fresh.join(seen, ["ab_group", "user_id"], "left_anti")
         write_batch(fresh, payers_path, batch_id)
         batch.unpersist()
 
     run_to_end(joined, handle, f"{out_dir}/_checkpoint")
-    sums = spark.read.parquet(sums_path).groupBy("ab_group").agg(
+    sums_schema = T.StructType(
+        [
+            T.StructField("ab_group", T.StringType()),
+            T.StructField("rows", T.LongType()),
+            T.StructField("amount", T.DecimalType(28, 2)),
+        ]
+    )
+    sums = read_output(spark, sums_path, sums_schema).groupBy("ab_group").agg(
         F.sum("rows").cast("long").alias("payment_rows"), F.sum("amount").cast(REVENUE_TYPE).alias("revenue")
     )
-    payers = spark.read.parquet(payers_path).groupBy("ab_group").agg(F.count("*").alias("payers"))
+    payers = read_output(spark, payers_path, payer_schema).groupBy("ab_group").agg(F.count("*").alias("payers"))
     return (
         sums.join(payers, "ab_group", "left")
         .select("ab_group", "payment_rows", F.coalesce("payers", F.lit(0)).cast("long").alias("payers"), "revenue")

@@ -161,3 +161,16 @@ def test_watermarked_counts_never_exceed_exact_counts(spark, scratch, tables):
     assert rows
     for r in rows:
         assert r.events <= truth[(r.hour_start, r.event_name)]
+
+
+def test_streams_over_an_empty_log_return_empty_reports(spark, scratch, tables):
+    source = f"{scratch}/source"
+    tables.app_events.limit(0).write.parquet(source)
+    daily = streaming.stream_daily_active_users(spark, streaming.event_stream(spark, source), f"{scratch}/d")
+    assert daily.collect() == [] and daily.columns == ["activity_date", "active_users"]
+    ingest = streaming.stream_event_ingest(spark, streaming.event_stream(spark, source), f"{scratch}/i")
+    assert ingest.count() == 0
+    funnel_rows = streaming.stream_funnel_by_group(
+        spark, streaming.event_stream(spark, source), tables.app_users, f"{scratch}/f"
+    ).collect()
+    assert all(r.visited == 0 for r in funnel_rows) and funnel_rows
