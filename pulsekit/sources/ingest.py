@@ -52,8 +52,8 @@ def ingest_raw_tables(spark: SparkSession, tables: Tables, out_dir: str) -> Data
             clean_path
         )
         read = df.select(F.count("*").alias("n"))
-        clean = spark.read.parquet(clean_path).select(F.count("*").alias("n"))
-        quarantined = spark.read.parquet(quarantine_path).select(F.count("*").alias("n"))
+        clean = spark.read.schema(df.schema).parquet(clean_path).select(F.count("*").alias("n"))
+        quarantined = spark.read.schema(tagged.schema).parquet(quarantine_path).select(F.count("*").alias("n"))
         parts.append(
             read.select(
                 F.lit(name).alias("table_name"),

@@ -100,6 +100,8 @@ def merge_batches(
         done.update(group)
         commits += 1
 
+    if not done:
+        return spark.createDataFrame([], source.schema)
     applied = spark.read.schema(_log_schema()).parquet(f"{target_dir}/_log").select(BATCH).distinct()
     return (
         spark.read.schema(data_schema)

@@ -106,3 +106,12 @@ def test_stopped_publish_keeps_the_old_dataset(spark, scratch, odd):
     with pytest.raises(Exception):
         bundle.publish(failing, f"{scratch}/d")
     assert sorted(r.n for r in bundle.read_published(spark, f"{scratch}/d").collect()) == [0, 1, 2]
+
+
+def test_writing_jobs_accept_empty_tables(spark, scratch, odd):
+    from pulsekit.sources.tables import Tables
+
+    empty = Tables(odd.app_users.limit(0), odd.app_events.limit(0), odd.payments.limit(0))
+    assert merge.events_merge_by_event_id(spark, empty.app_events, f"{scratch}/m").count() == 0
+    rows = ingest.ingest_raw_tables(spark, empty, f"{scratch}/i").collect()
+    assert all(r.rows_read == 0 and r.rows_clean == 0 for r in rows)
