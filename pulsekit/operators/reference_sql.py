@@ -728,18 +728,18 @@ WITH ev AS (
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
       AND event_name IN ('visit', 'signup', 'onboarding_complete', 'add_payment_method', 'purchase')
 ),
-s1 AS (SELECT user_id, min(event_time) AS t, min(event_time) + INTERVAL 7 DAY AS deadline
+step1 AS (SELECT user_id, min(event_time) AS t, min(event_time) + INTERVAL 7 DAY AS deadline
        FROM ev WHERE event_name = 'visit' GROUP BY user_id),
-s2 AS {_ordered_step('s1', 'signup')},
-s3 AS {_ordered_step('s2', 'onboarding_complete')},
-s4 AS {_ordered_step('s3', 'add_payment_method')},
-s5 AS {_ordered_step('s4', 'purchase')}
+step2 AS {_ordered_step('step1', 'signup')},
+step3 AS {_ordered_step('step2', 'onboarding_complete')},
+step4 AS {_ordered_step('step3', 'add_payment_method')},
+step5 AS {_ordered_step('step4', 'purchase')}
 SELECT u.ab_group, count(*) AS users,
-    count(s1.user_id) AS step_visit, count(s2.user_id) AS step_signup, count(s3.user_id) AS step_onboarding,
-    count(s4.user_id) AS step_payment_method, count(s5.user_id) AS step_purchase
+    count(step1.user_id) AS step_visit, count(step2.user_id) AS step_signup, count(step3.user_id) AS step_onboarding,
+    count(step4.user_id) AS step_payment_method, count(step5.user_id) AS step_purchase
 FROM {_USERS} u
-LEFT JOIN s1 USING (user_id) LEFT JOIN s2 USING (user_id) LEFT JOIN s3 USING (user_id)
-LEFT JOIN s4 USING (user_id) LEFT JOIN s5 USING (user_id)
+LEFT JOIN step1 USING (user_id) LEFT JOIN step2 USING (user_id) LEFT JOIN step3 USING (user_id)
+LEFT JOIN step4 USING (user_id) LEFT JOIN step5 USING (user_id)
 GROUP BY u.ab_group"""
 
 _CHANNEL_USERS = f"(SELECT * FROM {_ARM_USERS} WHERE channel IS NOT NULL)"
