@@ -18,7 +18,7 @@ from pulsekit.operators.users import REVENUE_TYPE, distinct_users, with_revenue
 SEGMENT_KEYS = ("channel", "platform")
 
 
-def _monetization(by: Sequence[str]):
+def _monetization():
     return [
         F.count("*").alias("users"),
         F.count_if("is_buyer").alias("buyers"),
@@ -28,7 +28,7 @@ def _monetization(by: Sequence[str]):
 
 def monetization_by(users_with_revenue: DataFrame, by: Sequence[str]) -> DataFrame:
     """Users, buyers and revenue (double) per group; input holds one row per user."""
-    return users_with_revenue.groupBy(*by).agg(*_monetization(by))
+    return users_with_revenue.groupBy(*by).agg(*_monetization())
 
 
 def group_metrics(app_users: DataFrame, payments: DataFrame) -> DataFrame:

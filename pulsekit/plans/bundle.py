@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,18 @@ def report_bundle(spark: SparkSession, tables: Tables, out_dir: str) -> DataFram
     """Writes each report to ``out_dir/<dataset>`` and returns ``dataset, n_rows`` read back.
 
     The five reports share the table scans and one checkpointed per-user
-    revenue table. Each dataset is published on its own; rerunning after a
-    stop republishes all five, so every folder ends wholly new.
+    revenue table, and are written concurrently. Each dataset is published on
+    its own; rerunning after a stop republishes all five, so every folder
+    ends wholly new.
     """
     base = out_dir.rstrip("/")
-    for name, df in bundle_reports(tables).items():
-        publish(df, f"{base}/{name}")
+    reports = bundle_reports(tables)
+    # The five writes are independent Spark jobs; submitting them together lets
+    # their stages share the executors instead of running one after another.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = [pool.submit(publish, df, f"{base}/{name}") for name, df in reports.items()]
+        for future in futures:
+            future.result()
     counts = [
         read_published(spark, f"{base}/{name}").agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows"

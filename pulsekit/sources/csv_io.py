@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,11 +75,15 @@ def csv_round_trip(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
 
     Returns ``table_name, n_rows, same_rows`` per table.
     """
+    base = out_dir.rstrip("/")
+    items = list(tables.as_dict().items())
+    # The three tables are independent; their write jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        for future in [pool.submit(write_csv, df, f"{base}/{name}") for name, df in items]:
+            future.result()
     parts = []
-    for name, df in tables.as_dict().items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(df, path)
-        back = read_csv(spark, path, TABLE_SCHEMAS[name])
+    for name, df in items:
+        back = read_csv(spark, f"{base}/{name}", TABLE_SCHEMAS[name])
         parts.append(
             back.agg(F.count("*").alias("n_rows")).select(
                 F.lit(name).alias("table_name"), "n_rows", same_rows(df, back).scalar().alias("same_rows")

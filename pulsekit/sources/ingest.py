@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsekit.sources.tables import Tables
 
@@ -41,19 +44,28 @@ def ingest_raw_tables(spark: SparkSession, tables: Tables, out_dir: str) -> Data
     read back from the written tables: ``rows_read = rows_clean +
     rows_quarantined + rows_dropped_as_repeats``.
     """
+    base = out_dir.rstrip("/")
+
+    def write(name: str, df: DataFrame) -> None:
+        tagged = df.withColumn("reason", quarantine_reason(REQUIRED[name]))
+        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine/{name}")
+        good = tagged.where(F.col("reason").isNull()).drop("reason")
+        deduplicate(name, good).write.mode("overwrite").parquet(f"{base}/clean/{name}")
+
+    items = list(tables.as_dict().items())
+    # The three tables are independent; their write jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        for future in [pool.submit(write, name, df) for name, df in items]:
+            future.result()
+
     parts = []
-    for name, df in tables.as_dict().items():
-        reason = quarantine_reason(REQUIRED[name])
-        tagged = df.withColumn("reason", reason)
-        clean_path = f"{out_dir.rstrip('/')}/clean/{name}"
-        quarantine_path = f"{out_dir.rstrip('/')}/quarantine/{name}"
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-        deduplicate(name, tagged.where(F.col("reason").isNull()).drop("reason")).write.mode("overwrite").parquet(
-            clean_path
-        )
+    for name, df in items:
+        quarantine_schema = T.StructType([*df.schema.fields, T.StructField("reason", T.StringType())])
         read = df.select(F.count("*").alias("n"))
-        clean = spark.read.schema(df.schema).parquet(clean_path).select(F.count("*").alias("n"))
-        quarantined = spark.read.schema(tagged.schema).parquet(quarantine_path).select(F.count("*").alias("n"))
+        clean = spark.read.schema(df.schema).parquet(f"{base}/clean/{name}").select(F.count("*").alias("n"))
+        quarantined = (
+            spark.read.schema(quarantine_schema).parquet(f"{base}/quarantine/{name}").select(F.count("*").alias("n"))
+        )
         parts.append(
             read.select(
                 F.lit(name).alias("table_name"),
