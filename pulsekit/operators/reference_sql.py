@@ -501,8 +501,10 @@ s AS (
     FROM cal c JOIN u ON u.signup_date <= c.as_of_date
 ), t AS (
     SELECT c.as_of_date,
-        count_if(s.ab_group = 'control') AS control_users, count_if(s.ab_group = 'test') AS test_users,
-        count_if(s.ab_group = 'control' AND s.buyer) AS a, count_if(s.ab_group = 'test' AND s.buyer) AS c2
+        coalesce(count_if(s.ab_group = 'control'), 0) AS control_users,
+        coalesce(count_if(s.ab_group = 'test'), 0) AS test_users,
+        coalesce(count_if(s.ab_group = 'control' AND s.buyer), 0) AS a,
+        coalesce(count_if(s.ab_group = 'test' AND s.buyer), 0) AS c2
     FROM cal c LEFT JOIN s USING (as_of_date) GROUP BY c.as_of_date
 ), x AS (
     SELECT *, {_yates_sql('a', '(control_users - a)', 'c2', '(test_users - c2)')} AS statistic FROM t
