@@ -9,28 +9,14 @@ from decimal import Decimal
 
 import pytest
 
-from pulsekit.operators import reference_sql as ref
-from pulsekit.plans import jobs
 from pulsekit.schemas import APP_EVENTS_SCHEMA, APP_USERS_SCHEMA, PAYMENTS_SCHEMA
 from tests.compare import assert_same_rows, duckdb_rows
 
-CASES = {
-    "funnel_by_group": (jobs.funnel_by_group, ref.FUNNEL_BY_GROUP),
-    "ordered_funnel": (jobs.ordered_funnel, ref.ORDERED_FUNNEL),
-    "group_metrics": (jobs.group_metrics, ref.GROUP_METRICS),
-    "segment_metrics_sql": (jobs.segment_metrics_sql, ref.SEGMENT_METRICS_ROUNDED),
-    "ab_test_report": (jobs.ab_test_report, ref.AB_TEST_REPORT),
-    "ab_test_by_channel": (jobs.ab_test_by_channel, ref.AB_TEST_BY_CHANNEL),
-    "pooled_midranks": (jobs.pooled_midranks, ref.POOLED_MIDRANKS),
-    "sequential_ab_monitoring": (jobs.sequential_ab_monitoring, ref.SEQUENTIAL_AB_MONITORING),
-    "cohort_retention": (jobs.cohort_retention, ref.COHORT_RETENTION),
-    "cohort_revenue_curve": (jobs.cohort_revenue_curve, ref.COHORT_REVENUE_CURVE),
-    "rolling_7day_active_users": (jobs.rolling_7day_active_users, ref.ROLLING_7DAY_ACTIVE_USERS),
-    "event_transition_counts": (jobs.event_transition_counts, ref.EVENT_TRANSITION_COUNTS),
-    "late_event_report": (jobs.late_event_report, ref.LATE_EVENT_REPORT),
-    "validate_inputs": (jobs.validate_inputs, ref.VALIDATE_INPUTS),
-    "daily_revenue": (jobs.daily_revenue, ref.DAILY_REVENUE),
-}
+from tests.test_reference_sql import CASES as ALL_CASES
+
+# Every report with a reference statement, except those that write data or stream.
+WRITERS = {"export_sorted_events", "csv_round_trip", "funnel_csv_export", "ingest_raw_tables", "report_bundle"}
+CASES = {n: c for n, c in ALL_CASES.items() if not n.startswith("stream_") and n not in WRITERS}
 
 ARMS = ["control", "test", "Control", " test", "test ", None]
 CHANNELS = ["organic", "email", "paid_search", None, "Email "]
