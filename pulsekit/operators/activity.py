@@ -187,7 +187,8 @@ def top_active_users(app_users: DataFrame, app_events: DataFrame, k: int = 10) -
     """The ``k`` users with the most event rows, their share of all rows and whether they are known.
 
     The share's denominator, all rows including those without a user, is a
-    scalar subquery; the known flag is a semi-join of at most ``k`` ids.
+    scalar subquery; the known flag comes from a semi-join of the user table
+    with the broadcast top ``k`` ids.
     """
     total = app_events.select(F.count("*").alias("n"))
     top = (
@@ -197,7 +198,14 @@ def top_active_users(app_users: DataFrame, app_events: DataFrame, k: int = 10) -
         .orderBy(F.desc("events"), F.asc("user_id"))
         .limit(k)
     )
-    known_ids = app_users.select("user_id").distinct().withColumn("known", F.lit(True))
+    # At most k ids: broadcast them and keep the users that match, instead of
+    # shuffling every user id to meet ten rows.
+    known_ids = (
+        app_users.select("user_id")
+        .join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
+        .distinct()
+        .withColumn("known", F.lit(True))
+    )
     ranked = top.select(
         F.row_number().over(Window.orderBy(F.desc("events"), F.asc("user_id"))).alias("rank"),
         "user_id",
