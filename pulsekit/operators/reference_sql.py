@@ -801,3 +801,39 @@ SELECT ch.channel, ch.metric, u.control, u.test_value,
 FROM channels ch
 LEFT JOIN uplift u ON u.channel = ch.channel AND u.metric = ch.metric
 LEFT JOIN tests ts ON ts.channel = ch.channel AND ts.metric = ch.metric"""
+
+
+def _pct_text(x: str) -> str:
+    return f"(CAST(CAST(round(CAST({x} AS DECIMAL(38,12)) * 100, 2) AS DECIMAL(38,2)) AS VARCHAR) || '%')"
+
+
+def _fixed_text(x: str, places: int) -> str:
+    return f"CAST(CAST(round(CAST({x} AS DECIMAL(38,12)), {places}) AS DECIMAL(38,{places})) AS VARCHAR)"
+
+
+EXECUTIVE_SUMMARY = f"""
+WITH g AS ({GROUP_METRICS}), r AS ({AB_TEST_REPORT}), s AS ({TOP_SEGMENTS}),
+n AS (
+    SELECT
+        (SELECT conversion_rate FROM g WHERE ab_group = 'control') AS control_conversion,
+        (SELECT conversion_rate FROM g WHERE ab_group = 'test') AS test_conversion,
+        (SELECT relative_uplift FROM r WHERE metric = 'purchase_conversion') AS conversion_uplift,
+        (SELECT p_value FROM r WHERE metric = 'purchase_conversion') AS conversion_p_value,
+        (SELECT arpu FROM g WHERE ab_group = 'control') AS control_arpu,
+        (SELECT arpu FROM g WHERE ab_group = 'test') AS test_arpu,
+        (SELECT relative_uplift FROM r WHERE metric = 'arpu') AS arpu_uplift,
+        (SELECT p_value FROM r WHERE metric = 'arpu') AS arpu_p_value,
+        (SELECT segment FROM s WHERE rank = 1) AS best_segment,
+        (SELECT revenue FROM s WHERE rank = 1) AS best_segment_revenue
+)
+SELECT *,
+    {_pct_text('control_conversion')} AS control_conversion_text,
+    {_pct_text('test_conversion')} AS test_conversion_text,
+    {_pct_text('conversion_uplift')} AS conversion_uplift_text,
+    {_fixed_text('conversion_p_value', 4)} AS conversion_p_value_text,
+    {_fixed_text('control_arpu', 2)} AS control_arpu_text,
+    {_fixed_text('test_arpu', 2)} AS test_arpu_text,
+    {_pct_text('arpu_uplift')} AS arpu_uplift_text,
+    {_fixed_text('arpu_p_value', 4)} AS arpu_p_value_text,
+    {_fixed_text('best_segment_revenue', 2)} AS best_segment_revenue_text
+FROM n"""

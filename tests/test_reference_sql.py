@@ -62,6 +62,7 @@ CASES = {
     "funnel_payment_consistency": (jobs.funnel_payment_consistency, ref.FUNNEL_PAYMENT_CONSISTENCY),
     "validate_inputs": (jobs.validate_inputs, ref.VALIDATE_INPUTS),
     "ordered_funnel": (jobs.ordered_funnel, ref.ORDERED_FUNNEL),
+    "executive_summary": (jobs.executive_summary, ref.EXECUTIVE_SUMMARY),
     "ab_test_by_channel": (jobs.ab_test_by_channel, ref.AB_TEST_BY_CHANNEL),
     "label_variants_audit": (jobs.label_variants_audit, ref.LABEL_VARIANTS_AUDIT),
     "revenue_rows": (jobs.revenue_rows, ref.REVENUE_ROWS),
