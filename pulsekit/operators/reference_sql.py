@@ -837,3 +837,14 @@ SELECT *,
     {_fixed_text('arpu_p_value', 4)} AS arpu_p_value_text,
     {_fixed_text('best_segment_revenue', 2)} AS best_segment_revenue_text
 FROM n"""
+
+# When the log arrives as one micro-batch: every hour that closes before the
+# watermark (latest event time minus two hours) is written, each id once.
+# Event-time watermarks start at the epoch, so times at or before
+# 1970-01-01 00:00 count as late from the first batch on.
+HOURLY_EVENT_COUNTS_ONE_BATCH = f"""
+SELECT * FROM (
+    SELECT date_trunc('hour', event_time) AS hour_start, event_name, count(DISTINCT event_id) AS events
+    FROM app_events WHERE event_time > TIMESTAMP '1970-01-01 00:00:00' GROUP BY 1, 2
+)
+WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM app_events) - INTERVAL 2 HOUR"""

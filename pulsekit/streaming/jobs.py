@@ -236,6 +236,8 @@ def stream_hourly_event_counts_watermarked(
     each hour is written once, when it closes (append mode). State stays
     bounded by the watermark, at the price of losing very late rows; a
     single far-future clock advances the watermark past everything before it.
+    Watermarks start at the epoch, so event times at or before
+    1970-01-01 00:00 are late from the first batch on.
     """
     timed = events.where(F.col("event_time").isNotNull()).withColumn("event_ts", as_instant(F.col("event_time")))
     counts = (

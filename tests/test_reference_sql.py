@@ -91,6 +91,10 @@ CASES = {
     "stream_funnel_by_group": (jobs.stream_funnel_by_group, ref.FUNNEL_BY_GROUP),
     "stream_daily_active_users": (jobs.stream_daily_active_users, ref.DAILY_ACTIVE_USERS_ONLY),
     "stream_hourly_event_counts": (jobs.stream_hourly_event_counts, ref.HOURLY_EVENT_COUNTS),
+    "stream_hourly_event_counts_watermarked": (
+        jobs.stream_hourly_event_counts_watermarked,
+        ref.HOURLY_EVENT_COUNTS_ONE_BATCH,
+    ),
     "stream_late_event_split": (jobs.stream_late_event_split, ref.LATE_EVENT_SPLIT),
     "stream_revenue_by_arm": (jobs.stream_revenue_by_arm, ref.REVENUE_BY_ARM),
     "stream_cohort_retention": (jobs.stream_cohort_retention, ref.COHORT_RETENTION),
