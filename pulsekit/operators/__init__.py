@@ -1,0 +1 @@
+"""Reports over users, events and payments, each a DataFrame function."""

@@ -1,0 +1 @@
+"""Reading, writing, exporting, ingesting and merging the raw tables."""
