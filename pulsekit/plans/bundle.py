@@ -12,6 +12,7 @@ from pulsekit.operators.funnel import funnel_by_group
 from pulsekit.operators.retention import cohort_retention
 from pulsekit.operators.revenue import group_metrics_of, segment_metrics_of
 from pulsekit.operators.users import distinct_users, with_revenue
+from pulsekit.sources.storage import use_shared_checkpoints
 from pulsekit.sources.tables import Tables
 
 BUNDLE_DATASETS = ("funnel_by_group", "ab_group_metrics", "segment_metrics", "ab_test_results", "cohort_retention")
@@ -24,6 +25,7 @@ def bundle_reports(tables: Tables) -> dict[str, DataFrame]:
     checkpoint folder so it is computed once and its lineage is cut (an
     executor lost later recomputes from the checkpoint, not from the scans).
     """
+    use_shared_checkpoints(tables.app_users.sparkSession)
     users_with_revenue = with_revenue(distinct_users(tables.app_users), tables.payments).checkpoint(eager=True)
     return {
         "funnel_by_group": funnel_by_group(tables.app_users, tables.app_events),

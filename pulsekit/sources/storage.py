@@ -25,3 +25,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/pulsekit/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Points ``DataFrame.checkpoint`` at the shared folder when the context has no checkpoint dir yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
