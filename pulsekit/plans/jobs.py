@@ -14,7 +14,7 @@ from pulsekit.operators import activity, approx, experiment, funnel, quality, re
 from pulsekit.plans import bundle, sql_views, summary
 from pulsekit.sources import csv_io, export, ingest, merge
 from pulsekit.sources.storage import run_dir
-from pulsekit.sources.tables import read_tables
+from pulsekit.sources.tables import read_tables, table_path
 from pulsekit.streaming import jobs as streaming
 
 
@@ -320,7 +320,8 @@ def payments_merge_by_transaction(spark: SparkSession, tables_dir: str) -> DataF
 
 # Streaming jobs: the event log (or the payments table) is read as a file stream.
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming.event_stream(spark, tables_dir, "app_events.parquet")
+    folder, file_glob = streaming.table_stream_source(spark, table_path(tables_dir, "app_events"))
+    return streaming.event_stream(spark, folder, file_glob)
 
 
 def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,7 +361,8 @@ def stream_late_event_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_revenue_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
     users_table = _t(spark, tables_dir).app_users
-    payments = streaming.payment_stream(spark, tables_dir, "payments.parquet")
+    folder, file_glob = streaming.table_stream_source(spark, table_path(tables_dir, "payments"))
+    payments = streaming.payment_stream(spark, folder, file_glob)
     return streaming.stream_revenue_by_arm(spark, payments, users_table, run_dir(spark, "stream_revenue_by_arm"))
 
 

@@ -51,6 +51,20 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def table_stream_source(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream the table stored at ``table_path``.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams its parent folder, filtered to that file name.
+    """
+    path = table_path.rstrip("/")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rsplit("/", 1)[-1]):
+        parent, name = path.rsplit("/", 1)
+        return parent, name
+    return path, None
+
+
 def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
     return read_stream(spark, folder, APP_EVENTS_SCHEMA, file_glob, **kw)
 

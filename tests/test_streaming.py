@@ -174,3 +174,11 @@ def test_streams_over_an_empty_log_return_empty_reports(spark, scratch, tables):
         spark, streaming.event_stream(spark, source), tables.app_users, f"{scratch}/f"
     ).collect()
     assert all(r.visited == 0 for r in funnel_rows) and funnel_rows
+
+
+def test_stream_source_of_file_and_folder_tables(spark, scratch, tables):
+    single = os.path.join(tables_root(), "odd", "app_events.parquet")
+    assert streaming.table_stream_source(spark, single) == (os.path.join(tables_root(), "odd"), "app_events.parquet")
+    folder = f"{scratch}/app_events.parquet"
+    tables.app_events.repartition(3).write.parquet(folder)
+    assert streaming.table_stream_source(spark, folder) == (folder, None)
