@@ -13,7 +13,8 @@ and logged afterwards, so:
 Because a later batch never wins over an earlier one (the earliest row per
 key is kept), each new row only has to be checked against the keys already
 stored in earlier batches, and the result does not depend on where the
-batch boundaries fall.
+batch boundaries fall. That check first narrows the stored keys to those the
+new rows carry, so only repeated keys take part in the final anti-join.
 """
 
 from __future__ import annotations
@@ -85,7 +86,11 @@ def merge_batches(
             )
         if done or start > 0:
             stored = spark.read.schema(data_schema).parquet(data_dir).where(F.col(BATCH) < group[0]).select(key)
-            best = best.join(stored, key, "left_anti")
+            # Stored keys that come again, found by a semi-join whose build side
+            # is the (smaller) new keys: adaptive execution can broadcast them
+            # after measuring their size, so the stored keys are only scanned.
+            repeated = stored.join(best.select(key), key, "left_semi")
+            best = best.join(repeated, key, "left_anti")
         (
             best.select(*columns, BATCH)
             .write.mode("overwrite")

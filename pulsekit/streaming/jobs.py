@@ -134,9 +134,13 @@ def stream_event_ingest(spark: SparkSession, events: DataFrame, out_dir: str) ->
         stored = earlier_batches(spark, clean_path, APP_EVENTS_SCHEMA, batch_id).select(
             "event_id", F.col("ingested_at").alias("stored_at")
         )
+        # Narrow the stored ids to those of this batch first: the batch side is
+        # the build side, so adaptive execution can broadcast it.
+        batch_ids = first.select("event_id").distinct()
+        repeated = stored.join(batch_ids, "event_id", "left_semi")
         first = first.join(
-            stored,
-            (first["event_id"] == stored["event_id"]) & (stored["stored_at"] <= first["ingested_at"]),
+            repeated,
+            (first["event_id"] == repeated["event_id"]) & (repeated["stored_at"] <= first["ingested_at"]),
             "left_anti",
         )
         write_batch(first, clean_path, batch_id)
@@ -334,7 +338,8 @@ def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: D
         )
         fresh = batch.select("ab_group", "user_id").distinct()
         seen = earlier_batches(spark, payers_path, payer_schema, batch_id).select("ab_group", "user_id")
-        fresh = fresh.join(seen, ["ab_group", "user_id"], "left_anti")
+        repeated = seen.join(fresh, ["ab_group", "user_id"], "left_semi")
+        fresh = fresh.join(repeated, ["ab_group", "user_id"], "left_anti")
         write_batch(fresh, payers_path, batch_id)
         batch.unpersist()
 
