@@ -78,8 +78,18 @@ def funnel_stages_long(funnel: DataFrame) -> DataFrame:
     return funnel.unpivot("ab_group", list(STAGE_COLUMNS), "stage", "stage_users")
 
 
+# Stages of the strict funnel in order, with the column counting users who reach each.
+ORDERED_STEPS = (
+    ("visit", "step_visit"),
+    ("signup", "step_signup"),
+    ("onboarding_complete", "step_onboarding"),
+    ("add_payment_method", "step_payment_method"),
+    ("purchase", "step_purchase"),
+)
+
+
 def ordered_funnel(
-    app_users: DataFrame, app_events: DataFrame, window_days: int = 7, stages=FUNNEL_STAGES
+    app_users: DataFrame, app_events: DataFrame, window_days: int = 7, steps=ORDERED_STEPS
 ) -> DataFrame:
     """Strict funnel: stages reached in order within ``window_days`` of the first visit.
 
@@ -89,7 +99,8 @@ def ordered_funnel(
     stops the user. Each step is a join of the stage's events with one row per
     user and a grouped ``min``, so no user's timeline is gathered into one task.
     """
-    names = [name for name, _ in stages]
+    names = [name for name, _ in steps]
+    step_columns = [column for _, column in steps]
     timed = app_events.where(
         F.col("event_name").isin(*names) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     ).select("user_id", "event_name", "event_time")
@@ -101,8 +112,7 @@ def ordered_funnel(
         .agg(F.min("event_time").alias("t"))
         .withColumn("deadline", F.col("t") + F.expr(f"INTERVAL {int(window_days)} DAYS"))
     )
-    step_columns = ["step_visit", "step_signup", "step_onboarding", "step_payment_method", "step_purchase"]
-    steps = reached.select("user_id", F.lit(1).alias(step_columns[0]))
+    reached_steps = reached.select("user_id", F.lit(1).alias(step_columns[0]))
     for i, name in enumerate(names[1:], start=1):
         reached = (
             timed.where(F.col("event_name") == name)
@@ -111,11 +121,11 @@ def ordered_funnel(
             .groupBy("user_id", "deadline")
             .agg(F.min("event_time").alias("t"))
         )
-        steps = steps.join(reached.select("user_id", F.lit(1).alias(step_columns[i])), "user_id", "left")
+        reached_steps = reached_steps.join(reached.select("user_id", F.lit(1).alias(step_columns[i])), "user_id", "left")
 
     users = distinct_users(app_users).select("user_id", "ab_group")
     return (
-        users.join(steps, "user_id", "left")
+        users.join(reached_steps, "user_id", "left")
         .groupBy("ab_group")
         .agg(F.count("*").alias("users"), *[F.count(c).alias(c) for c in step_columns])
     )
