@@ -46,15 +46,26 @@ def _is(arm: str) -> Column:
 
 
 def arm_summary(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: arm sizes, buyers and revenue (double) of control and test in one row."""
-    zero = F.lit(0).cast(REVENUE_TYPE)
-    return users.groupBy(*by).agg(
-        F.count_if(_is(CONTROL)).alias("control_users"),
-        F.count_if(_is(TEST)).alias("test_users"),
-        F.count_if(_is(CONTROL) & F.col("is_buyer")).alias("control_buyers"),
-        F.count_if(_is(TEST) & F.col("is_buyer")).alias("test_buyers"),
-        F.coalesce(F.sum(F.when(_is(CONTROL), F.col("revenue"))), zero).cast("double").alias("control_revenue"),
-        F.coalesce(F.sum(F.when(_is(TEST), F.col("revenue"))), zero).cast("double").alias("test_revenue"),
+    """Per group: arm sizes, buyers and revenue (double) of control and test in one row.
+
+    Computed from the revenue histogram, which already holds everything the
+    experiment needs (sizes, buyers as revenue above 0, exact sums as value
+    times count), so the tests of a report share one aggregation of users.
+    """
+    return summary_from_histogram(revenue_histogram(users, by), by)
+
+
+def summary_from_histogram(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Arm sizes, buyers and exact revenue (as double) per group from a revenue histogram."""
+    zero_money = F.lit(0).cast("decimal(38,2)")
+    buyer = F.col("revenue") > 0
+    return histogram.groupBy(*by).agg(
+        F.coalesce(F.sum("control_count"), F.lit(0)).cast("long").alias("control_users"),
+        F.coalesce(F.sum("test_count"), F.lit(0)).cast("long").alias("test_users"),
+        F.coalesce(F.sum(F.when(buyer, F.col("control_count"))), F.lit(0)).cast("long").alias("control_buyers"),
+        F.coalesce(F.sum(F.when(buyer, F.col("test_count"))), F.lit(0)).cast("long").alias("test_buyers"),
+        F.coalesce(F.sum(F.col("revenue") * F.col("control_count")), zero_money).cast("double").alias("control_revenue"),
+        F.coalesce(F.sum(F.col("revenue") * F.col("test_count")), zero_money).cast("double").alias("test_revenue"),
     )
 
 
@@ -188,13 +199,18 @@ def pooled_midranks(app_users: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def mann_whitney_from_users(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mann-Whitney U (control's statistic), z and two-sided p-value per group.
+    """Mann-Whitney U (control's statistic), z and two-sided p-value per group."""
+    return mann_whitney_from_histogram(revenue_histogram(users, by), by)
+
+
+def mann_whitney_from_histogram(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mann-Whitney U (control's statistic), z and two-sided p-value per group of a revenue histogram.
 
     U counts pairs with the control value above the test value, ties as one
     half. The variance carries the tie correction and z the 0.5 continuity
     correction; z and p are null when an arm is empty or the variance is 0.
     """
-    ranked = pooled_ranks(revenue_histogram(users, by), by)
+    ranked = pooled_ranks(histogram, by)
     x = F.col("control_count").cast("double")
     y = F.col("test_count").cast("double")
     t = x + y
@@ -227,7 +243,8 @@ def experiment_report(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The ARPU row pairs an uplift in means with a rank test of the whole
     distributions; that is the report's design, not a test of the means.
     """
-    summary = arm_summary(users, by)
+    histogram = revenue_histogram(users, by)
+    summary = summary_from_histogram(histogram, by)
     uplift = _uplift_rows(summary, by)
     chi = chi_square_from_summary(summary, by).select(
         *by,
@@ -235,7 +252,7 @@ def experiment_report(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "p_value",
         F.lit("chi_square").alias("statistical_test"),
     )
-    mwu = mann_whitney_from_users(users, by).select(
+    mwu = mann_whitney_from_histogram(histogram, by).select(
         *by,
         F.lit("arpu").alias("metric"),
         "p_value",
