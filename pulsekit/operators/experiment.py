@@ -30,7 +30,7 @@ from pulsekit.functions.columns import (
 )
 from pulsekit.operators.funnel import stage_flags
 from pulsekit.operators.users import REVENUE_TYPE, experiment_users, with_revenue
-from pulsekit.schemas import CONTROL, FUNNEL_RATES, STUDY_END, STUDY_START, TEST
+from pulsekit.schemas import CONTROL, FUNNEL_RATES, FUNNEL_STAGES, STUDY_END, STUDY_START, TEST
 
 # Buckets per doubling of |revenue| used to spread the rank computation.
 RANK_BUCKETS_PER_OCTAVE = 64
@@ -329,27 +329,27 @@ def arm_balance_by_segment(app_users: DataFrame) -> DataFrame:
     )
 
 
-def funnel_stage_tests(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
-    """Each of the three later funnel stages compared between arms with a Yates chi-square test."""
+def event_reach_tests(app_users: DataFrame, app_events: DataFrame, events) -> DataFrame:
+    """For each (event name, label): share of each arm's users with such an event, and a Yates test.
+
+    Users are the distinct users of the two arms; a user reaches a label when
+    any of their events has that exact name, at any time.
+    """
     users = experiment_users(app_users).select("user_id", "ab_group")
-    flagged = users.join(stage_flags(app_events), "user_id", "left")
-    stages = [c for c, _ in FUNNEL_RATES]
+    flagged = users.join(stage_flags(app_events, events), "user_id", "left")
+    labels = [label for _, label in events]
     aggs = [F.count_if(_is(CONTROL)).alias("control_users"), F.count_if(_is(TEST)).alias("test_users")]
-    for s in stages:
-        reached = F.coalesce(F.col(s), F.lit(False))
+    for label in labels:
+        reached = F.coalesce(F.col(label), F.lit(False))
         aggs += [
-            F.count_if(_is(CONTROL) & reached).alias(f"{s}__control"),
-            F.count_if(_is(TEST) & reached).alias(f"{s}__test"),
+            F.count_if(_is(CONTROL) & reached).alias(f"{label}__control"),
+            F.count_if(_is(TEST) & reached).alias(f"{label}__test"),
         ]
     summary = flagged.agg(*aggs)
     rows = F.array(
         *[
-            F.struct(
-                F.lit(s).alias("stage"),
-                F.col(f"{s}__control").alias("a"),
-                F.col(f"{s}__test").alias("c"),
-            )
-            for s in stages
+            F.struct(F.lit(label).alias("stage"), F.col(f"{label}__control").alias("a"), F.col(f"{label}__test").alias("c"))
+            for label in labels
         ]
     )
     long = summary.select("control_users", "test_users", F.inline(rows))
@@ -368,6 +368,25 @@ def funnel_stage_tests(app_users: DataFrame, app_events: DataFrame) -> DataFrame
     )
 
 
+def funnel_stage_tests(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Each of the three later funnel stages compared between arms with a Yates chi-square test."""
+    later = [(name, column) for name, column in FUNNEL_STAGES if column in {c for c, _ in FUNNEL_RATES}]
+    return event_reach_tests(app_users, app_events, later)
+
+
+# Health events a winning variant must not make more frequent, with their report labels.
+GUARDRAIL_EVENTS = (("error", "error"), ("logout", "logout"), ("push_open", "push_open"))
+
+
+def guardrail_metrics(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Share of each arm's users with an error, a logout or a push open, compared between arms.
+
+    A conversion win that comes with more errors or logouts is visible here.
+    Columns match ``funnel_stage_tests``, with the event name as ``stage``.
+    """
+    return event_reach_tests(app_users, app_events, GUARDRAIL_EVENTS).withColumnRenamed("stage", "metric")
+
+
 def sequential_ab_monitoring(
     app_users: DataFrame, payments: DataFrame, start: str = STUDY_START, end: str = STUDY_END
 ) -> DataFrame:

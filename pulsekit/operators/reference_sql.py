@@ -848,3 +848,33 @@ SELECT * FROM (
     FROM app_events WHERE event_time > TIMESTAMP '1970-01-01 00:00:00' GROUP BY 1, 2
 )
 WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM app_events) - INTERVAL 2 HOUR"""
+
+
+GUARDRAIL_METRICS = f"""
+WITH f AS (
+    SELECT u.ab_group, coalesce(s.error, false) AS error, coalesce(s.logout, false) AS logout,
+        coalesce(s.push_open, false) AS push_open
+    FROM {_USERS} u LEFT JOIN (
+        SELECT user_id, bool_or(event_name = 'error') AS error, bool_or(event_name = 'logout') AS logout,
+            bool_or(event_name = 'push_open') AS push_open
+        FROM app_events WHERE user_id IS NOT NULL GROUP BY user_id
+    ) s USING (user_id)
+    WHERE u.ab_group IN ('control', 'test')
+), long AS (
+    UNPIVOT f ON error, logout, push_open INTO NAME metric VALUE reached
+), t AS (
+    SELECT metric, count_if(ab_group = 'control') AS control_users, count_if(ab_group = 'test') AS test_users,
+        count_if(ab_group = 'control' AND reached) AS a, count_if(ab_group = 'test' AND reached) AS c
+    FROM long GROUP BY metric
+), s AS (
+    SELECT *, control_users - a AS b, test_users - c AS d,
+        a / nullif(CAST(control_users AS DOUBLE), 0) AS control_rate,
+        c / nullif(CAST(test_users AS DOUBLE), 0) AS test_rate
+    FROM t
+), x AS (
+    SELECT *, {_yates_sql('a', 'b', 'c', 'd')} AS statistic FROM s
+)
+SELECT metric, control_users, test_users, control_rate, test_rate,
+    CASE WHEN control_rate <> 0 THEN test_rate / control_rate - 1 END AS relative_uplift,
+    statistic, {erfc_sql('sqrt(statistic / 2)')} AS p_value
+FROM x"""

@@ -163,6 +163,11 @@ def funnel_stage_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.funnel_stage_tests(t.app_users, t.app_events)
 
 
+def guardrail_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return experiment.guardrail_metrics(t.app_users, t.app_events)
+
+
 def sequential_ab_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return experiment.sequential_ab_monitoring(t.app_users, t.payments)
