@@ -387,6 +387,31 @@ def guardrail_metrics(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
     return event_reach_tests(app_users, app_events, GUARDRAIL_EVENTS).withColumnRenamed("stage", "metric")
 
 
+def conversion_by_signup_weekday(app_users: DataFrame, payments: DataFrame) -> DataFrame:
+    """Buyer conversion of each arm by ISO weekday of signup (1 Monday .. 7 Sunday), with a Yates test.
+
+    Shows whether the uplift depends on when users were acquired. Users need a
+    signup date and an arm exactly control or test.
+    """
+    users = experiment_revenue(app_users, payments).where(F.col("signup_date").isNotNull())
+    weekday = (F.dayofweek("signup_date") + F.lit(5)) % F.lit(7) + F.lit(1)
+    summary = arm_summary(users.withColumn("signup_weekday", weekday.cast("int")), ["signup_weekday"])
+    a, c = F.col("control_buyers"), F.col("test_buyers")
+    statistic = yates_chi2(a, F.col("control_users") - a, c, F.col("test_users") - c)
+    control_rate, test_rate = ratio(a, "control_users"), ratio(c, "test_users")
+    return summary.select(
+        "signup_weekday",
+        "control_users",
+        "test_users",
+        "control_buyers",
+        "test_buyers",
+        control_rate.alias("control_conversion"),
+        test_rate.alias("test_conversion"),
+        relative_change(test_rate, control_rate).alias("relative_uplift"),
+        chi2_one_df_p_value(statistic).alias("p_value"),
+    )
+
+
 def sequential_ab_monitoring(
     app_users: DataFrame, payments: DataFrame, start: str = STUDY_START, end: str = STUDY_END
 ) -> DataFrame:

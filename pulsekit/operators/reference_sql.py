@@ -878,3 +878,22 @@ SELECT metric, control_users, test_users, control_rate, test_rate,
     CASE WHEN control_rate <> 0 THEN test_rate / control_rate - 1 END AS relative_uplift,
     statistic, {erfc_sql('sqrt(statistic / 2)')} AS p_value
 FROM x"""
+
+
+CONVERSION_BY_SIGNUP_WEEKDAY = f"""
+WITH t AS (
+    SELECT CAST(isodow(signup_date) AS INTEGER) AS signup_weekday,
+        count_if(ab_group = 'control') AS control_users, count_if(ab_group = 'test') AS test_users,
+        count_if(ab_group = 'control' AND is_buyer) AS a, count_if(ab_group = 'test' AND is_buyer) AS c
+    FROM {_ARM_USERS} WHERE signup_date IS NOT NULL GROUP BY 1
+), s AS (
+    SELECT *, a / nullif(CAST(control_users AS DOUBLE), 0) AS control_conversion,
+        c / nullif(CAST(test_users AS DOUBLE), 0) AS test_conversion,
+        {_yates_sql('a', '(control_users - a)', 'c', '(test_users - c)')} AS statistic
+    FROM t
+)
+SELECT signup_weekday, control_users, test_users, a AS control_buyers, c AS test_buyers,
+    control_conversion, test_conversion,
+    CASE WHEN control_conversion <> 0 THEN test_conversion / control_conversion - 1 END AS relative_uplift,
+    {erfc_sql('sqrt(statistic / 2)')} AS p_value
+FROM s"""

@@ -168,6 +168,11 @@ def guardrail_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.guardrail_metrics(t.app_users, t.app_events)
 
 
+def conversion_by_signup_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return experiment.conversion_by_signup_weekday(t.app_users, t.payments)
+
+
 def sequential_ab_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return experiment.sequential_ab_monitoring(t.app_users, t.payments)

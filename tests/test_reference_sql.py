@@ -40,6 +40,7 @@ CASES = {
     "arm_balance_by_segment": (jobs.arm_balance_by_segment, ref.ARM_BALANCE_BY_SEGMENT),
     "funnel_stage_tests": (jobs.funnel_stage_tests, ref.FUNNEL_STAGE_TESTS),
     "guardrail_metrics": (jobs.guardrail_metrics, ref.GUARDRAIL_METRICS),
+    "conversion_by_signup_weekday": (jobs.conversion_by_signup_weekday, ref.CONVERSION_BY_SIGNUP_WEEKDAY),
     "sequential_ab_monitoring": (jobs.sequential_ab_monitoring, ref.SEQUENTIAL_AB_MONITORING),
     "cohort_sizes": (jobs.cohort_sizes, ref.COHORT_SIZES),
     "cohort_activity": (jobs.cohort_activity, ref.COHORT_ACTIVITY),
