@@ -133,29 +133,32 @@ def user_activity_profile(app_users: DataFrame, app_events: DataFrame, payments:
 def event_transition_counts(app_events: DataFrame) -> DataFrame:
     """How often one event name directly follows another in a user's timeline.
 
-    Events (one per ``event_id``; stored copies share their content) are
-    ordered per user by time, then id. To keep a heavy user's timeline out of
-    a single task, the timeline is cut into hour chunks: one window over
-    ``(user, hour)`` yields the consecutive pairs inside each chunk and marks
-    each chunk's first and last event. A second window, over those edge rows
-    only (at most two per user and hour), links each chunk's first event to
-    the last event of the user's previous non-empty chunk.
+    Events are ordered per user by time, then id. To keep a heavy user's
+    timeline out of a single task, the timeline is cut into hour chunks: one
+    window over ``(user, hour)`` yields the consecutive pairs inside each
+    chunk and marks each chunk's first and last event. Stored copies of an
+    event share its content, so they sit next to each other in that order and
+    the same pass skips them, with no separate deduplication shuffle. A second
+    window, over the edge rows only (at most two per user and hour), links
+    each chunk's first event to the last event of the previous non-empty chunk.
     """
     events = (
         _known_user_time(app_events)
         .select("user_id", "event_id", "event_time", "event_name")
-        .distinct()
         .withColumn("chunk", hour_start("event_time"))
     )
     inside = Window.partitionBy("user_id", "chunk").orderBy("event_time", "event_id")
+    rest = inside.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    prev_id = F.lag("event_id").over(inside)
     marked = events.select(
         "user_id",
         "chunk",
         "event_name",
         F.lag("event_name").over(inside).alias("prev_name"),
-        F.lag("event_id").over(inside).isNull().alias("is_first"),
-        F.lead("event_id").over(inside).isNull().alias("is_last"),
-    )
+        prev_id.isNull().alias("is_first"),
+        (prev_id == F.col("event_id")).alias("is_copy"),
+        (F.last("event_id").over(rest) == F.col("event_id")).alias("is_last"),
+    ).where(~F.coalesce(F.col("is_copy"), F.lit(False)))
     within = marked.where(~F.col("is_first")).select(
         "user_id", F.col("prev_name").alias("from_event"), F.col("event_name").alias("to_event")
     )
