@@ -40,9 +40,12 @@ def rolling_active_users(
 ) -> DataFrame:
     """Distinct users active on each day and in the ``days`` days ending on it, for every day of a period.
 
-    Each distinct (user, day) pair is spread over the days whose window it
-    falls in, then counted per day; a window never holds more than ``days``
-    copies of a pair, and nothing is gathered per user.
+    A user active on day d counts for the days d .. d + days - 1. Each user's
+    covered days are merged into disjoint intervals by a window over the
+    user's distinct active days (at most one row per calendar day, however
+    many events the user has). Every interval adds +1 on its first covered
+    day and -1 after its last; a running sum over the calendar then gives the
+    distinct users of each day's window, with no copy of any row per day.
     """
     first, last = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     pairs = (
@@ -51,25 +54,40 @@ def rolling_active_users(
         .where((F.col("day") >= F.date_sub(first, days - 1)) & (F.col("day") <= last))
         .distinct()
     )
-    spread = pairs.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"),
-        "day",
-    ).select("user_id", F.date_add("day", F.col("offset")).alias("activity_date"), (F.col("offset") == 0).alias("same_day"))
-    per_day = (
-        spread.where((F.col("activity_date") >= first) & (F.col("activity_date") <= last))
-        .groupBy("activity_date", "user_id")
-        .agg(F.bool_or("same_day").alias("same_day"))
+    per_user = Window.partitionBy("user_id").orderBy("day")
+    starts = F.when(
+        F.coalesce(F.datediff("day", F.lag("day").over(per_user)) > F.lit(days), F.lit(True)), F.lit(1)
+    ).otherwise(F.lit(0))
+    intervals = (
+        pairs.withColumn("interval", F.sum(starts).over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "interval")
+        .agg(F.min("day").alias("from_day"), F.date_add(F.max("day"), days - 1).alias("to_day"))
+        .where(F.col("to_day") >= first)
+    )
+    deltas = (
+        intervals.select(F.greatest(F.col("from_day"), first).alias("activity_date"), F.lit(1).alias("delta"))
+        .unionByName(
+            intervals.where(F.col("to_day") < last).select(
+                F.date_add("to_day", 1).alias("activity_date"), F.lit(-1).alias("delta")
+            )
+        )
         .groupBy("activity_date")
-        .agg(F.count_if("same_day").alias("active_users_1d"), F.count("*").alias(f"active_users_{days}d"))
+        .agg(F.sum("delta").alias("delta"))
+    )
+    same_day = (
+        pairs.where(F.col("day") >= first)
+        .groupBy(F.col("day").alias("activity_date"))
+        .agg(F.count("*").alias("active_users_1d"))
     )
     calendar = app_events.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("activity_date"))
+    running = Window.orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        calendar.join(per_day, "activity_date", "left")
+        calendar.join(deltas, "activity_date", "left")
+        .join(same_day, "activity_date", "left")
         .select(
             "activity_date",
             F.coalesce(F.col("active_users_1d"), F.lit(0)).cast("long").alias("active_users_1d"),
-            F.coalesce(F.col(f"active_users_{days}d"), F.lit(0)).cast("long").alias(f"active_users_{days}d"),
+            F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("long").alias(f"active_users_{days}d"),
         )
     )
 

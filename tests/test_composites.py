@@ -185,3 +185,31 @@ def test_bootstrap_width_matches_delta_method(spark, tables):
     normal_width = 2 * 1.96 * (mt / mc) * math.sqrt(rel_var)
     got = approx.bootstrap_arpu_uplift_interval(users, payments, replicates=400).first()
     assert 0.6 * normal_width <= got.upper - got.lower <= 1.6 * normal_width
+
+
+def test_rolling_window_edges_equal_brute_force(spark):
+    from pulsekit.operators import activity
+    from pulsekit.schemas import APP_EVENTS_SCHEMA
+
+    # Made-up activity days for the test: before the period, gaps of exactly 7 and 8 days, the last day.
+    days = {
+        1: ["2025-12-27", "2026-01-03", "2026-01-11"],
+        2: ["2026-01-01", "2026-01-01", "2026-01-07"],
+        3: ["2026-05-31"],
+        4: ["2025-12-20"],
+    }
+    rows, eid = [], 1
+    for uid, ds in days.items():
+        for d in ds:
+            t = dt.datetime.fromisoformat(d + " 12:00:00")
+            rows.append((eid, uid, t, "app_open", t))
+            eid += 1
+    events = spark.createDataFrame(rows, APP_EVENTS_SCHEMA)
+    got = {r.activity_date: (r.active_users_1d, r.active_users_7d) for r in activity.rolling_active_users(events).collect()}
+    start = dt.date(2026, 1, 1)
+    for offset in range(151):
+        day = start + dt.timedelta(days=offset)
+        active = {u: {dt.date.fromisoformat(x) for x in ds} for u, ds in days.items()}
+        one = sum(1 for s in active.values() if day in s)
+        seven = sum(1 for s in active.values() if any(0 <= (day - x).days <= 6 for x in s))
+        assert got[day] == (one, seven), day
