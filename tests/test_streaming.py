@@ -182,3 +182,22 @@ def test_stream_source_of_file_and_folder_tables(spark, scratch, tables):
     folder = f"{scratch}/app_events.parquet"
     tables.app_events.repartition(3).write.parquet(folder)
     assert streaming.table_stream_source(spark, folder) == (folder, None)
+
+
+def test_streams_run_on_the_rocksdb_state_store(spark, scratch, tables):
+    from pulsekit.settings import cluster_settings
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, cluster_settings(1, 1, 1)[key])
+    try:
+        source = os.path.join(tables_root(), "sf0.001")
+        result = streaming.stream_daily_active_users(
+            spark, streaming.event_stream(spark, source, "app_events.parquet"), f"{scratch}/r"
+        )
+        _same(result, activity.daily_active_users(read_tables(spark, source).app_events).drop("events"))
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
