@@ -320,16 +320,17 @@ def stream_late_event_split(
 def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: DataFrame, out_dir: str) -> DataFrame:
     """Running payment rows, payers and exact revenue per arm as payments stream in.
 
-    Each batch is joined to the static user table; payers are kept as a
-    stream-deduplicated (arm, user) set, rows and money as per-batch sums.
+    Each micro-batch is joined to the static user table inside
+    ``foreachBatch`` (a batch plan, so skewed users are split); payers are
+    kept as a deduplicated (arm, user) set, rows and money as per-batch sums.
     """
     users = distinct_users(app_users).where(F.col("ab_group").isNotNull()).select("user_id", "ab_group")
-    joined = payments.where(F.col("amount").isNotNull()).join(users, "user_id")
     sums_path, payers_path = f"{out_dir}/sums", f"{out_dir}/payers"
-
     payer_schema = T.StructType([T.StructField("ab_group", T.StringType()), T.StructField("user_id", T.LongType())])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        # Joined here, in a batch plan, so adaptive execution can split a heavy user.
+        batch = rows.where(F.col("amount").isNotNull()).join(users, "user_id")
         batch.persist()
         write_batch(
             batch.groupBy("ab_group").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")),
@@ -343,7 +344,7 @@ def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: D
         write_batch(fresh, payers_path, batch_id)
         batch.unpersist()
 
-    run_to_end(joined, handle, f"{out_dir}/_checkpoint")
+    run_to_end(payments, handle, f"{out_dir}/_checkpoint")
     sums_schema = T.StructType(
         [
             T.StructField("ab_group", T.StringType()),
@@ -364,35 +365,48 @@ def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: D
 def stream_cohort_retention(spark: SparkSession, events: DataFrame, app_users: DataFrame, out_dir: str) -> DataFrame:
     """Weekly cohort retention kept current as events stream in; no cell ever closes.
 
-    Each streamed activity event is joined to the static cohort table, and
-    the stream keeps each (user, week number) once, so late rows update
-    their cell however late they come.
+    The stream keeps each (user, event week) of activity once in its state.
+    Each micro-batch joins its new pairs to the static cohort table inside
+    ``foreachBatch`` (a batch plan, so skewed users are split) and stores the
+    resulting (user, cohort week, week number) cells; the report counts
+    distinct users per cell over all stored cells, so late rows update their
+    cell however late they come, and weeks clamped together count a user once.
     """
     users = cohort_users(app_users)
-    cells = (
+    pairs = (
         events.where(
             F.col("event_name").isin(*ACTIVE_EVENTS) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
         )
         .select("user_id", week_start("event_time").alias("event_week"))
-        .join(users, "user_id")
-        .select(
+        .dropDuplicates(["user_id", "event_week"])
+    )
+    path = f"{out_dir}/cells"
+    cell_schema = T.StructType(
+        [
+            T.StructField("user_id", T.LongType()),
+            T.StructField("cohort_week", T.DateType()),
+            T.StructField("week_number", T.IntegerType()),
+        ]
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        cells = batch.join(users, "user_id").select(
             "user_id",
             "cohort_week",
             clamp(whole_weeks("event_week", "cohort_week"), 0, MAX_RETENTION_WEEK).alias("week_number"),
         )
-        .dropDuplicates(["user_id", "cohort_week", "week_number"])
-    )
-    deltas = _delta_counts(
-        spark, cells, lambda b: b.groupBy("cohort_week", "week_number").agg(F.count("*").alias("n")), out_dir
-    )
+        write_batch(cells.distinct(), path, batch_id)
+
+    run_to_end(pairs, handle, f"{out_dir}/_checkpoint")
     sizes = users.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     return (
-        deltas.groupBy("cohort_week", "week_number")
-        .agg(F.sum("n").cast("long").alias("active_users"))
+        read_output(spark, path, cell_schema)
+        .groupBy("cohort_week", "week_number")
+        .agg(F.count_distinct("user_id").alias("active_users"))
         .join(sizes, "cohort_week")
         .select(
             "cohort_week",
-            F.col("week_number").cast("int").alias("week_number"),
+            "week_number",
             "active_users",
             "cohort_size",
             ratio("active_users", "cohort_size").alias("retention_rate"),
