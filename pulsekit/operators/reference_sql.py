@@ -253,7 +253,7 @@ SELECT stage, control_users, test_users, control_rate, test_rate,
 FROM x"""
 
 _COHORT_USERS = f"""(
-    SELECT user_id, ab_group, CAST(date_trunc('week', signup_date) AS DATE) AS cohort_week
+    SELECT user_id, ab_group, channel, CAST(date_trunc('week', signup_date) AS DATE) AS cohort_week
     FROM {_USERS} WHERE signup_date IS NOT NULL
 )"""
 
@@ -282,6 +282,7 @@ GROUP BY {keys}, week_number, s.cohort_size"""
 
 COHORT_RETENTION = _retention()
 COHORT_RETENTION_BY_ARM = _retention(("ab_group",))
+COHORT_RETENTION_BY_CHANNEL = _retention(("channel",))
 
 RETENTION_MATRIX = f"""
 SELECT cohort_week,

@@ -207,6 +207,11 @@ def cohort_retention_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.cohort_retention_by_arm(t.app_users, t.app_events)
 
 
+def cohort_retention_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return retention.cohort_retention_by_channel(t.app_users, t.app_events)
+
+
 def cohort_revenue_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return retention.cohort_revenue_curve(t.app_users, t.payments)

@@ -47,6 +47,7 @@ CASES = {
     "cohort_retention": (jobs.cohort_retention, ref.COHORT_RETENTION),
     "retention_matrix": (jobs.retention_matrix, ref.RETENTION_MATRIX),
     "cohort_retention_by_arm": (jobs.cohort_retention_by_arm, ref.COHORT_RETENTION_BY_ARM),
+    "cohort_retention_by_channel": (jobs.cohort_retention_by_channel, ref.COHORT_RETENTION_BY_CHANNEL),
     "cohort_revenue_curve": (jobs.cohort_revenue_curve, ref.COHORT_REVENUE_CURVE),
     "weekly_active_users": (jobs.weekly_active_users, ref.WEEKLY_ACTIVE_USERS),
     "daily_active_users": (jobs.daily_active_users, ref.DAILY_ACTIVE_USERS),
