@@ -27,8 +27,10 @@ SIMILARITY = 0.8
 RECALL = 0.999
 #: MinHash tokens of a text.
 TOKENS = 128
-#: Buckets of more texts are split again, this often at most.
-BUCKET_ROWS, DEPTH = 256, 3
+#: Texts meet in a bucket when they share ``FIRST`` sampled tokens in a row, so a
+#: passage that many texts have in common seldom brings them together. Buckets of
+#: more than ``BUCKET_ROWS`` texts are split again, up to ``DEPTH`` tokens.
+FIRST, DEPTH, BUCKET_ROWS = 2, 3, 256
 #: How far agreement of tokens may stay below the similarity of the sets: more than four standard deviations.
 MARGIN = 0.15
 
@@ -100,7 +102,7 @@ def similar_tokens(left: list[bytes], right: list[bytes], share: float) -> np.nd
 
 
 def summarise(documents: DataFrame, runs: int, similarity: float) -> DataFrame:
-    """``doc_id, words, tokens, paths``: a hash of the word sequence, one byte of each MinHash token, and the first step of each run.
+    """``doc_id, words, tokens, paths``: a hash of the word sequence, one byte of each MinHash token, and the first buckets of all runs.
 
     The first three are null for texts without words.
     """
@@ -118,10 +120,13 @@ def summarise(documents: DataFrame, runs: int, similarity: float) -> DataFrame:
                 if words:
                     own = shingles(words).astype(np.uint32)
                     least[i] = np.min([(own[j : j + 1024, None] * factors + offsets).min(axis=0) for j in range(0, len(own), 1024)], axis=0)
-            steps = [choose_paths(np.full(len(texts), seed), least, similarity) for seed in seeds]
-            row, path = (np.concatenate([s[i] for s in steps]) for i in (0, 1))
-            order = np.argsort(row, kind="stable")
             sketch = _mix(least.astype(np.uint64)).astype(np.uint8)
+            row, path = np.repeat(np.arange(len(texts)), runs), np.tile(seeds, len(texts))
+            for _ in range(FIRST):
+                parts = [choose_paths(path[i : i + 4096], least[row[i : i + 4096]], similarity) for i in range(0, len(path), 4096)]
+                row = np.concatenate([row[i * 4096 + part[0]] for i, part in enumerate(parts)])
+                path = np.concatenate([part[1] for part in parts])
+            order = np.argsort(row, kind="stable")
             return [keys, [x.tobytes() for x in sketch], list_array(path[order].view(np.int64), np.bincount(row, minlength=len(texts)), pa.int64())]
 
         return compute
@@ -158,7 +163,7 @@ def join_documents(documents: DataFrame, similarity: float = SIMILARITY, recall:
 
     paths = distinct.select(F.explode("paths").alias("path"), "id")
     candidates = None
-    for depth in range(1, DEPTH + 1):
+    for depth in range(FIRST, DEPTH + 1):
         sizes = paths.groupBy("path").agg(F.count("*").alias("rows")).where("rows > 1")
         shared = stored(paths.join(sizes, "path").join(tokens, "id"), "buckets")
         last = depth == DEPTH
