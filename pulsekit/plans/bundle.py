@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,33 +37,45 @@ def bundle_reports(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-# Every dataset folder holds one partition with this value; replacing it is
-# how a run publishes the dataset.
-PUBLISHED = ("version", "current")
-
-
 def publish(df: DataFrame, folder: str) -> None:
-    """Replaces the dataset in ``folder`` with ``df``, leaving the old data in place until commit.
+    """Replaces the dataset in ``folder`` with ``df``, also when ``df`` is empty.
 
-    With dynamic partition overwrite Spark writes into a hidden staging
-    folder and swaps in the single published partition only when the job
-    commits, so a stopped write leaves the previous dataset whole, and readers
-    never see a mix of old and new files.
+    The rows are written beside the folder first. Only a complete dataset is
+    renamed to ``<folder>.ready``, and from there into place; the one it
+    replaces is moved to ``<folder>.replaced-<id>``, not deleted. A stop in
+    between leaves the old or the new version, and :func:`finish_swap` at the
+    next start puts a ready one in place.
     """
-    column, value = PUBLISHED
-    (
-        df.withColumn(column, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(folder)
-    )
+    spark = df.sparkSession
+    finish_swap(spark, folder)
+    written = f"{folder}.writing-{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    _rename(spark, written, f"{folder}.ready")
+    finish_swap(spark, folder)
+
+
+def finish_swap(spark: SparkSession, folder: str) -> None:
+    """Moves a dataset that is ready into its place."""
+    if _exists(spark, f"{folder}.ready"):
+        if _exists(spark, folder):
+            _rename(spark, folder, f"{folder}.replaced-{uuid.uuid4().hex}")
+        _rename(spark, f"{folder}.ready", folder)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    system, hadoop = _file_system(spark, path)
+    return system.exists(hadoop)
 
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the dataset published in ``folder``."""
-    column, value = PUBLISHED
-    return spark.read.parquet(folder).where(F.col(column) == value).drop(column)
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, hadoop = _file_system(spark, source)
+    if not system.rename(hadoop, _file_system(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def report_bundle(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
@@ -82,7 +95,7 @@ def report_bundle(spark: SparkSession, tables: Tables, out_dir: str) -> DataFram
         for future in futures:
             future.result()
     counts = [
-        read_published(spark, f"{base}/{name}").agg(F.count("*").alias("n_rows")).select(
+        spark.read.schema(reports[name].schema).parquet(f"{base}/{name}").agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows"
         )
         for name in BUNDLE_DATASETS

@@ -12,13 +12,17 @@ and logged afterwards, so:
 
 Because a later batch never wins over an earlier one (the earliest row per
 key is kept), each new row only has to be checked against the keys already
-stored in earlier batches, and the result does not depend on where the
+stored in other batches, and the result does not depend on where the
 batch boundaries fall. That check first narrows the stored keys to those the
 new rows carry, so only repeated keys take part in the final anti-join.
+
+Rows without a batch date may arrive at any time. Every run that finds some
+applies those with new keys last, as one more numbered batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
-# Label of the batch of rows whose batch date is null; it sorts after every date.
+# Label of the batches of rows whose batch date is null, before their number; it sorts after every date.
 NULL_BATCH = "null_date"
 
 
@@ -45,37 +49,47 @@ def applied_batches(spark: SparkSession, target_dir: str) -> list[str]:
         raise
 
 
+def batch_rows(source: DataFrame, day_column: str, days: Sequence[str]) -> DataFrame:
+    """The rows of these days, by a range on the stored column itself so that the scan can skip the rest."""
+    kind = source.schema[day_column].dataType.simpleString()
+    first, last = dt.date.fromisoformat(days[0]), dt.date.fromisoformat(days[-1]) + dt.timedelta(days=1)
+    column = F.col(day_column)
+    inside = (column >= F.lit(first.isoformat()).cast(kind)) & (column < F.lit(last.isoformat()).cast(kind))
+    return source.where(inside).withColumn(BATCH, event_day_label(day_column)).where(F.col(BATCH).isin(*days))
+
+
 def merge_batches(
     spark: SparkSession,
     source: DataFrame,
     key: str,
-    batch_label: Column,
+    day_column: str,
     order_by: str | None,
     target_dir: str,
     batches_per_commit: int = 7,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
-    """Applies the source's pending batches, in label order, to the target at ``target_dir``.
+    """Applies the source's pending batches, in date order, to the target at ``target_dir``.
 
-    ``batch_label`` gives each row's batch (a sortable string); ``order_by``
-    picks the row kept per key within a batch (the smallest), or any row when
-    rows sharing a key are identical. ``stop_after_commits`` ends the run
-    early, as a stop would. Returns the target rows of all applied batches.
+    A batch is one calendar day of ``day_column``; ``order_by`` picks the row
+    kept per key within a batch (the smallest), or any row when rows sharing a
+    key are identical. ``stop_after_commits`` ends the run early, as a stop
+    would. Returns the target rows of all applied batches.
     """
     columns = source.columns
-    labelled = source.withColumn(BATCH, batch_label)
-    labels = sorted(r[BATCH] for r in labelled.select(BATCH).distinct().collect())
+    labels = sorted(r[BATCH] for r in source.select(event_day_label(day_column).alias(BATCH)).distinct().collect())
     done = set(applied_batches(spark, target_dir))
-    pending = [b for b in labels if b not in done]
+    pending = [b for b in labels if b not in done and b != NULL_BATCH]
+    groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
+    if NULL_BATCH in labels:
+        groups.append([f"{NULL_BATCH}-{sum(b.startswith(NULL_BATCH) for b in done):06d}"])
     data_dir = f"{target_dir}/data"
     data_schema = T.StructType([*source.schema.fields, T.StructField(BATCH, T.StringType())])
 
-    commits = 0
-    for start in range(0, len(pending), batches_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        group: Sequence[str] = pending[start : start + batches_per_commit]
-        rows = labelled.where(F.col(BATCH).isin(*group))
+    for group in groups[:stop_after_commits]:
+        if group[0].startswith(NULL_BATCH):
+            rows = source.where(F.col(day_column).isNull()).withColumn(BATCH, F.lit(group[0]))
+        else:
+            rows = batch_rows(source, day_column, group)
         if order_by is None:
             best = rows.dropDuplicates([key])
         else:
@@ -84,8 +98,8 @@ def merge_batches(
                 .agg(F.min_by(F.struct(*columns, BATCH), F.col(order_by)).alias("row"))
                 .select("row.*")
             )
-        if done or start > 0:
-            stored = spark.read.schema(data_schema).parquet(data_dir).where(F.col(BATCH) < group[0]).select(key)
+        if done:
+            stored = spark.read.schema(data_schema).parquet(data_dir).where(~F.col(BATCH).isin(*group)).select(key)
             # Stored keys that come again, found by a semi-join whose build side
             # is the (smaller) new keys: adaptive execution can broadcast them
             # after measuring their size, so the stored keys are only scanned.
@@ -103,7 +117,6 @@ def merge_batches(
         )
         log_rows.write.mode("append").parquet(f"{target_dir}/_log")
         done.update(group)
-        commits += 1
 
     if not done:
         return spark.createDataFrame([], source.schema)
@@ -129,7 +142,7 @@ def events_merge_by_event_id(
     The earliest arrival of each event id is kept.
     """
     return merge_batches(
-        spark, app_events, "event_id", event_day_label("ingested_at"), "ingested_at", target_dir, **kwargs
+        spark, app_events, "event_id", "ingested_at", "ingested_at", target_dir, **kwargs
     )
 
 
@@ -138,8 +151,8 @@ def payments_merge_by_transaction(
 ) -> DataFrame:
     """Upserts payments arriving in daily batches (by ``payment_date``) keyed by ``transaction_id``.
 
-    Rows with a null date form the last batch; rows sharing an id are copies.
+    Rows with a null date come last in every run; rows sharing an id are copies.
     """
     return merge_batches(
-        spark, payments, "transaction_id", event_day_label("payment_date"), None, target_dir, **kwargs
+        spark, payments, "transaction_id", "payment_date", None, target_dir, **kwargs
     )

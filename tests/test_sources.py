@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.plans import bundle
 from pulsekit.plans import jobs
+from pulsekit.schemas import TABLE_SCHEMAS
 from pulsekit.sources import csv_io, export, ingest, merge
 from pulsekit.sources.tables import read_tables
 from tests.compare import assert_same_rows
@@ -97,7 +100,7 @@ def test_report_bundle_counts_match_reports_and_rerun(spark, scratch, odd):
     }
     second = {r.dataset: r.n_rows for r in bundle.report_bundle(spark, odd, scratch).collect()}
     assert first == second
-    _same(bundle.read_published(spark, f"{scratch}/segment_metrics"), jobs.segment_metrics(spark, tables_dir))
+    _same(spark.read.parquet(f"{scratch}/segment_metrics"), jobs.segment_metrics(spark, tables_dir))
 
 
 def test_stopped_publish_keeps_the_old_dataset(spark, scratch, odd):
@@ -105,7 +108,7 @@ def test_stopped_publish_keeps_the_old_dataset(spark, scratch, odd):
     failing = spark.range(5).toDF("n").withColumn("n", F.expr("assert_true(n < 4)").cast("long") + F.col("n"))
     with pytest.raises(Exception):
         bundle.publish(failing, f"{scratch}/d")
-    assert sorted(r.n for r in bundle.read_published(spark, f"{scratch}/d").collect()) == [0, 1, 2]
+    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/d").collect()) == [0, 1, 2]
 
 
 def test_writing_jobs_accept_empty_tables(spark, scratch, odd):
@@ -115,3 +118,31 @@ def test_writing_jobs_accept_empty_tables(spark, scratch, odd):
     assert merge.events_merge_by_event_id(spark, empty.app_events, f"{scratch}/m").count() == 0
     rows = ingest.ingest_raw_tables(spark, empty, f"{scratch}/i").collect()
     assert all(r.rows_read == 0 and r.rows_clean == 0 for r in rows)
+
+
+def test_payments_without_a_date_are_merged_whenever_they_arrive(spark, scratch):
+    schema = TABLE_SCHEMAS["payments"]
+    day, money = dt.date(2026, 1, 5), Decimal("5.00")
+    first = [(1, 1, day, money, "basic"), (2, 1, None, money, "basic")]
+    later = [(3, 2, None, money, "plus"), (4, 2, dt.date(2026, 1, 6), money, "plus")]
+    merge.payments_merge_by_transaction(spark, spark.createDataFrame(first, schema), scratch)
+    for _ in range(2):
+        ledger = merge.payments_merge_by_transaction(spark, spark.createDataFrame(first + later, schema), scratch)
+        assert sorted(r.transaction_id for r in ledger.collect()) == [1, 2, 3, 4]
+
+
+def test_a_merge_reads_only_the_days_of_its_batches(spark, odd, capsys):
+    payments = odd.payments
+    merge.batch_rows(payments, "payment_date", ["2026-02-01", "2026-02-03"]).explain()
+    assert "GreaterThanOrEqual(payment_date,2026-02-01)" in capsys.readouterr().out
+
+
+def test_publishing_replaces_old_rows_even_with_none_and_finishes_a_stopped_swap(spark, scratch):
+    folder = f"{scratch}/report"
+    bundle.publish(spark.range(3).toDF("n"), folder)
+    bundle.publish(spark.range(0).toDF("n"), folder)
+    assert spark.read.parquet(folder).columns == ["n"] and spark.read.parquet(folder).count() == 0
+    os.rename(folder, f"{folder}.replaced-by-hand")  # as a stop between the two renames leaves it
+    spark.range(5).toDF("n").write.parquet(f"{folder}.ready")
+    bundle.finish_swap(spark, folder)
+    assert spark.read.parquet(folder).count() == 5
