@@ -99,10 +99,10 @@ def approx_revenue_quantiles(
     )
 
 
-# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..11, used to draw
-# bootstrap weights from a uniform number by inversion.
+# Cumulative Poisson(1) probabilities P(K <= k), used to draw bootstrap weights
+# from a uniform number by inversion; the last is 1 in double precision.
 _POISSON1_CDF = tuple(
-    math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(12)
+    math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(20)
 )
 
 
@@ -113,10 +113,6 @@ def _poisson1_weight(u):
     return weight
 
 
-# Arms with at least this many zero-revenue users resample them as one block.
-ZERO_BLOCK_MIN = 1000
-
-
 def _uniform(seed: int, *parts) -> Column:
     """A deterministic uniform number in (0, 1) from a hash of ``seed`` and ``parts``."""
     h = F.abs(F.xxhash64(F.lit(seed), *parts)) % F.lit(1 << 52)
@@ -129,13 +125,10 @@ def bootstrap_arpu_uplift_interval(
     """Poisson-bootstrap confidence interval of the relative ARPU uplift (test over control).
 
     Each user gets an independent Poisson(1) weight per replicate, drawn from
-    a hash of (seed, replicate, user), so resampling is deterministic and each
-    replicate is a weighted sum reduced by a partial aggregate. Users with
-    zero revenue are interchangeable and only add to the denominator, so an
-    arm with many of them resamples them as one block whose total weight is
-    Poisson(n0), drawn by its normal approximation; only the users with
-    non-zero revenue are expanded per replicate. Returns the point estimate,
-    the percentile interval and the number of replicates.
+    a hash of (seed, replicate, user), so resampling is deterministic. Each
+    replicate is a weighted sum that every map task reduces to one row before
+    the shuffle. Returns the point estimate, the percentile interval and the
+    number of replicates.
     """
     users = with_revenue(distinct_users(app_users).where(F.col("ab_group").isin(CONTROL, TEST)), payments)
     base = users.select("user_id", "ab_group", F.col("revenue").cast("double").alias("revenue"))
@@ -146,30 +139,12 @@ def bootstrap_arpu_uplift_interval(
     )
     rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
 
-    zeros = base.where(F.col("revenue") == 0)
-    zero_counts = zeros.groupBy("ab_group").agg(F.count("*").alias("n0"))
-    small_arms = F.broadcast(zero_counts.where(F.col("n0") < ZERO_BLOCK_MIN).select("ab_group"))
-    individual = base.where(F.col("revenue") != 0).unionByName(zeros.join(small_arms, "ab_group", "left_semi"))
     weighted = (
-        individual.select("*", rep)
+        base.select("*", rep)
         .withColumn("w", _poisson1_weight(_uniform(seed, F.col("replicate"), F.col("user_id"))))
         .select("replicate", "ab_group", (F.col("w") * F.col("revenue")).alias("wrev"), F.col("w").cast("double"))
     )
-    n0 = F.col("n0").cast("double")
-    u1 = _uniform(seed, F.col("replicate"), F.col("ab_group"), F.lit("block-1"))
-    u2 = _uniform(seed, F.col("replicate"), F.col("ab_group"), F.lit("block-2"))
-    normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    blocks = (
-        zero_counts.where(F.col("n0") >= ZERO_BLOCK_MIN)
-        .select("ab_group", "n0", rep)
-        .select(
-            "replicate",
-            "ab_group",
-            F.lit(0.0).alias("wrev"),
-            F.greatest(F.lit(0.0), F.round(n0 + F.sqrt(n0) * normal)).alias("w"),
-        )
-    )
-    per_rep = weighted.unionByName(blocks).groupBy("replicate").agg(
+    per_rep = weighted.groupBy("replicate").agg(
         F.sum(F.when(is_test, F.col("wrev"))).alias("t_rev"),
         F.sum(F.when(is_test, F.col("w"))).alias("t_n"),
         F.sum(F.when(is_control, F.col("wrev"))).alias("c_rev"),
