@@ -110,7 +110,11 @@ def time_to_first_purchase(app_users: DataFrame, app_events: DataFrame) -> DataF
 
 
 def user_activity_profile(app_users: DataFrame, app_events: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per user: event counts, first and last event, active days, app opens, payments and revenue."""
+    """One row per user: event counts, first and last event, active days, app opens, payments and revenue.
+
+    Active days come from a set of dates, which the calendar bounds, so only
+    event ids need a distinct count and no event row is multiplied.
+    """
     events = (
         app_events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -119,7 +123,7 @@ def user_activity_profile(app_users: DataFrame, app_events: DataFrame, payments:
             F.count_distinct("event_id").alias("distinct_events"),
             F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time"),
-            F.count_distinct(F.to_date("event_time")).alias("active_days"),
+            F.size(F.collect_set(F.to_date("event_time"))).cast("long").alias("active_days"),
             F.count_if(F.col("event_name") == "app_open").alias("app_opens"),
         )
     )
@@ -166,7 +170,7 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
         .withColumn("chunk", hour_start("event_time"))
     )
     inside = Window.partitionBy("user_id", "chunk").orderBy("event_time", "event_id")
-    rest = inside.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev_id = F.lag("event_id").over(inside)
     marked = events.select(
         "user_id",
@@ -175,7 +179,7 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
         F.lag("event_name").over(inside).alias("prev_name"),
         prev_id.isNull().alias("is_first"),
         (prev_id == F.col("event_id")).alias("is_copy"),
-        (F.last("event_id").over(rest) == F.col("event_id")).alias("is_last"),
+        (F.last("event_id").over(whole) == F.col("event_id")).alias("is_last"),
     ).where(~F.coalesce(F.col("is_copy"), F.lit(False)))
     within = marked.where(~F.col("is_first")).select(
         "user_id", F.col("prev_name").alias("from_event"), F.col("event_name").alias("to_event")

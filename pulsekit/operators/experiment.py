@@ -293,6 +293,7 @@ def ab_test_by_channel(app_users: DataFrame, payments: DataFrame) -> DataFrame:
     )
     return (
         channels.join(report, ["channel", "metric"], "left")
+        .withColumn("statistical_test", F.when(F.col("metric") == "arpu", "mann_whitney_u").otherwise("chi_square"))
         .select("channel", "metric", "control", "test_value", "relative_uplift", "p_value", "statistical_test")
     )
 

@@ -88,6 +88,10 @@ ORDERED_STEPS = (
 )
 
 
+# Parts that each user's events of a stage are dealt into.
+EVENT_SHARES = 8
+
+
 def ordered_funnel(
     app_users: DataFrame, app_events: DataFrame, window_days: int = 7, steps=ORDERED_STEPS
 ) -> DataFrame:
@@ -96,8 +100,10 @@ def ordered_funnel(
     For each user, t1 is the earliest visit. Each later stage takes the
     earliest event of its name at or after the previous stage's time, and is
     reached only if that time is within the window from t1; a missed stage
-    stops the user. Each step is a join of the stage's events with one row per
-    user and a grouped ``min``, so no user's timeline is gathered into one task.
+    stops the user. One row per user carries the state from step to step, so
+    each later stage is joined once. Events are dealt over ``EVENT_SHARES``
+    shares of every user, reduced there and then once more, so a user with a
+    large part of all events is spread over several tasks.
     """
     names = [name for name, _ in steps]
     step_columns = [column for _, column in steps]
@@ -112,16 +118,25 @@ def ordered_funnel(
         .agg(F.min("event_time").alias("t"))
         .withColumn("deadline", F.col("t") + F.expr(f"INTERVAL {int(window_days)} DAYS"))
     )
-    reached_steps = reached.select("user_id", F.lit(1).alias(step_columns[0]))
+    reached = reached.withColumn(step_columns[0], F.lit(1))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(EVENT_SHARES - 1))).alias("share")
     for i, name in enumerate(names[1:], start=1):
+        state = ["user_id", "t", "deadline", *step_columns[:i]]
+        events = timed.where(F.col("event_name") == name).select(
+            "user_id", "event_time", F.pmod(F.xxhash64("event_time"), F.lit(EVENT_SHARES)).cast("int").alias("share")
+        )
+        later = F.when((F.col("event_time") >= F.col("t")) & (F.col("event_time") <= F.col("deadline")), F.col("event_time"))
         reached = (
-            timed.where(F.col("event_name") == name)
-            .join(reached.select("user_id", F.col("t").alias("prev"), "deadline"), "user_id")
-            .where((F.col("event_time") >= F.col("prev")) & (F.col("event_time") <= F.col("deadline")))
-            .groupBy("user_id", "deadline")
-            .agg(F.min("event_time").alias("t"))
+            reached.select(*state, shares)
+            .join(events, ["user_id", "share"], "left")
+            .groupBy(*state, "share")
+            .agg(F.min(later).alias("next"))
+            .groupBy(*state)
+            .agg(F.min("next").alias("next"))
+            .withColumn(step_columns[i], F.when(F.col("next").isNotNull(), F.lit(1)))
+            .select("user_id", F.col("next").alias("t"), "deadline", *step_columns[: i + 1])
         )
-        reached_steps = reached_steps.join(reached.select("user_id", F.lit(1).alias(step_columns[i])), "user_id", "left")
+    reached_steps = reached.select("user_id", *step_columns)
 
     users = distinct_users(app_users).select("user_id", "ab_group")
     return (

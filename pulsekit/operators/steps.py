@@ -45,7 +45,7 @@ def users_with_events(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
     an inner join, but not on the inner side of an outer join, and one user
     may hold a large share of all events.
     """
-    users = distinct_users(app_users)
+    users = app_users.distinct()
     events = app_events.where(F.col("user_id").isNotNull())
     matched = users.join(events, "user_id")
     with_events = events.select("user_id").distinct()
@@ -66,7 +66,7 @@ def user_event_counts(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
 
 def events_with_signup_date(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
     """Every event row with its user's signup date (null for null or unknown users)."""
-    users = distinct_users(app_users).select("user_id", "signup_date")
+    users = app_users.select("user_id", "signup_date").distinct()
     return app_events.join(users, "user_id", "left").select(*app_events.columns, "signup_date")
 
 

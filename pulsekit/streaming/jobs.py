@@ -320,20 +320,20 @@ def stream_late_event_split(
 def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: DataFrame, out_dir: str) -> DataFrame:
     """Running payment rows, payers and exact revenue per arm as payments stream in.
 
-    Each micro-batch is joined to the static user table inside
-    ``foreachBatch`` (a batch plan, so skewed users are split); payers are
-    kept as a deduplicated (arm, user) set, rows and money as per-batch sums.
+    Each micro-batch is summed per user before it meets the static user table,
+    so a heavy user reaches the join as one row; payers are kept as a
+    deduplicated (arm, user) set, rows and money as per-batch sums.
     """
     users = distinct_users(app_users).where(F.col("ab_group").isNotNull()).select("user_id", "ab_group")
     sums_path, payers_path = f"{out_dir}/sums", f"{out_dir}/payers"
     payer_schema = T.StructType([T.StructField("ab_group", T.StringType()), T.StructField("user_id", T.LongType())])
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        # Joined here, in a batch plan, so adaptive execution can split a heavy user.
-        batch = rows.where(F.col("amount").isNotNull()).join(users, "user_id")
+        paid = rows.where(F.col("amount").isNotNull()).groupBy("user_id")
+        batch = paid.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")).join(users, "user_id")
         batch.persist()
         write_batch(
-            batch.groupBy("ab_group").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")),
+            batch.groupBy("ab_group").agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount")),
             sums_path,
             batch_id,
         )
