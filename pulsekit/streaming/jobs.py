@@ -333,7 +333,7 @@ def stream_revenue_by_arm(spark: SparkSession, payments: DataFrame, app_users: D
         batch = paid.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")).join(users, "user_id")
         batch.persist()
         write_batch(
-            batch.groupBy("ab_group").agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount")),
+            batch.groupBy("ab_group").agg(F.sum("rows").alias("rows"), F.sum("amount").cast("decimal(28,2)").alias("amount")),
             sums_path,
             batch_id,
         )
