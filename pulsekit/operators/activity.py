@@ -241,3 +241,27 @@ def top_active_users(app_users: DataFrame, app_events: DataFrame, k: int = 10) -
         ranked.join(known_ids, "user_id", "left")
         .select("rank", "user_id", "events", "share", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
     )
+
+
+def user_sessions(app_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per session: a user's events, each at most ``gap_minutes`` after the one before.
+
+    Repeated deliveries of an event count once, with the earliest arrival.
+    Sessions are first cut inside each (user, hour), so a heavy user's events
+    spread over many tasks; the pieces, of which an hour holds few, are then
+    joined over the user's whole timeline.
+    """
+    gap = gap_minutes * 60_000_000
+    first = F.min_by(F.struct("user_id", "event_time"), "ingested_at")
+    events = _known_user_time(app_events).groupBy("event_id").agg(first.alias("e")).select("e.*")
+    rows = events.select("user_id", hour_start("event_time").alias("hour"), F.col("event_time").alias("start"), F.col("event_time").alias("end"), F.lit(1).alias("n"))
+
+    def merged(pieces: DataFrame, *keys: str) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy("start", "end")
+        apart = F.timestamp_diff("MICROSECOND", F.lag("end").over(timeline), F.col("start")) > gap
+        numbered = pieces.withColumn("apart", apart.cast("int")).withColumn("session", F.coalesce(F.sum("apart").over(timeline.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+        return numbered.groupBy(*keys, "session").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
+
+    sessions = merged(merged(rows, "user_id", "hour"), "user_id")
+    seconds = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")) / F.lit(1e6)
+    return sessions.select("user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("events"), seconds.alias("duration_seconds"))

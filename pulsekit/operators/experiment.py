@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from pulsekit.functions.columns import (
     SQRT2,
     chi2_one_df_p_value,
+    clamp,
     erfc,
     even_split_chi2,
     ratio,
     relative_change,
+    week_start,
+    whole_weeks,
     yates_chi2,
 )
 from pulsekit.operators.funnel import stage_flags
@@ -483,3 +486,93 @@ def sequential_ab_monitoring(
         ratio(c, "t_users").alias("test_conversion"),
         chi2_one_df_p_value(yates_chi2(a, b, c, d)).alias("p_value"),
     )
+
+
+def uplift_by_weeks_since_signup(app_users: DataFrame, payments: DataFrame, last_week: int = 5) -> DataFrame:
+    """Buyer conversion of both arms in each week since signup, to see whether the effect fades.
+
+    Weeks start on Monday; payments before the signup week count in week 0,
+    those after ``last_week`` in it. Every week has a row.
+    """
+    users = experiment_users(app_users).where(F.col("signup_date").isNotNull()).select("user_id", "ab_group", week_start("signup_date").alias("cohort_week"))
+    paid = (
+        payments.where(F.col("payment_date").isNotNull() & F.col("amount").isNotNull())
+        .groupBy("user_id", week_start("payment_date").alias("week"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    week_number = clamp(whole_weeks("week", "cohort_week"), 0, last_week)
+    buyers = (
+        users.join(paid, "user_id")
+        .groupBy("user_id", "ab_group", week_number.alias("week_number"))
+        .agg(F.sum("amount").alias("amount"))
+        .where("amount > 0")
+        .groupBy("week_number")
+        .agg(F.count_if(_is(CONTROL)).alias("control_buyers"), F.count_if(_is(TEST)).alias("test_buyers"))
+    )
+    sizes = users.agg(F.count_if(_is(CONTROL)).alias("control_users"), F.count_if(_is(TEST)).alias("test_users"))
+    weeks = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit(last_week))).alias("week_number"))
+    summary = weeks.join(buyers, "week_number", "left").fillna(0, ["control_buyers", "test_buyers"])
+    control, test = ratio("control_buyers", "control_users"), ratio("test_buyers", "test_users")
+    return summary.select(
+        "week_number",
+        "control_buyers",
+        "test_buyers",
+        control.alias("control_conversion"),
+        test.alias("test_conversion"),
+        relative_change(test, control).alias("relative_uplift"),
+        _chi2_columns(summary)[1].alias("p_value"),
+    )
+
+
+def cuped_arpu_test(app_users: DataFrame, app_events: DataFrame, payments: DataFrame) -> DataFrame:
+    """ARPU of the arms compared plainly and with first-week activity regressed out.
+
+    Activity is the number of days with an ``app_open`` in the seven days from
+    signup. Means, variances and covariances of both arms come from a single
+    aggregation; the interval is the normal 95% one.
+    """
+    users = experiment_revenue(app_users.where(F.col("signup_date").isNotNull()), payments)
+    opened = app_events.where((F.col("event_name") == "app_open") & F.col("user_id").isNotNull())
+    days = opened.select("user_id", F.to_date("event_time").alias("day")).distinct()
+    active = (
+        days.join(users.select("user_id", "signup_date"), "user_id")
+        .where(F.datediff("day", "signup_date").between(0, 6))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("x"))
+    )
+    x, y = F.col("x"), F.col("y")
+    facts = users.join(active, "user_id", "left").select("ab_group", F.coalesce("x", F.lit(0)).cast("double").alias("x"), F.col("revenue").cast("double").alias("y"))
+    moments = [F.avg("x").alias("mean_x"), F.coalesce(F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")), F.lit(0.0)).alias("theta")]
+    for arm in (CONTROL, TEST):
+        own_x, own_y = F.when(_is(arm), x), F.when(_is(arm), y)
+        moments += [
+            F.count(own_y).alias(f"{arm}_n"),
+            F.avg(own_x).alias(f"{arm}_x"),
+            F.avg(own_y).alias(f"{arm}_y"),
+            F.var_samp(own_x).alias(f"{arm}_xx"),
+            F.var_samp(own_y).alias(f"{arm}_yy"),
+            F.covar_samp(own_x, own_y).alias(f"{arm}_xy"),
+        ]
+    methods = F.array(F.struct(F.lit("unadjusted").alias("method"), F.lit(0.0).alias("t")), F.struct(F.lit("cuped").alias("method"), F.col("theta").alias("t")))
+    rows = facts.agg(*moments).select("*", F.inline(methods))
+    t = F.col("t")
+
+    def mean(arm: str) -> Column:
+        return F.col(f"{arm}_y") - t * (F.col(f"{arm}_x") - F.col("mean_x"))
+
+    def error(arm: str) -> Column:
+        variance = F.col(f"{arm}_yy") - 2 * t * F.col(f"{arm}_xy") + t * t * F.col(f"{arm}_xx")
+        return F.when(variance.isNotNull(), F.greatest(variance, F.lit(0.0))) / F.col(f"{arm}_n")
+
+    compared = rows.select("method", mean(CONTROL).alias("control"), mean(TEST).alias("test_value"), F.sqrt(error(CONTROL) + error(TEST)).alias("standard_error"))
+    difference, width = F.col("difference"), F.lit(1.959964) * F.col("standard_error")
+    return compared.withColumn("difference", F.col("test_value") - F.col("control")).select(
+        "method",
+        "control",
+        "test_value",
+        "difference",
+        "standard_error",
+        (difference - width).alias("ci_low"),
+        (difference + width).alias("ci_high"),
+        erfc(F.try_divide(F.abs(difference), F.col("standard_error") * F.lit(SQRT2))).alias("p_value"),
+    )

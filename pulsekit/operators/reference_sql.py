@@ -839,17 +839,6 @@ SELECT *,
     {_fixed_text('best_segment_revenue', 2)} AS best_segment_revenue_text
 FROM n"""
 
-# When the log arrives as one micro-batch: every hour that closes before the
-# watermark (latest event time minus two hours) is written, each id once.
-# Event-time watermarks start at the epoch, so times at or before
-# 1970-01-01 00:00 count as late from the first batch on.
-HOURLY_EVENT_COUNTS_ONE_BATCH = f"""
-SELECT * FROM (
-    SELECT date_trunc('hour', event_time) AS hour_start, event_name, count(DISTINCT event_id) AS events
-    FROM app_events WHERE event_time > TIMESTAMP '1970-01-01 00:00:00' GROUP BY 1, 2
-)
-WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM app_events) - INTERVAL 2 HOUR"""
-
 
 GUARDRAIL_METRICS = f"""
 WITH f AS (
@@ -898,3 +887,112 @@ SELECT signup_weekday, control_users, test_users, a AS control_buyers, c AS test
     CASE WHEN control_conversion <> 0 THEN test_conversion / control_conversion - 1 END AS relative_uplift,
     {erfc_sql('sqrt(statistic / 2)')} AS p_value
 FROM s"""
+
+
+USER_SESSIONS = """
+WITH e AS (
+    SELECT user_id, event_time FROM app_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), g AS (
+    SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS opens
+    FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time)
+), s AS (
+    SELECT *, count_if(opens) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM g
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+    date_diff('microsecond', min(event_time), max(event_time)) / 1e6 AS duration_seconds
+FROM s GROUP BY user_id, session"""
+
+
+MONTHLY_REVENUE_MOVEMENTS = """
+WITH m AS (
+    SELECT user_id, date_trunc('month', payment_date) AS month, sum(amount) AS r
+    FROM payments WHERE payment_date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+), months AS (
+    SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m
+), g AS (
+    SELECT u.user_id, months.month, greatest(coalesce(m.r, 0), 0) AS r
+    FROM (SELECT DISTINCT user_id FROM m) u CROSS JOIN months LEFT JOIN m USING (user_id, month)
+), h AS (
+    SELECT *, coalesce(lag(r) OVER w, 0) AS p, coalesce(max(r) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS known
+    FROM g WINDOW w AS (PARTITION BY user_id ORDER BY month)
+)
+SELECT month, count_if(r > 0) AS payers, sum(r) AS revenue,
+    sum(CASE WHEN NOT known THEN r ELSE 0 END) AS new_revenue,
+    sum(CASE WHEN known AND p = 0 THEN r ELSE 0 END) AS returning_revenue,
+    sum(CASE WHEN p > 0 AND r > p THEN r - p ELSE 0 END) AS expansion,
+    sum(CASE WHEN r > 0 AND p > r THEN p - r ELSE 0 END) AS contraction,
+    sum(CASE WHEN r = 0 THEN p ELSE 0 END) AS lost_revenue
+FROM h GROUP BY month"""
+
+
+UPLIFT_BY_WEEKS_SINCE_SIGNUP = f"""
+WITH u AS (
+    SELECT user_id, ab_group, date_trunc('week', signup_date) AS cohort
+    FROM {_USERS} WHERE signup_date IS NOT NULL AND ab_group IN ('control', 'test')
+), b AS (
+    SELECT user_id, ab_group, least(greatest(date_diff('day', cohort, date_trunc('week', payment_date)) // 7, 0), 5) AS week_number
+    FROM payments JOIN u USING (user_id) WHERE payment_date IS NOT NULL AND amount IS NOT NULL
+    GROUP BY ALL HAVING sum(amount) > 0
+), t AS (
+    SELECT CAST(w AS INTEGER) AS week_number,
+        (SELECT count(*) FROM b WHERE ab_group = 'control' AND b.week_number = w) AS a,
+        (SELECT count(*) FROM b WHERE ab_group = 'test' AND b.week_number = w) AS c,
+        (SELECT count(*) FROM u WHERE ab_group = 'control') AS n1,
+        (SELECT count(*) FROM u WHERE ab_group = 'test') AS n2
+    FROM range(6) AS weeks(w)
+), x AS (
+    SELECT *, a / nullif(CAST(n1 AS DOUBLE), 0) AS p1, c / nullif(CAST(n2 AS DOUBLE), 0) AS p2, {_yates_sql('a', '(n1 - a)', 'c', '(n2 - c)')} AS statistic
+    FROM t
+)
+SELECT week_number, a AS control_buyers, c AS test_buyers, p1 AS control_conversion, p2 AS test_conversion,
+    CASE WHEN p1 <> 0 THEN p2 / p1 - 1 END AS relative_uplift, {erfc_sql('sqrt(statistic / 2)')} AS p_value
+FROM x"""
+
+
+CUPED_ARPU_TEST = f"""
+WITH f AS (
+    SELECT u.ab_group, CAST(u.revenue AS DOUBLE) AS y, CAST(count(DISTINCT CAST(e.event_time AS DATE)) AS DOUBLE) AS x
+    FROM {_ARM_USERS} u LEFT JOIN app_events e ON e.user_id = u.user_id AND e.event_name = 'app_open'
+        AND CAST(e.event_time AS DATE) BETWEEN u.signup_date AND u.signup_date + 6
+    WHERE u.signup_date IS NOT NULL GROUP BY u.user_id, u.ab_group, u.revenue
+), k AS (
+    SELECT avg(x) AS mean_x, CASE WHEN var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) ELSE 0 END AS theta FROM f
+), v AS (
+    SELECT 'unadjusted' AS method, ab_group, y AS v FROM f
+    UNION ALL SELECT 'cuped', ab_group, y - theta * (x - mean_x) FROM f, k
+), a AS (
+    SELECT method, avg(v) FILTER (ab_group = 'control') AS control, avg(v) FILTER (ab_group = 'test') AS test_value,
+        sqrt(var_samp(v) FILTER (ab_group = 'control') / count_if(ab_group = 'control')
+            + var_samp(v) FILTER (ab_group = 'test') / count_if(ab_group = 'test')) AS standard_error
+    FROM v GROUP BY method
+), d AS (
+    SELECT *, test_value - control AS difference, abs(test_value - control) / (nullif(standard_error, 0) * sqrt(2)) AS z FROM a
+)
+SELECT method, control, test_value, difference, standard_error, difference - 1.959964 * standard_error AS ci_low,
+    difference + 1.959964 * standard_error AS ci_high, {erfc_sql('z')} AS p_value
+FROM d"""
+
+
+def _canonical(column: str) -> str:
+    return f"lower(regexp_replace({column}, '^{_EDGE_SPACE}|{_EDGE_SPACE}$', '', 'g'))"
+
+
+CLEAN_USER_FACTS = f"""
+WITH e AS (
+    SELECT user_id, event_time, {_canonical('event_name')} AS name FROM app_events
+    WHERE event_time >= TIMESTAMP '2025-12-01 00:00:00' AND event_time <= ingested_at
+), s AS (
+    SELECT user_id, min(event_time) FILTER (name = 'visit') AS visited_at, min(event_time) FILTER (name = 'signup') AS signed_up_at,
+        min(event_time) FILTER (name = 'onboarding_complete') AS onboarded_at,
+        min(event_time) FILTER (name = 'add_payment_method') AS payment_method_at,
+        min(event_time) FILTER (name = 'purchase') AS purchased_at
+    FROM e GROUP BY user_id
+), p AS (
+    SELECT user_id, count(*) AS payments, coalesce(sum(amount), 0) AS revenue FROM (SELECT DISTINCT * FROM payments) GROUP BY user_id
+)
+SELECT u.user_id, signup_date, {_canonical('ab_group')} AS ab_group, {_canonical('channel')} AS channel,
+    {_canonical('platform')} AS platform, region, age_group,
+    visited_at, signed_up_at, onboarded_at, payment_method_at, purchased_at,
+    coalesce(payments, 0) AS payments, CAST(coalesce(revenue, 0) AS DECIMAL(28,2)) AS revenue, coalesce(revenue, 0) > 0 AS is_buyer
+FROM {_USERS} u LEFT JOIN s USING (user_id) LEFT JOIN p USING (user_id)"""

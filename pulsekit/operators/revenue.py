@@ -267,3 +267,38 @@ def refund_summary(payments: DataFrame) -> DataFrame:
         )
         .withColumn("refund_ratio", ratio("refund_amount", "charge_amount"))
     )
+
+
+def monthly_revenue_movements(payments: DataFrame) -> DataFrame:
+    """Each month's revenue explained by new, returning, growing, shrinking and lost payers.
+
+    A user's revenue in a month is the sum of their payments, or 0 if refunds
+    exceed charges. Every calendar month between the first and the last
+    payment has a row.
+    """
+    money = payments.where(F.col("payment_date").isNotNull() & F.col("amount").isNotNull())
+    monthly = money.groupBy("user_id", F.trunc("payment_date", "month").alias("month")).agg(F.sum("amount").alias("r")).where("r > 0")
+    history = Window.partitionBy("user_id").orderBy("month")
+    paid = monthly.select(
+        "month",
+        "r",
+        F.lag("month").over(history).alias("last_month"),
+        F.lag("r").over(history).alias("last_r"),
+        F.lead("month").over(history).alias("next_month"),
+    )
+    following = F.add_months("month", 1)
+    stayed = F.add_months("last_month", 1) == F.col("month")
+    change = F.col("r") - F.col("last_r")
+    moved = {
+        "new_revenue": F.when(F.col("last_month").isNull(), F.col("r")),
+        "returning_revenue": F.when(~stayed, F.col("r")),
+        "expansion": F.when(stayed & (change > 0), change),
+        "contraction": F.when(stayed & (change < 0), -change),
+    }
+    now = paid.groupBy("month").agg(F.count("*").alias("payers"), F.sum("r").alias("revenue"), *[F.sum(c).alias(name) for name, c in moved.items()])
+    left = paid.where(F.col("next_month").isNull() | (F.col("next_month") != following))
+    lost = left.groupBy(following.alias("month")).agg(F.sum("r").alias("lost_revenue"))
+    span = money.agg(F.trunc(F.min("payment_date"), "month").alias("first"), F.trunc(F.max("payment_date"), "month").alias("last")).where("first is not null")
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    sums = [F.coalesce(c, F.lit(0)).cast(REVENUE_TYPE).alias(c) for c in ("revenue", *moved, "lost_revenue")]
+    return months.join(now, "month", "left").join(lost, "month", "left").select("month", F.coalesce("payers", F.lit(0)).cast("long").alias("payers"), *sums)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.operators import activity, approx, experiment, funnel, quality, retention, revenue, steps, users
+from pulsekit.operators import activity, approx, clean, experiment, funnel, quality, retention, revenue, steps, users
 from pulsekit.plans import bundle, sql_views, summary
 from pulsekit.sources import csv_io, export, ingest, merge
 from pulsekit.sources.storage import run_dir
@@ -305,7 +305,31 @@ def funnel_payment_consistency(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.funnel_payment_consistency(t.app_users, t.app_events, t.payments)
 
 
+# Sessions, monthly movements and further views of the experiment.
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_sessions(_tables(spark, tables_dir).app_events)
+
+
+def monthly_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.monthly_revenue_movements(_tables(spark, tables_dir).payments)
+
+
+def uplift_by_weeks_since_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return experiment.uplift_by_weeks_since_signup(t.app_users, t.payments)
+
+
+def cuped_arpu_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return experiment.cuped_arpu_test(t.app_users, t.app_events, t.payments)
+
+
 # Jobs that write data.
+def clean_user_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return clean.clean_user_facts(spark, t.app_users, t.app_events, t.payments, run_dir(spark, "clean_user_facts"))
+
+
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle.report_bundle(spark, _tables(spark, tables_dir), run_dir(spark, "report_bundle"))
 
@@ -363,9 +387,10 @@ def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_hourly_event_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming.stream_hourly_event_counts_watermarked(
-        spark, _events(spark, tables_dir), run_dir(spark, "stream_hourly_event_counts_watermarked")
-    )
+    out_dir = run_dir(spark, "stream_hourly_event_counts_watermarked")
+    streaming.land_in_arrival_order(spark, _tables(spark, tables_dir).app_events, f"{out_dir}/arrivals")
+    arrivals = streaming.event_stream(spark, f"{out_dir}/arrivals", max_files_per_trigger=1)
+    return streaming.stream_hourly_event_counts_watermarked(spark, arrivals, out_dir)
 
 
 def stream_late_event_split(spark: SparkSession, tables_dir: str) -> DataFrame:

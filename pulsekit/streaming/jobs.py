@@ -14,6 +14,7 @@ counts kept per batch are additive, and a report sums them.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit.functions.columns import clamp, count_ratio_half_up, hour_start, ratio, week_start, whole_weeks
+from pulsekit.operators.clean import possible_time
 from pulsekit.operators.funnel import STAGE_COLUMNS
 from pulsekit.operators.retention import cohort_users
 from pulsekit.operators.users import REVENUE_TYPE, distinct_users
@@ -244,44 +246,44 @@ def as_wall_clock(c: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
+def land_in_arrival_order(spark: SparkSession, events: DataFrame, folder: str) -> None:
+    """Writes the log as files that a file stream reads in order of arrival.
+
+    No file spans two days of arrivals. File streams read the oldest file
+    first, so the files' times are set to their order; ``folder`` must lie on a
+    file system that keeps them, as HDFS and shared disks do.
+    """
+    dated = events.withColumn("arrival_day", F.to_date("ingested_at"))
+    dated.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at").write.partitionBy("arrival_day").parquet(folder)
+    files = sorted(spark.read.schema(events.schema).parquet(folder).inputFiles())
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(f)) for f in files]
+    now = int(time.time() * 1000)
+    for place, path in enumerate(paths):
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setTimes(path, now - 1000 * (len(paths) - place), -1)
+
+
 def stream_hourly_event_counts_watermarked(
     spark: SparkSession, events: DataFrame, out_dir: str, lateness: str = "2 hours"
 ) -> DataFrame:
-    """Hourly event counts that close an hour once the stream's event time is ``lateness`` past it.
-
-    Rows more than ``lateness`` behind the latest event time seen are dropped,
-    repeated ids are dropped while their time is within the watermark, and
-    each hour is written once, when it closes (append mode). State stays
-    bounded by the watermark, at the price of losing very late rows; a
-    single far-future clock advances the watermark past everything before it.
-    Watermarks start at the epoch, so event times at or before
-    1970-01-01 00:00 are late from the first batch on.
+    """Distinct event ids per (hour, event name), without hours that closed before the row came.
+
+    An hour closes once it ended ``lateness`` before the latest event time of
+    the earlier micro-batches, and its ids leave the state then. Rows without
+    a possible time (see :func:`possible_time`) are removed before they can
+    move that time.
     """
-    timed = events.where(F.col("event_time").isNotNull()).withColumn("event_ts", as_instant(F.col("event_time")))
-    counts = (
-        timed.withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_ts", "1 hour"), "event_name")
-        .agg(F.count("*").alias("events"))
-        .select(as_wall_clock(F.col("window.start")).alias("hour_start"), "event_name", "events")
-    )
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/hours")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    unique = (
+        events.where(possible_time())
+        .withColumn("event_ts", as_instant(F.col("event_time")))
+        .withWatermark("event_ts", lateness)
+        .select("event_id", "event_name", F.window("event_ts", "1 hour").alias("hour"))
+        .dropDuplicates(["event_id", "event_name", "hour"])
+        .select(as_wall_clock(F.col("hour.start")).alias("hour_start"), "event_name")
     )
-    query.awaitTermination()
-    schema = T.StructType(
-        [
-            T.StructField("hour_start", T.TimestampNTZType()),
-            T.StructField("event_name", T.StringType()),
-            T.StructField("events", T.LongType()),
-        ]
+    deltas = _delta_counts(
+        spark, unique, lambda b: b.groupBy("hour_start", "event_name").agg(F.count("*").alias("n")), out_dir
     )
-    return spark.read.schema(schema).parquet(f"{out_dir}/hours")
+    return deltas.groupBy("hour_start", "event_name").agg(F.sum("n").cast("long").alias("events"))
 
 
 def stream_late_event_split(

@@ -68,6 +68,11 @@ CASES = {
     "executive_summary": (jobs.executive_summary, ref.EXECUTIVE_SUMMARY),
     "ab_test_by_channel": (jobs.ab_test_by_channel, ref.AB_TEST_BY_CHANNEL),
     "label_variants_audit": (jobs.label_variants_audit, ref.LABEL_VARIANTS_AUDIT),
+    "user_sessions": (jobs.user_sessions, ref.USER_SESSIONS),
+    "monthly_revenue_movements": (jobs.monthly_revenue_movements, ref.MONTHLY_REVENUE_MOVEMENTS),
+    "uplift_by_weeks_since_signup": (jobs.uplift_by_weeks_since_signup, ref.UPLIFT_BY_WEEKS_SINCE_SIGNUP),
+    "cuped_arpu_test": (jobs.cuped_arpu_test, ref.CUPED_ARPU_TEST),
+    "clean_user_facts": (jobs.clean_user_facts, ref.CLEAN_USER_FACTS),
     "revenue_rows": (jobs.revenue_rows, ref.REVENUE_ROWS),
     "buyer_flags": (jobs.buyer_flags, ref.BUYER_FLAGS),
     "control_users": (jobs.control_users, ref.CONTROL_USERS),
@@ -94,10 +99,6 @@ CASES = {
     "stream_funnel_by_group": (jobs.stream_funnel_by_group, ref.FUNNEL_BY_GROUP),
     "stream_daily_active_users": (jobs.stream_daily_active_users, ref.DAILY_ACTIVE_USERS_ONLY),
     "stream_hourly_event_counts": (jobs.stream_hourly_event_counts, ref.HOURLY_EVENT_COUNTS),
-    "stream_hourly_event_counts_watermarked": (
-        jobs.stream_hourly_event_counts_watermarked,
-        ref.HOURLY_EVENT_COUNTS_ONE_BATCH,
-    ),
     "stream_late_event_split": (jobs.stream_late_event_split, ref.LATE_EVENT_SPLIT),
     "stream_revenue_by_arm": (jobs.stream_revenue_by_arm, ref.REVENUE_BY_ARM),
     "stream_cohort_retention": (jobs.stream_cohort_retention, ref.COHORT_RETENTION),

@@ -137,30 +137,25 @@ def test_revenue_stream_equals_batch_sums(spark, scratch, tables):
     _same(result, expected)
 
 
-def test_watermarked_counts_never_exceed_exact_counts(spark, scratch, tables):
-    events = tables.app_events
-    out = streaming.stream_hourly_event_counts_watermarked(
-        spark, streaming.event_stream(spark, os.path.join(tables_root(), "odd"), "app_events.parquet"), scratch
+def test_watermarked_counts_drop_hours_that_closed_before_the_row_came(spark, scratch):
+    # Made-up log: a row a day, then on the fourth day one punctual row, its repeat, one three days late and one with a wrong clock.
+    rows = [
+        (1, "2026-01-01 10:00:00", "2026-01-01 10:01:00"),
+        (2, "2026-01-02 10:00:00", "2026-01-02 10:01:00"),
+        (3, "2036-02-07 00:00:00", "2026-01-02 11:00:00"),
+        (4, "2026-01-03 10:00:00", "2026-01-03 10:01:00"),
+        (5, "2026-01-04 10:00:00", "2026-01-04 10:01:00"),
+        (5, "2026-01-04 10:00:00", "2026-01-04 10:02:00"),
+        (6, "2026-01-01 10:30:00", "2026-01-04 10:03:00"),
+        (7, None, "2026-01-04 10:04:00"),
+    ]
+    events = spark.createDataFrame(rows, "event_id long, event_time string, ingested_at string").selectExpr(
+        "event_id", "1L as user_id", "cast(event_time as timestamp_ntz) as event_time", "'visit' as event_name", "cast(ingested_at as timestamp_ntz) as ingested_at"
     )
-    exact = {
-        (r.hour_start, r.event_name): r.events
-        for r in activity.daily_active_users(events).sparkSession.createDataFrame([], "hour_start timestamp_ntz, event_name string, events long").collect()
-    }
-    assert exact == {}
-    from pulsekit.functions.columns import hour_start
-
-    truth = {
-        (r.hour_start, r.event_name): r.events
-        for r in events.where(F.col("event_time").isNotNull())
-        .dropDuplicates(["event_id"])
-        .groupBy(hour_start("event_time").alias("hour_start"), "event_name")
-        .agg(F.count("*").alias("events"))
-        .collect()
-    }
-    rows = out.collect()
-    assert rows
-    for r in rows:
-        assert r.events <= truth[(r.hour_start, r.event_name)]
+    streaming.land_in_arrival_order(spark, events, f"{scratch}/arrivals")
+    stream = streaming.event_stream(spark, f"{scratch}/arrivals", max_files_per_trigger=1)
+    counts = streaming.stream_hourly_event_counts_watermarked(spark, stream, f"{scratch}/out").collect()
+    assert sorted((str(r.hour_start), r.events) for r in counts) == [(f"2026-01-0{day} 10:00:00", 1) for day in range(1, 5)]
 
 
 def test_streams_over_an_empty_log_return_empty_reports(spark, scratch, tables):
