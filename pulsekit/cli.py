@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from pulsekit.plans import jobs
+from pulsekit.sources.storage import WORK_DIR
 
 
 def available_jobs() -> dict:
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding app_users, app_events and payments")
     parser.add_argument("--output", help="write the result as Parquet to this folder, replacing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    parser.add_argument("--work-dir", help="shared folder where merges and streams keep their progress, so the next run goes on from there")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -42,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from --list and a tables folder")
 
     spark = SparkSession.builder.appName(f"pulsekit-{args.job}").getOrCreate()
+    if args.work_dir:
+        spark.conf.set(WORK_DIR, args.work_dir)
     result = catalog[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsekit.operators import activity, approx, clean, experiment, funnel, quality, retention, revenue, steps, users
 from pulsekit.plans import bundle, sql_views, summary
 from pulsekit.sources import csv_io, export, ingest, merge
-from pulsekit.sources.storage import run_dir
+from pulsekit.sources.storage import job_dir, run_dir
 from pulsekit.sources.tables import read_tables, table_path
 from pulsekit.streaming import jobs as streaming
 
@@ -349,12 +349,12 @@ def export_sorted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events_merge_by_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _tables(spark, tables_dir).app_events
-    return merge.events_merge_by_event_id(spark, events, run_dir(spark, "events_merge_by_event_id"))
+    return merge.events_merge_by_event_id(spark, events, job_dir(spark, "events_merge_by_event_id"))
 
 
 def payments_merge_by_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     payments = _tables(spark, tables_dir).payments
-    return merge.payments_merge_by_transaction(spark, payments, run_dir(spark, "payments_merge_by_transaction"))
+    return merge.payments_merge_by_transaction(spark, payments, job_dir(spark, "payments_merge_by_transaction"))
 
 
 # Streaming jobs: the event log (or the payments table) is read as a file stream.
@@ -364,25 +364,25 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming.stream_event_ingest(spark, _events(spark, tables_dir), run_dir(spark, "stream_event_ingest"))
+    return streaming.stream_event_ingest(spark, _events(spark, tables_dir), job_dir(spark, "stream_event_ingest"))
 
 
 def stream_funnel_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     users_table = _tables(spark, tables_dir).app_users
     return streaming.stream_funnel_by_group(
-        spark, _events(spark, tables_dir), users_table, run_dir(spark, "stream_funnel_by_group")
+        spark, _events(spark, tables_dir), users_table, job_dir(spark, "stream_funnel_by_group")
     )
 
 
 def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_daily_active_users(
-        spark, _events(spark, tables_dir), run_dir(spark, "stream_daily_active_users")
+        spark, _events(spark, tables_dir), job_dir(spark, "stream_daily_active_users")
     )
 
 
 def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_hourly_event_counts(
-        spark, _events(spark, tables_dir), run_dir(spark, "stream_hourly_event_counts")
+        spark, _events(spark, tables_dir), job_dir(spark, "stream_hourly_event_counts")
     )
 
 
@@ -395,7 +395,7 @@ def stream_hourly_event_counts_watermarked(spark: SparkSession, tables_dir: str)
 
 def stream_late_event_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_late_event_split(
-        spark, _events(spark, tables_dir), run_dir(spark, "stream_late_event_split")
+        spark, _events(spark, tables_dir), job_dir(spark, "stream_late_event_split")
     )
 
 
@@ -403,13 +403,13 @@ def stream_revenue_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
     users_table = _tables(spark, tables_dir).app_users
     folder, file_glob = streaming.table_stream_source(spark, table_path(tables_dir, "payments"))
     payments = streaming.payment_stream(spark, folder, file_glob)
-    return streaming.stream_revenue_by_arm(spark, payments, users_table, run_dir(spark, "stream_revenue_by_arm"))
+    return streaming.stream_revenue_by_arm(spark, payments, users_table, job_dir(spark, "stream_revenue_by_arm"))
 
 
 def stream_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     users_table = _tables(spark, tables_dir).app_users
     return streaming.stream_cohort_retention(
-        spark, _events(spark, tables_dir), users_table, run_dir(spark, "stream_cohort_retention")
+        spark, _events(spark, tables_dir), users_table, job_dir(spark, "stream_cohort_retention")
     )
 
 

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Session setting that names the folder where merges and streams keep their progress between runs.
+WORK_DIR = "pulsekit.work.dir"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
@@ -27,6 +30,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/pulsekit/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder where ``job`` goes on from its last run: below ``pulsekit.work.dir``, or a new one where that is unset."""
+    work_dir = spark.conf.get(WORK_DIR, None)
+    return f"{work_dir.rstrip('/')}/{job}" if work_dir else run_dir(spark, job)
+
+
 def use_shared_checkpoints(spark: SparkSession) -> None:
     """Points ``DataFrame.checkpoint`` at the shared folder when the context has no checkpoint dir yet."""
     if not spark.sparkContext.getCheckpointDir():

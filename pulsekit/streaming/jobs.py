@@ -36,6 +36,8 @@ from pulsekit.schemas import (
 )
 
 BATCH_ID = "batch_id"
+#: Input of one micro-batch, in bytes of files; a larger file is a batch of its own.
+BATCH_BYTES = 64 << 30
 
 
 def _epoch() -> Column:
@@ -43,13 +45,18 @@ def _epoch() -> Column:
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``folder`` (Parquet), optionally only files matching ``file_glob``."""
+                max_files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A file stream over ``folder`` (Parquet), optionally only files matching ``file_glob``.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or about ``batch_bytes`` where that is not given.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(batch_bytes))
     return reader.parquet(folder)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulsekit.operators import activity, funnel, retention
+from pulsekit.plans import jobs
+from pulsekit.sources.storage import WORK_DIR
 from pulsekit.sources.tables import read_tables
 from pulsekit.streaming import jobs as streaming
 from tests.compare import assert_same_rows
@@ -179,6 +181,22 @@ def test_stream_source_of_file_and_folder_tables(spark, scratch, tables):
     assert streaming.table_stream_source(spark, folder) == (folder, None)
 
 
+def test_a_job_goes_on_in_its_work_folder_and_limits_its_batches(spark, scratch, tables, monkeypatch):
+    folder, late = f"{scratch}/tables/app_events.parquet", F.col("ingested_at") > F.lit("2026-03-01").cast("timestamp_ntz")
+    monkeypatch.setattr(streaming.read_stream, "__defaults__", (None, None, 1))
+    spark.conf.set(WORK_DIR, f"{scratch}/work")
+    try:
+        _land(tables.app_events.where(~late), folder, "ingested_at", 2)
+        jobs.stream_late_event_split(spark, f"{scratch}/tables")
+        _land(tables.app_events.where(late), folder, "ingested_at", 1)
+        routed = jobs.stream_late_event_split(spark, f"{scratch}/tables")
+    finally:
+        spark.conf.unset(WORK_DIR)
+    assert routed.count() == tables.app_events.where(late.isNotNull()).count()
+    batches = spark.read.parquet(f"{scratch}/work/stream_late_event_split/on_time").select("batch_id").distinct()
+    assert sorted(r.batch_id for r in batches.collect()) == [0, 1, 2]
+
+
 def test_streams_run_on_the_rocksdb_state_store(spark, scratch, tables):
     from pulsekit.settings import cluster_settings
 
