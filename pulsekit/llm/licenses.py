@@ -1,14 +1,17 @@
 """Finding licence notices in documents.
 
-Overlapping windows of a text are hashed with MinHash; a window that agrees
-with a template in any band is a candidate, and the share of the template's
-shingles it really contains decides.
+Overlapping windows of a text are hashed with MinHash; a text with a window
+that agrees with a template in any band is a candidate. Each copy of the
+template in it is then told from the next, and the share of the template's
+shingles that the copy really contains decides.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,67 +40,104 @@ NOTICES: Mapping[str, tuple[str, ...]] = {
 }
 
 
+class Notice(NamedTuple):
+    """A template: its distinct shingles in order, where each first stands, and which stand there only."""
+
+    name: str
+    shingles: np.ndarray
+    offsets: np.ndarray
+    single: np.ndarray
+
+    def copies(self, at: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(first, last, number of distinct shingles)`` of each run of the template's shingles.
+
+        ``hashes`` are a text's shingles at the places ``at``. Places in the
+        template rise within a copy; where they fall by more than half of it,
+        the next copy has begun.
+        """
+        index = np.minimum(np.searchsorted(self.shingles, hashes), len(self.shingles) - 1)
+        hit = self.shingles[index] == hashes
+        at, index = at[hit], index[hit]
+        begins = at - self.offsets[index]
+        length = int(self.offsets.max()) + 1
+        sure = np.flatnonzero(self.single[index])
+        offsets, places = self.offsets[index[sure]], at[sure]
+        new = np.flatnonzero((np.diff(offsets) < -(length // 2)) | (np.diff(places) > length) | ((np.diff(offsets) <= 0) & (length < 3))) + 1
+        cuts = np.searchsorted(at, np.maximum(begins[sure[new]], places[new - 1] + 1))
+        for start, end in itertools.pairwise([0, *cuts.tolist(), len(at)]):
+            if end > start:
+                yield int(at[start]), int(at[end - 1]), len(np.unique(index[start:end]))
+
+
 class NoticeFinder:
     """Templates grouped by length; each group has windows of twice its templates' length."""
 
     def __init__(self, notices: Mapping[str, tuple[str, ...]], bands: int, containment: float):
         self.hash, self.containment = ShingleHasher(), containment
         self.factors, self.offsets = hash_family(bands, seed=11)
-        self.groups: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = defaultdict(list)
+        self.groups: dict[int, list[Notice]] = defaultdict(list)
         for name, texts in notices.items():
             for text in texts:
-                shingles = np.unique(self.hash(words_of(text.encode())))
+                shingles, offsets, counts = np.unique(self.hash(words_of(text.encode())), return_index=True, return_counts=True)
                 if len(shingles):
-                    least = (shingles.astype(np.uint32)[:, None] * self.factors + self.offsets).min(axis=0)
-                    self.groups[1 << (len(shingles) - 1).bit_length()].append((name, shingles, least))
+                    self.groups[1 << (int(counts.sum()) - 1).bit_length()].append(Notice(name, shingles, offsets, counts == 1))
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(n.shingles for group in self.groups.values() for n in group)]))
+        #: By group: the least hashes of its templates, a row for each band.
+        self.wanted = {step: np.stack([self._least(n.shingles) for n in group], axis=1) for step, group in self.groups.items()}
+
+    def _least(self, shingles: np.ndarray) -> np.ndarray:
+        return (shingles.astype(np.uint32)[:, None] * self.factors + self.offsets).min(axis=0)
 
     def find(self, documents: list[list[bytes]]) -> list[list[tuple[int, str, float]]]:
         """``(first word, licence, containment)`` of every notice in each document."""
         hashes = [self.hash(words) for words in documents]
+        found: list[list[tuple[int, str, float]]] = [[] for _ in documents]
+        for document, notices in self._candidates(hashes).items():
+            own = hashes[document]
+            at = np.flatnonzero(np.isin(own, self.known))
+            for notice in notices:
+                for first, _, count in notice.copies(at, own[at]):
+                    if count >= self.containment * len(notice.shingles):
+                        found[document].append((first, notice.name, count / len(notice.shingles)))
+        return [self._best(own) for own in found]
+
+    def _candidates(self, hashes: list[np.ndarray]) -> dict[int, list[Notice]]:
+        """The templates that agree with a window of a document in any band, by document."""
+        flat = np.concatenate([*hashes, np.zeros(0, np.uint64)]).astype(np.uint32)
+        if not len(flat) or not self.groups:
+            return {}
         ends = np.cumsum([len(h) for h in hashes])
-        found: list[dict[tuple[int, str], float]] = [{} for _ in documents]
-        flat = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-        small = flat.astype(np.uint32)
-        if not len(flat):
-            return [[] for _ in documents]
-        longest = max(self.groups, default=1)
-        padded = np.concatenate([small, np.repeat(small[-1:], -len(small) % longest + longest)])
-        candidates: dict[tuple[int, int], set[int]] = defaultdict(set)
+        longest = max(self.groups)
+        padded = np.concatenate([flat, np.repeat(flat[-1:], -len(flat) % longest + longest)])
+        pairs: set[tuple[int, int, int]] = set()
         for band, (factor, offset) in enumerate(zip(self.factors, self.offsets, strict=True)):
             least = padded * factor + offset
             for step in (1 << k for k in range(longest.bit_length())):
                 if step > 1:
                     least = np.minimum(least[::2], least[1::2])
                 if step in self.groups:
-                    window = np.minimum(least[:-1], least[1:])
-                    for k, (_, _, wanted) in enumerate(self.groups[step]):
-                        candidates[step, k].update(np.flatnonzero(window == wanted[band]).tolist())
-        for (step, k), windows in candidates.items():
-            name, shingles, _ = self.groups[step][k]
-            for window in windows:
-                self._verify(flat, ends, window * step, (window + 2) * step, name, shingles, found)
-        return [self._best(own) for own in found]
+                    window, wanted = np.minimum(least[:-1], least[1:]), self.wanted[step][band]
+                    maybe = np.zeros(1 << 16, bool)
+                    maybe[wanted.astype(np.uint16)] = True
+                    likely = np.flatnonzero(maybe[window.astype(np.uint16)])
+                    where, which = np.nonzero(window[likely, None] == wanted)
+                    pairs.update(zip(itertools.repeat(step), likely[where].tolist(), which.tolist()))
+        found: dict[int, dict[tuple[int, int], Notice]] = defaultdict(dict)
+        for step, window, k in pairs:
+            first, last = np.searchsorted(ends, [window * step, min((window + 2) * step, len(flat)) - 1], "right").tolist()
+            for document in range(first, last + 1):
+                found[document][step, k] = self.groups[step][k]
+        return {document: list(own.values()) for document, own in found.items()}
 
     @staticmethod
-    def _best(found: dict[tuple[int, str], float]) -> list[tuple[int, str, float]]:
+    def _best(found: list[tuple[int, str, float]]) -> list[tuple[int, str, float]]:
         """Matches in order; of those of one licence that begin within a shingle of each other, the fullest."""
         kept: list[tuple[int, str, float]] = []
-        for (at, name), share in sorted(found.items(), key=lambda x: (-x[1], x[0])):
+        for at, name, share in sorted(found, key=lambda x: (-x[2], x[:2])):
             if not any(name == other and abs(at - there) < SHINGLE for there, other, _ in kept):
                 kept.append((at, name, share))
         return sorted(kept)
 
-    def _verify(self, flat, ends, start: int, end: int, name: str, shingles: np.ndarray, found) -> None:
-        """Keeps what a candidate window contains of the template, document by document."""
-        while start < min(end, len(flat)):
-            document = int(np.searchsorted(ends, start, "right"))
-            here = flat[start : min(end, ends[document])]
-            share = len(np.intersect1d(here, shingles)) / len(shingles)
-            if share >= self.containment:
-                first = start + int(np.isin(here, shingles).argmax()) - (int(ends[document - 1]) if document else 0)
-                found[document][first, name] = max(share, found[document].get((first, name), 0.0))
-            start = int(ends[document])
-
 
 def find_notices(documents: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, keep: list[str] | None = None, bands: int = BANDS, containment: float = CONTAINMENT) -> DataFrame:
     """Appends the licence notices of each text, in order: ``licenses``, ``first_words`` and ``containments``.

@@ -113,6 +113,16 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert got == want
 
 
+def test_every_copy_of_a_repeated_notice_is_found_at_its_first_word():
+    finder = licenses.NoticeFinder(licenses.NOTICES, licenses.BANDS, licenses.CONTAINMENT)
+    for name, notices in licenses.NOTICES.items():
+        for notice in notices:
+            words = contamination.words_of(notice.encode())
+            for before in (0, 7, 40):
+                text = [b"w%d" % i for i in range(before)] + words * 5
+                assert [(at, other) for at, other, _ in finder.find([[b"x"], text])[1]] == [(before + i * len(words), name) for i in range(5)]
+
+
 def test_addresses_follow_the_longest_rule_and_else_their_words(spark):
     rules = (urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("block", "net/bad"))
     # Made-up addresses for the test.
