@@ -3,14 +3,17 @@
 Overlapping windows of a text are hashed with MinHash; a text with a window
 that agrees with a template in any band is a candidate. Each copy of the
 template in it is then told from the next, and the share of the template's
-shingles that the copy really contains decides.
+shingles that the copy really contains decides, with the words that tell the
+licence from its neighbours. Where matches overlap, the longest counts.
 """
 
 from __future__ import annotations
 
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -28,22 +31,51 @@ BANDS = 32
 #: Share of a template's shingles that a match contains.
 CONTAINMENT = 0.8
 
-#: Notices by licence (SPDX identifiers).
+
+
+def full_text(name: str, *telling: str) -> str:
+    """A licence's text from this package, with the ``telling`` words in braces."""
+    text = " ".join((Path(__file__).parent / "license_texts" / f"{name}.txt").read_text("utf-8").split())
+    for words in telling:
+        before, found, after = text.partition(words)
+        if not found:
+            raise ValueError(f"{name} has no words {words!r}")
+        text = f"{before}{{{words}}}{after}"
+    return text
+
+
+#: Notices by licence (SPDX identifiers; those of no listed licence begin with
+#: LicenseRef). A match has the words in braces as they stand.
 NOTICES: Mapping[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    "Apache-2.0": ("Licensed under the Apache License, {Version 2.0}",),
+    "BSD-2-Clause": (full_text("BSD-2-Clause"),),
+    "BSD-3-Clause": (full_text("BSD-3-Clause", "Neither the name of"),),
+    "BSD-4-Clause": (full_text("BSD-4-Clause", "All advertising materials mentioning"),),
+    "CC-BY-4.0": ("This work is licensed under a Creative Commons {Attribution 4.0} International License", "Licensed under {CC BY 4.0}"),
+    "CC-BY-NC-4.0": ("Licensed under {CC BY-NC 4.0}",),
+    "GPL-2.0": ("This work is licensed under the {GNU General Public License, version 2}", "under the terms of the {GNU General} Public License as published by the Free Software Foundation, either {version 2} of the License"),
+    "GPL-3.0": ("This work is licensed under the {GNU General Public License, version 3}", "under the terms of the {GNU General} Public License as published by the Free Software Foundation, either {version 3} of the License"),
+    "LicenseRef-BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, {v. 2.0}",),
 }
 
 
+class Match(NamedTuple):
+    """A copy of a template in a text, between two words."""
+
+    first: int
+    end: int
+    name: str
+    size: int
+    share: float
+
+
 class Notice(NamedTuple):
-    """A template: its distinct shingles in order, where each first stands, and which stand there only."""
+    """A template: its telling words, and its distinct shingles in order, where each first stands, and which stand there only."""
 
     name: str
+    telling: list[bytes]
     shingles: np.ndarray
     offsets: np.ndarray
     single: np.ndarray
@@ -69,6 +101,10 @@ class Notice(NamedTuple):
                 yield int(at[start]), int(at[end - 1]), len(np.unique(index[start:end]))
 
 
+def spaced(words: list[bytes]) -> bytes:
+    return b" %s " % b" ".join(words)
+
+
 class NoticeFinder:
     """Templates grouped by length; each group has windows of twice its templates' length."""
 
@@ -79,8 +115,9 @@ class NoticeFinder:
         for name, texts in notices.items():
             for text in texts:
                 shingles, offsets, counts = np.unique(self.hash(words_of(text.encode())), return_index=True, return_counts=True)
+                telling = [spaced(words_of(words.encode())) for words in re.findall(r"{(.*?)}", text)]
                 if len(shingles):
-                    self.groups[1 << (int(counts.sum()) - 1).bit_length()].append(Notice(name, shingles, offsets, counts == 1))
+                    self.groups[1 << (int(counts.sum()) - 1).bit_length()].append(Notice(name, telling, shingles, offsets, counts == 1))
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(n.shingles for group in self.groups.values() for n in group)]))
         #: By group: the least hashes of its templates, a row for each band.
         self.wanted = {step: np.stack([self._least(n.shingles) for n in group], axis=1) for step, group in self.groups.items()}
@@ -91,14 +128,16 @@ class NoticeFinder:
     def find(self, documents: list[list[bytes]]) -> list[list[tuple[int, str, float]]]:
         """``(first word, licence, containment)`` of every notice in each document."""
         hashes = [self.hash(words) for words in documents]
-        found: list[list[tuple[int, str, float]]] = [[] for _ in documents]
+        found: list[list[Match]] = [[] for _ in documents]
         for document, notices in self._candidates(hashes).items():
             own = hashes[document]
             at = np.flatnonzero(np.isin(own, self.known))
             for notice in notices:
-                for first, _, count in notice.copies(at, own[at]):
+                for first, last, count in notice.copies(at, own[at]):
                     if count >= self.containment * len(notice.shingles):
-                        found[document].append((first, notice.name, count / len(notice.shingles)))
+                        words = spaced(documents[document][first : last + SHINGLE])
+                        if all(x in words for x in notice.telling):
+                            found[document].append(Match(first, last + SHINGLE, notice.name, count, count / len(notice.shingles)))
         return [self._best(own) for own in found]
 
     def _candidates(self, hashes: list[np.ndarray]) -> dict[int, list[Notice]]:
@@ -130,12 +169,14 @@ class NoticeFinder:
         return {document: list(own.values()) for document, own in found.items()}
 
     @staticmethod
-    def _best(found: list[tuple[int, str, float]]) -> list[tuple[int, str, float]]:
-        """Matches in order; of those of one licence that begin within a shingle of each other, the fullest."""
-        kept: list[tuple[int, str, float]] = []
-        for at, name, share in sorted(found, key=lambda x: (-x[2], x[:2])):
-            if not any(name == other and abs(at - there) < SHINGLE for there, other, _ in kept):
-                kept.append((at, name, share))
+    def _best(found: list[Match]) -> list[tuple[int, str, float]]:
+        """Matches in order; of those that overlap, the one with most of its template's shingles."""
+        taken = np.zeros(max((m.end for m in found), default=0), bool)
+        kept = []
+        for match in sorted(found, key=lambda m: (-m.size, -m.share, m)):
+            if not taken[match.first : match.end].any():
+                taken[match.first : match.end] = True
+                kept.append((match.first, match.name, match.share))
         return sorted(kept)
 
 

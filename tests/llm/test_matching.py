@@ -123,6 +123,20 @@ def test_every_copy_of_a_repeated_notice_is_found_at_its_first_word():
                 assert [(at, other) for at, other, _ in finder.find([[b"x"], text])[1]] == [(before + i * len(words), name) for i in range(5)]
 
 
+def licenses_in(text):
+    finder = licenses.NoticeFinder(licenses.NOTICES, licenses.BANDS, licenses.CONTAINMENT)
+    return [name for _, name, _ in finder.find([contamination.words_of(text.encode())])[0]]
+
+
+def test_neighbouring_versions_and_clauses_are_told_apart():
+    assert licenses_in("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    assert licenses_in("This work is licensed under the GNU General Public License, version 9.") != ["GPL-3.0"]
+    clauses = licenses.full_text("BSD-3-Clause")
+    assert licenses_in(clauses) == ["BSD-3-Clause"]
+    start, end = clauses.index("3. Neither"), clauses.index("THIS SOFTWARE IS")
+    assert licenses_in(clauses[:start] + clauses[end:]) == ["BSD-2-Clause"]
+
+
 def test_addresses_follow_the_longest_rule_and_else_their_words(spark):
     rules = (urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("block", "net/bad"))
     # Made-up addresses for the test.
