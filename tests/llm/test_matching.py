@@ -115,12 +115,14 @@ def test_notices_are_found_wherever_they_stand(spark):
 
 def test_every_copy_of_a_repeated_notice_is_found_at_its_first_word():
     finder = licenses.NoticeFinder(licenses.NOTICES, licenses.BANDS, licenses.CONTAINMENT)
+    texts, want = [[b"x"]], [[]]
     for name, notices in licenses.NOTICES.items():
-        for notice in notices:
+        for notice in (notices[0], max(notices, key=len)):
             words = contamination.words_of(notice.encode())
             for before in (0, 7, 40):
-                text = [b"w%d" % i for i in range(before)] + words * 5
-                assert [(at, other) for at, other, _ in finder.find([[b"x"], text])[1]] == [(before + i * len(words), name) for i in range(5)]
+                texts.append([b"w%d" % i for i in range(before)] + words * 5)
+                want.append([(before + i * len(words), name) for i in range(5)])
+    assert [[(at, name) for at, name, _ in found] for found in finder.find(texts)] == want
 
 
 def licenses_in(text):
@@ -137,6 +139,19 @@ def test_neighbouring_versions_and_clauses_are_told_apart():
     assert licenses_in(clauses[:start] + clauses[end:]) == ["BSD-2-Clause"]
 
 
+def test_common_short_notices_and_whole_texts_are_known():
+    for text, name in {
+        "Copyright Jo Doe. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Licensed under the MIT License": "MIT",
+        "it under the terms of the GNU General Public License as published by # the Free Software Foundation; either version 2 of the License, or": "GPL-2.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Released under CC0": "CC0-1.0", "SPDX-License-Identifier: ISC": "ISC", "Available under the GNU AGPLv3": "AGPL-3.0",
+        licenses.full_text("ISC"): "ISC", licenses.full_text("GPL-3.0"): "GPL-3.0",
+    }.items():
+        assert licenses_in(text) == [name], text
+
+
 def test_addresses_follow_the_longest_rule_and_else_their_words(spark):
     rules = (urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("block", "net/bad"))
     # Made-up addresses for the test.
