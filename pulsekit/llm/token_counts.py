@@ -73,9 +73,10 @@ class PieceCounter(dict):
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = None) -> DataFrame:
     """Appends ``n_words`` (runs between ASCII white space) and ``n_tokens`` (their word pieces).
 
-    Null and empty texts have none.
+    A character that no piece has counts as its bytes. Null and empty texts
+    have none.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+    shared = documents.sparkSession.sparkContext.broadcast([*vocabulary.pieces, *(bytes([b]) for b in range(256))])
 
     def prepare():
         counter = PieceCounter(shared.value)
