@@ -23,9 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates; documents without an id stay."""
-    kept = near_duplicates.join_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """The document with the smallest id of each class of near-duplicates; documents without an id stay.
+
+    Every row has a key of its own, so different texts under one id all stay.
+    """
+    rows = stored(docs.where("doc_id is not null").withColumn("row_key", F.monotonically_increasing_id()), "numbered_documents")
+    classes = near_duplicates.join_documents(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "class_id")
+    first = classes.join(rows.select("row_key", "doc_id"), "row_key").groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulsekit.llm import contamination, licenses, near_duplicates, urls, vectors, warc
 from pulsekit.llm.links import connect
 from pulsekit.llm.shingles import ShingleHasher
@@ -68,6 +69,14 @@ def test_document_links_match_brute_force(spark):
     assert all(got[i].class_id == i and got[i].n_links == 0 for i in (900, 901, 902))
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    draw = np.random.default_rng(7)
+    one, two, three = (" ".join(sentence(draw, 60)) for _ in range(3))
+    rows = [(5, one), (5, two), (5, two), (3, one), (9, three), (None, three)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (5, two), (9, three), (None, three)], key=str)
+
+
 def test_shingles_of_long_texts_are_hashed_in_parts_alike(monkeypatch):
     words = [b"w%d" % (i % 977) for i in range(3000)]
     whole = ShingleHasher()(words)
