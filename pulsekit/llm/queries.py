@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import contamination, licenses, likelihood, near_duplicates, pieces, quality, token_counts, urls, vectors, warc
+from pulsekit.llm import contamination, licenses, likelihood, near_duplicates, pieces, quality, repetition, token_counts, urls, vectors, warc
 from pulsekit.llm.lattice import read_vocabulary
 from pulsekit.sources.storage import run_dir
 from pulsekit.sources.tables import table_path
@@ -92,3 +92,9 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the class of near-duplicates it belongs to."""
     return near_duplicates.join_documents(_read(spark, tables_dir, "documents"))
+
+
+def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words it repeats, and whether the quality rules keep it."""
+    found = repetition.find_repeats(_read(spark, tables_dir, "documents"), ["doc_id"])
+    return found.withColumn("base_failed", repetition.base_failed()).withColumn("kept", repetition.is_kept()).drop("repeats")
