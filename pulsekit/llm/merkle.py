@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,34 +90,32 @@ def _node(level: int, place: Column, tree: str) -> Column:
 
 
 def _climbed(level: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Hashes runs until every tree has one node left: the nodes passed, and those left.
+    """Hashes runs until every tree has one node left: the node rows of each level, and the nodes left.
 
-    ``level`` has ``tree, place, size, node, hash``.
+    ``level`` has ``tree, place, size, node, hash``. Levels are small next to the
+    leaves, and each is stored before the next one is built on it.
     """
-    passed, left, depth = [], [], 0
+    levels, left, depth = [], [], 0
     largest = level.agg(F.max("size")).first()[0] or 0
     while largest > 1:
         depth += 1
         left.append(level.where("size = 1"))
-        member = F.struct("place", "node", "hash")
-        runs = level.where("size > 1").groupBy("tree", F.floor(F.col("place") / RUN).alias("place"), "size").agg(F.sort_array(F.collect_list(member)).alias("members"))
-        runs = runs.withColumn("name", _node(depth, F.col("place"), "tree")).withColumn("hash", F.sha2(F.array_join("members.hash", ""), 256))
-        runs = stored(runs, "manifest_level")
-        member = runs.select("name", "members.hash", F.posexplode("members").alias("at", "member"))
-        passed.append(
-            member.select(
-                "member.node",
-                F.col("name").alias("parent"),
-                F.array_join(F.slice("hash", 1, F.col("at")), "").alias("before"),
-                F.array_join(F.slice("hash", F.col("at") + 2, RUN), "").alias("after"),
-                F.col("member.hash").alias("own"),
-            )
+        runs = (
+            level.where("size > 1")
+            .groupBy("tree", F.floor(F.col("place") / RUN).alias("place"), F.ceil(F.col("size") / RUN).alias("size"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "node", "hash"))).alias("run"))
+            .select("tree", "place", "size", _node(depth, F.col("place"), "tree").alias("parent"), F.sha2(F.array_join("run.hash", ""), 256).alias("hash"), F.col("run.hash").alias("hashes"), F.posexplode("run.node").alias("at", "node"))
         )
-        level = runs.select("tree", "place", F.ceil(F.col("size") / RUN).alias("size"), F.col("name").alias("node"), "hash")
+        is_node = F.col("node").isNotNull()
+        runs = runs.withColumn("before", F.when(is_node, _others("hashes", F.col("at"), True))).withColumn("after", F.when(is_node, _others("hashes", F.col("at"), False)))
+        runs = runs.withColumn("own", F.col("hashes")[F.col("at")]).drop("hashes")
+        # Single leaves need no rows of their own: what a run of them becomes is enough.
+        levels.append(stored(runs.where("node is not null or at = 0"), "manifest_level"))
+        level = levels[-1].where("at = 0").select("tree", "place", "size", F.col("parent").alias("node"), "hash")
         largest = -(-largest // RUN)
     for other in left:
         level = level.unionByName(other)
-    return passed, level
+    return levels, level
 
 
 def write_manifest(documents: DataFrame, columns: Sequence[str] = LEAF_COLUMNS) -> Manifest:
@@ -127,21 +126,17 @@ def write_manifest(documents: DataFrame, columns: Sequence[str] = LEAF_COLUMNS)
     shorter. A source's only leaf is passed on as it is.
     """
     leaves = documents.select(F.col("doc_id").alias("id"), F.col("source").cast("string").alias("source"), leaf_hash(columns).alias("leaf"))
-    leaves = stored(_numbered(leaves, "source", ["id", "leaf"], "manifest_order"), "manifest_leaves")
-    level = leaves.select(F.col("source").alias("tree"), "place", "size", _node(0, F.col("place"), "source").alias("node"), F.col("leaf").alias("hash"))
-    inner, subroots = _climbed(level)
+    leaves = _numbered(leaves, "source", ["id", "leaf"], "manifest_leaves")
+    name = F.when(F.col("size") == 1, _node(0, F.col("place"), "source"))
+    sources, subroots = _climbed(leaves.select(F.col("source").alias("tree"), "place", "size", name.alias("node"), F.col("leaf").alias("hash")))
     subroots = _numbered(subroots.select(F.lit("sources").alias("tree"), F.col("tree").alias("source"), "node", "hash"), "tree", ["source"], "manifest_sources")
     upper, root = _climbed(subroots.drop("source"))
-    # Single leaves are no nodes of their own, unless they stand for their source.
-    rows = [x.withColumn("subroot", F.lit(None).cast("string")) for x in inner[1:]] + [x.withColumn("subroot", F.col("own")) for x in upper[:1]]
-    rows += [x.withColumn("subroot", F.lit(None).cast("string")) for x in upper[1:]]
     top = root.select("node", "hash").first()
-    nodes = None
-    for x in rows:
-        nodes = x if nodes is None else nodes.unionByName(x)
-    if nodes is None:
-        nodes = documents.sparkSession.createDataFrame([], "node string, parent string, before string, after string, own string, subroot string")
-    return Manifest(leaves, stored(nodes.drop("own"), "manifest_nodes"), top and top.node, top and top.hash)
+    rows = [(x, F.lit(None).cast("string")) for x in sources[1:]] + [(x, F.lit(None).cast("string") if i else F.col("own")) for i, x in enumerate(upper)]
+    nodes = [x.select("node", "parent", "before", "after", subroot.alias("subroot")) for x, subroot in rows]
+    if not nodes:
+        nodes = [documents.sparkSession.createDataFrame([], "node string, parent string, before string, after string, subroot string")]
+    return Manifest(leaves, reduce(DataFrame.unionByName, nodes), top and top.node, top and top.hash)
 
 
 def check_documents(manifest: Manifest, documents: DataFrame, columns: Sequence[str] = LEAF_COLUMNS) -> DataFrame:
@@ -156,7 +151,7 @@ def check_documents(manifest: Manifest, documents: DataFrame, columns: Sequence[
     """
     spark = documents.sparkSession
     now = stored(documents.select(F.col("doc_id").alias("now id"), leaf_hash(columns).alias("now")).distinct(), "manifest_now")
-    any_row = stored(now.groupBy("now id").agg(F.min("now").alias("now")), "manifest_first")
+    any_row = now.groupBy("now id").agg(F.min("now").alias("now"))
     same_id = F.col("id").eqNullSafe(F.col("now id"))
     found = manifest.leaves.join(any_row, same_id, "left").drop("now id")
     same = now.withColumnRenamed("now", "same")
