@@ -16,8 +16,10 @@ stored in other batches, and the result does not depend on where the
 batch boundaries fall. That check first narrows the stored keys to those the
 new rows carry, so only repeated keys take part in the final anti-join.
 
-Rows without a batch date may arrive at any time. Every run that finds some
-applies those with new keys last, as one more numbered batch.
+A day can grow after it was applied: the log keeps how many rows each day had
+and a sum of their hashed keys. Where these differ, the day's rows with new
+keys become one more numbered batch; nothing already stored is touched. Rows
+without a batch date are treated as one more day, the last.
 """
 
 from __future__ import annotations
@@ -30,25 +32,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
-# Label of the batches of rows whose batch date is null, before their number; it sorts after every date.
+# Label of the rows whose batch date is null; it sorts after every date.
 NULL_BATCH = "null_date"
 
 
+# What the log keeps of a day, to notice rows that arrive later.
+_DAY_STATE = "rows bigint, keys decimal(38,0)"
+
+
 def _log_schema() -> T.StructType:
-    return T.StructType([T.StructField(BATCH, T.StringType()), T.StructField("applied_at", T.TimestampType())])
+    state = T.StructType.fromDDL(_DAY_STATE).fields
+    return T.StructType([T.StructField(BATCH, T.StringType()), T.StructField("applied_at", T.TimestampType()), *state])
 
 
-def applied_batches(spark: SparkSession, target_dir: str) -> list[str]:
-    """Batch labels already recorded as applied to the target."""
+def applied_batches(spark: SparkSession, target_dir: str) -> dict[str, tuple]:
+    """Labels of the batches applied to the target, each with the state of its day at that time."""
     try:
         log = spark.read.schema(_log_schema()).parquet(f"{target_dir}/_log")
-        return sorted(r[BATCH] for r in log.select(BATCH).distinct().collect())
+        return {r[BATCH]: (r.rows, r["keys"]) for r in log.orderBy("applied_at").collect()}
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return []
+            return {}
         raise
 
 
+def pending_batches(days: dict[str, tuple], done: dict[str, tuple]) -> dict[str, str]:
+    """The batch label of every day that is new or has changed since its last batch, in order."""
+    pending = {}
+    for day in sorted(days):
+        earlier = sorted(b for b in done if b.startswith(day))
+        if not earlier:
+            pending[day] = day
+        elif done[earlier[-1]] != days[day]:
+            pending[day] = f"{day}-{len(earlier):06d}"
+    return pending
+
+
 def batch_rows(source: DataFrame, day_column: str, days: Sequence[str]) -> DataFrame:
     """The rows of these days, by a range on the stored column itself so that the scan can skip the rest."""
     kind = source.schema[day_column].dataType.simpleString()
@@ -70,26 +89,34 @@ def merge_batches(
 ) -> DataFrame:
     """Applies the source's pending batches, in date order, to the target at ``target_dir``.
 
-    A batch is one calendar day of ``day_column``; ``order_by`` picks the row
-    kept per key within a batch (the smallest), or any row when rows sharing a
-    key are identical. ``stop_after_commits`` ends the run early, as a stop
-    would. Returns the target rows of all applied batches.
+    A batch is one calendar day of ``day_column``, or the rows that a day gained
+    since. ``order_by`` picks the row kept per key within a batch (the
+    smallest), or any row when rows sharing a key are identical.
+    ``stop_after_commits`` ends the run early, as a stop would. Returns the
+    target rows of all applied batches.
     """
     columns = source.columns
-    labels = sorted(r[BATCH] for r in source.select(event_day_label(day_column).alias(BATCH)).distinct().collect())
-    done = set(applied_batches(spark, target_dir))
-    pending = [b for b in labels if b not in done and b != NULL_BATCH]
-    groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
-    if NULL_BATCH in labels:
-        groups.append([f"{NULL_BATCH}-{sum(b.startswith(NULL_BATCH) for b in done):06d}"])
+    key_sum = F.sum(F.xxhash64(key).cast("decimal(38,0)"))
+    state = source.groupBy(event_day_label(day_column).alias("day")).agg(F.count("*").alias("rows"), key_sum.alias("keys"))
+    days = {r.day: (r.rows, r["keys"]) for r in state.collect()}
+    done = applied_batches(spark, target_dir)
+    pending = pending_batches(days, done)
+    dated = [d for d in pending if d != NULL_BATCH]
+    groups = [dated[i : i + batches_per_commit] for i in range(0, len(dated), batches_per_commit)]
+    if NULL_BATCH in pending:
+        groups.append([NULL_BATCH])
     data_dir = f"{target_dir}/data"
     data_schema = T.StructType([*source.schema.fields, T.StructField(BATCH, T.StringType())])
 
     for group in groups[:stop_after_commits]:
-        if group[0].startswith(NULL_BATCH):
-            rows = source.where(F.col(day_column).isNull()).withColumn(BATCH, F.lit(group[0]))
+        labels = [pending[day] for day in group]
+        if group == [NULL_BATCH]:
+            rows = source.where(F.col(day_column).isNull()).withColumn(BATCH, F.lit(labels[0]))
         else:
             rows = batch_rows(source, day_column, group)
+            grown = {day: pending[day] for day in group if pending[day] != day}
+            if grown:
+                rows = rows.replace(grown, subset=[BATCH])
         if order_by is None:
             best = rows.dropDuplicates([key])
         else:
@@ -99,7 +126,7 @@ def merge_batches(
                 .select("row.*")
             )
         if done:
-            stored = spark.read.schema(data_schema).parquet(data_dir).where(~F.col(BATCH).isin(*group)).select(key)
+            stored = spark.read.schema(data_schema).parquet(data_dir).where(~F.col(BATCH).isin(*labels)).select(key)
             # Stored keys that come again, found by a semi-join whose build side
             # is the (smaller) new keys: adaptive execution can broadcast them
             # after measuring their size, so the stored keys are only scanned.
@@ -112,11 +139,9 @@ def merge_batches(
             .partitionBy(BATCH)
             .parquet(data_dir)
         )
-        log_rows = spark.createDataFrame([(b,) for b in group], f"{BATCH} string").withColumn(
-            "applied_at", F.current_timestamp()
-        )
-        log_rows.write.mode("append").parquet(f"{target_dir}/_log")
-        done.update(group)
+        log_rows = spark.createDataFrame([(pending[d], *days[d]) for d in group], f"{BATCH} string, {_DAY_STATE}")
+        log_rows.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(f"{target_dir}/_log")
+        done.update({pending[d]: days[d] for d in group})
 
     if not done:
         return spark.createDataFrame([], source.schema)

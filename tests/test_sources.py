@@ -131,6 +131,26 @@ def test_payments_without_a_date_are_merged_whenever_they_arrive(spark, scratch)
         assert sorted(r.transaction_id for r in ledger.collect()) == [1, 2, 3, 4]
 
 
+def test_rows_that_reach_a_merged_day_later_are_merged_too(spark, scratch):
+    events, payments = TABLE_SCHEMAS["app_events"], TABLE_SCHEMAS["payments"]
+    day, money = dt.date(2026, 3, 1), Decimal("5.00")
+    at = [dt.datetime(2026, 3, 1, hour) for hour in (9, 10, 20, 21)]
+    morning = [(1, 7, at[0], "visit", at[0]), (2, 7, at[1], "signup", at[1])]
+    evening = [(2, 7, at[1], "signup", at[2]), (3, 7, at[2], "app_open", at[2]), (4, None, None, "visit", at[3])]
+    # Sources may hold all rows so far or only the new ones.
+    for name, then in (("all", morning + evening), ("new", evening)):
+        folder = f"{scratch}/{name}"
+        merge.events_merge_by_event_id(spark, spark.createDataFrame(morning, events), folder)
+        merge.events_merge_by_event_id(spark, spark.createDataFrame(then, events), folder, stop_after_commits=0)
+        for _ in range(2):
+            merged = merge.events_merge_by_event_id(spark, spark.createDataFrame(then, events), folder)
+            assert sorted((r.event_id, r.ingested_at) for r in merged.collect()) == [(1, at[0]), (2, at[1]), (3, at[2]), (4, at[3])]
+    for ids in ([1], [1, 2], [2, 3], [1, 2, 3, 4]):
+        rows = [(i, 1, None if i == 4 else day, money, "basic") for i in ids]
+        ledger = merge.payments_merge_by_transaction(spark, spark.createDataFrame(rows, payments), f"{scratch}/ledger")
+    assert sorted(r.transaction_id for r in ledger.collect()) == [1, 2, 3, 4]
+
+
 def test_a_merge_reads_only_the_days_of_its_batches(spark, odd, capsys):
     payments = odd.payments
     merge.batch_rows(payments, "payment_date", ["2026-02-01", "2026-02-03"]).explain()
