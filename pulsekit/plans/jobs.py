@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsekit.models import churn, lifetime_value, propensity, uplift
 from pulsekit.operators import activity, approx, clean, experiment, funnel, quality, retention, revenue, steps, users
 from pulsekit.plans import bundle, sql_views, summary
 from pulsekit.sources import csv_io, export, ingest, merge
@@ -324,6 +325,27 @@ def cuped_arpu_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.cuped_arpu_test(t.app_users, t.app_events, t.payments)
 
 
+# Models of single users.
+def purchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return propensity.purchase_propensity(t.app_users, t.app_events, t.payments)
+
+
+def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return churn.churn_risk(t.app_users, t.app_events)
+
+
+def treatment_effect_by_user_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return uplift.treatment_effect_by_user(t.app_users, t.app_events, t.payments)
+
+
+def ltv_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return lifetime_value.lifetime_value(t.app_users, t.app_events, t.payments)
+
+
 # Jobs that write data.
 def clean_user_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting that names the folder where merges and streams keep their progress between runs.
 WORK_DIR = "pulsekit.work.dir"
@@ -40,3 +40,10 @@ def use_shared_checkpoints(spark: SparkSession) -> None:
     """Points ``DataFrame.checkpoint`` at the shared folder when the context has no checkpoint dir yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
+def kept(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written to a new folder of ``job`` and read again: for tables that several later steps read."""
+    path = run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
