@@ -11,6 +11,9 @@ from pulsekit.functions.columns import hour_start, week_start
 from pulsekit.operators.users import REVENUE_TYPE, distinct_users
 from pulsekit.schemas import ACTIVE_EVENTS, STUDY_END, STUDY_START
 
+#: A longer pause ends a session.
+SESSION_GAP_MINUTES = 30
+
 
 def _known_user_time(app_events: DataFrame) -> DataFrame:
     return app_events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
@@ -153,7 +156,18 @@ def user_activity_profile(app_users: DataFrame, app_events: DataFrame, payments:
 
 
 def event_transition_counts(app_events: DataFrame) -> DataFrame:
-    """How often one event name directly follows another in a user's timeline.
+    """How often one event name directly follows another in a user's timeline."""
+    return (
+        following_events(_known_user_time(app_events))
+        .groupBy("from_event", "to_event", "user_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("from_event", "to_event")
+        .agg(F.sum("n").alias("transitions"), F.count("*").alias("users"))
+    )
+
+
+def following_events(events: DataFrame) -> DataFrame:
+    """``user_id, from_event, to_event`` for every event that directly follows another of the same user.
 
     Events are ordered per user by time, then id. To keep a heavy user's
     timeline out of a single task, the timeline is cut into hour chunks: one
@@ -164,11 +178,7 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
     window, over the edge rows only (at most two per user and hour), links
     each chunk's first event to the last event of the previous non-empty chunk.
     """
-    events = (
-        _known_user_time(app_events)
-        .select("user_id", "event_id", "event_time", "event_name")
-        .withColumn("chunk", hour_start("event_time"))
-    )
+    events = events.select("user_id", "event_id", "event_time", "event_name").withColumn("chunk", hour_start("event_time"))
     inside = Window.partitionBy("user_id", "chunk").orderBy("event_time", "event_id")
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev_id = F.lag("event_id").over(inside)
@@ -199,13 +209,7 @@ def event_transition_counts(app_events: DataFrame) -> DataFrame:
         .where(F.col("is_first") & F.col("prev_chunk").isNotNull())
         .select("user_id", "from_event", "to_event")
     )
-    return (
-        within.unionByName(across)
-        .groupBy("from_event", "to_event", "user_id")
-        .agg(F.count("*").alias("n"))
-        .groupBy("from_event", "to_event")
-        .agg(F.sum("n").alias("transitions"), F.count("*").alias("users"))
-    )
+    return within.unionByName(across)
 
 
 def top_active_users(app_users: DataFrame, app_events: DataFrame, k: int = 10) -> DataFrame:
@@ -243,25 +247,33 @@ def top_active_users(app_users: DataFrame, app_events: DataFrame, k: int = 10) -
     )
 
 
-def user_sessions(app_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_sessions(app_events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """One row per session: a user's events, each at most ``gap_minutes`` after the one before.
 
     Repeated deliveries of an event count once, with the earliest arrival.
-    Sessions are first cut inside each (user, hour), so a heavy user's events
-    spread over many tasks; the pieces, of which an hour holds few, are then
-    joined over the user's whole timeline.
     """
-    gap = gap_minutes * 60_000_000
     first = F.min_by(F.struct("user_id", "event_time"), "ingested_at")
     events = _known_user_time(app_events).groupBy("event_id").agg(first.alias("e")).select("e.*")
-    rows = events.select("user_id", hour_start("event_time").alias("hour"), F.col("event_time").alias("start"), F.col("event_time").alias("end"), F.lit(1).alias("n"))
+    return session_report(session_pieces(events, gap_minutes), gap_minutes)
+
+
+def session_pieces(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """``user_id, start, end, n``: sessions cut inside each (user, hour), so a heavy user's events spread over many tasks."""
+    rows = events.select("user_id", hour_start("event_time").alias("hour"), F.col("event_time").alias("start"), F.col("event_time").alias("end"), F.lit(1).cast("bigint").alias("n"))
+    return _joined(rows, gap_minutes, "user_id", "hour").select("user_id", "start", "end", "n")
 
-    def merged(pieces: DataFrame, *keys: str) -> DataFrame:
-        timeline = Window.partitionBy(*keys).orderBy("start", "end")
-        apart = F.timestamp_diff("MICROSECOND", F.lag("end").over(timeline), F.col("start")) > gap
-        numbered = pieces.withColumn("apart", apart.cast("int")).withColumn("session", F.coalesce(F.sum("apart").over(timeline.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
-        return numbered.groupBy(*keys, "session").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
 
-    sessions = merged(merged(rows, "user_id", "hour"), "user_id")
+def session_report(pieces: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions from pieces of them, in any order and from any number of sources; pieces may overlap."""
+    sessions = _joined(pieces, gap_minutes, "user_id")
     seconds = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")) / F.lit(1e6)
     return sessions.select("user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("events"), seconds.alias("duration_seconds"))
+
+
+def _joined(pieces: DataFrame, gap_minutes: int, *keys: str) -> DataFrame:
+    """Pieces that overlap or lie at most the gap apart become one."""
+    timeline = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.timestamp_diff("MICROSECOND", reached, F.col("start")) > gap_minutes * 60_000_000
+    numbered = pieces.withColumn("apart", apart.cast("int")).withColumn("session", F.coalesce(F.sum("apart").over(timeline.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    return numbered.groupBy(*keys, "session").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.models import churn, lifetime_value, propensity, uplift
-from pulsekit.operators import activity, approx, clean, experiment, funnel, quality, retention, revenue, steps, users
+from pulsekit.operators import activity, approx, clean, experiment, funnel, journeys, monitoring, quality, retention, revenue, steps, summaries, users
 from pulsekit.plans import bundle, sql_views, summary
 from pulsekit.sources import csv_io, export, ingest, merge
 from pulsekit.sources.storage import job_dir, run_dir
@@ -325,6 +325,33 @@ def cuped_arpu_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.cuped_arpu_test(t.app_users, t.app_events, t.payments)
 
 
+def always_valid_ab_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return monitoring.always_valid_monitoring(t.app_users, t.payments)
+
+
+# Users' ways through the product.
+def last_event_before_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return journeys.last_event_before_payment(t.app_events, t.payments)
+
+
+def purchase_path_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.purchase_path_attribution(_tables(spark, tables_dir).app_events)
+
+
+def frequent_event_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.frequent_event_paths(_tables(spark, tables_dir).app_events)
+
+
+def retention_from_stored_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    folder = job_dir(spark, "retention_summaries")
+    summaries.store_cohorts(t.app_users, folder)
+    summaries.add_months(t.app_events, folder)
+    return summaries.retention_from_summaries(spark, folder)
+
+
 # Models of single users.
 def purchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
@@ -415,6 +442,10 @@ def stream_hourly_event_counts_watermarked(spark: SparkSession, tables_dir: str)
     return streaming.stream_hourly_event_counts_watermarked(spark, arrivals, out_dir)
 
 
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.stream_user_sessions(spark, _events(spark, tables_dir), job_dir(spark, "stream_user_sessions"))
+
+
 def stream_late_event_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_late_event_split(
         spark, _events(spark, tables_dir), job_dir(spark, "stream_late_event_split")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsekit.functions.columns import clamp, count_ratio_half_up, hour_start, ratio, week_start, whole_weeks
+from pulsekit.operators import activity
 from pulsekit.operators.clean import possible_time
 from pulsekit.operators.funnel import STAGE_COLUMNS
 from pulsekit.operators.retention import cohort_users
@@ -162,6 +163,36 @@ def stream_event_ingest(spark: SparkSession, events: DataFrame, out_dir: str) ->
     return clean.groupBy("event_id").agg(F.min_by(F.struct(*columns), F.col("ingested_at")).alias("row")).select("row.*")
 
 
+def stream_user_sessions(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
+    """Every user's sessions, kept up to date as events stream in, however late.
+
+    Each batch stores the pieces of sessions that its new events form on their
+    own. Pieces that overlap or lie close enough make one session, whatever
+    batch they came from, so no session ever closes and a late event may join
+    two. An event id counts when it first arrives.
+    """
+    seen_path, pieces_path = f"{out_dir}/seen", f"{out_dir}/pieces"
+    seen_schema = T.StructType([APP_EVENTS_SCHEMA["event_id"]])
+
+    def pieces(batch: DataFrame) -> DataFrame:
+        return activity.session_pieces(batch.select("user_id", "event_time"))
+
+    schema = pieces(spark.createDataFrame([], APP_EVENTS_SCHEMA)).schema
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where("user_id is not null and event_time is not null")
+        first = known.groupBy("event_id").agg(F.min_by(F.struct("user_id", "event_time"), "ingested_at").alias("e")).select("event_id", "e.*")
+        # Stored ids are narrowed to this batch's first, so only repeated ones are joined.
+        repeated = earlier_batches(spark, seen_path, seen_schema, batch_id).select("event_id").join(first.select("event_id"), "event_id", "left_semi")
+        new = first.join(repeated, "event_id", "left_anti").persist()
+        write_batch(pieces(new), pieces_path, batch_id)
+        write_batch(new.select("event_id"), seen_path, batch_id)
+        new.unpersist()
+
+    run_to_end(events, handle, f"{out_dir}/_checkpoint")
+    return activity.session_report(read_output(spark, pieces_path, schema).drop(BATCH_ID))
+
+
 def _delta_counts(
     spark: SparkSession,
     stream: DataFrame,

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from pulsekit.operators import reference_sql as ref
+from pulsekit.operators.journeys import LAST_EVENT_BEFORE_PAYMENT_SQL
+from pulsekit.operators.monitoring import ALWAYS_VALID_MONITORING_SQL
 from pulsekit.plans import jobs
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import tables_root
@@ -95,6 +97,9 @@ CASES = {
     "funnel_csv_export": (jobs.funnel_csv_export, ref.FUNNEL_BY_GROUP),
     "ingest_raw_tables": (jobs.ingest_raw_tables, ref.INGEST_RAW_TABLES),
     "report_bundle": (jobs.report_bundle, ref.REPORT_BUNDLE),
+    "always_valid_ab_monitoring": (jobs.always_valid_ab_monitoring, ALWAYS_VALID_MONITORING_SQL),
+    "last_event_before_payment": (jobs.last_event_before_payment, LAST_EVENT_BEFORE_PAYMENT_SQL),
+    "stream_user_sessions": (jobs.stream_user_sessions, ref.USER_SESSIONS),
     "stream_event_ingest": (jobs.stream_event_ingest, ref.EARLIEST_GOOD_ARRIVAL_PER_EVENT),
     "stream_funnel_by_group": (jobs.stream_funnel_by_group, ref.FUNNEL_BY_GROUP),
     "stream_daily_active_users": (jobs.stream_daily_active_users, ref.DAILY_ACTIVE_USERS_ONLY),
