@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from pulsekit.functions.columns import count_ratio_half_up, week_start
+from pulsekit.functions.columns import count_ratio_half_up, hour_start, week_start
 from pulsekit.operators.users import distinct_users
 from pulsekit.schemas import FUNNEL_RATES, FUNNEL_STAGES
 
@@ -39,7 +40,12 @@ def funnel_counts(users: DataFrame, app_events: DataFrame, by: Sequence[str]) ->
     ``users`` must hold one row per ``user_id``. Group values are taken as
     stored, null included. Events of unknown users drop out in the left join.
     """
-    flagged = users.select("user_id", *by).join(stage_flags(app_events), "user_id", "left")
+    return funnel_of(users, stage_flags(app_events), by)
+
+
+def funnel_of(users: DataFrame, flags: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`funnel_counts` from stage flags that are already there, one row per user."""
+    flagged = users.select("user_id", *by).join(flags, "user_id", "left")
     counts = flagged.groupBy(*by).agg(
         F.count("*").alias("users"),
         *[F.count_if(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in STAGE_COLUMNS],
@@ -88,10 +94,6 @@ ORDERED_STEPS = (
 )
 
 
-# Parts that each user's events of a stage are dealt into.
-EVENT_SHARES = 8
-
-
 def ordered_funnel(
     app_users: DataFrame, app_events: DataFrame, window_days: int = 7, steps=ORDERED_STEPS
 ) -> DataFrame:
@@ -100,47 +102,45 @@ def ordered_funnel(
     For each user, t1 is the earliest visit. Each later stage takes the
     earliest event of its name at or after the previous stage's time, and is
     reached only if that time is within the window from t1; a missed stage
-    stops the user. One row per user carries the state from step to step, so
-    each later stage is joined once. Events are dealt over ``EVENT_SHARES``
-    shares of every user, reduced there and then once more, so a user with a
-    large part of all events is spread over several tasks.
+    stops the user.
+
+    Timelines are cut into hours. For each user and hour it is worked out when
+    a user who enters the hour at any given stage would reach the next ones;
+    following these times hour by hour gives the last stage reached. Events of
+    one user are thus spread over many tasks, and only one row for each hour
+    comes together.
     """
     names = [name for name, _ in steps]
-    step_columns = [column for _, column in steps]
+    last = len(names)
     timed = app_events.where(
         F.col("event_name").isin(*names) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
-    ).select("user_id", "event_name", "event_time")
-
-    first_name = names[0]
-    reached = (
-        timed.where(F.col("event_name") == first_name)
-        .groupBy("user_id")
-        .agg(F.min("event_time").alias("t"))
-        .withColumn("deadline", F.col("t") + F.expr(f"INTERVAL {int(window_days)} DAYS"))
-    )
-    reached = reached.withColumn(step_columns[0], F.lit(1))
-    shares = F.explode(F.sequence(F.lit(0), F.lit(EVENT_SHARES - 1))).alias("share")
-    for i, name in enumerate(names[1:], start=1):
-        state = ["user_id", "t", "deadline", *step_columns[:i]]
-        events = timed.where(F.col("event_name") == name).select(
-            "user_id", "event_time", F.pmod(F.xxhash64("event_time"), F.lit(EVENT_SHARES)).cast("int").alias("share")
-        )
-        later = F.when((F.col("event_time") >= F.col("t")) & (F.col("event_time") <= F.col("deadline")), F.col("event_time"))
-        reached = (
-            reached.select(*state, shares)
-            .join(events, ["user_id", "share"], "left")
-            .groupBy(*state, "share")
-            .agg(F.min(later).alias("next"))
-            .groupBy(*state)
-            .agg(F.min("next").alias("next"))
-            .withColumn(step_columns[i], F.when(F.col("next").isNotNull(), F.lit(1)))
-            .select("user_id", F.col("next").alias("t"), "deadline", *step_columns[: i + 1])
-        )
-    reached_steps = reached.select("user_id", *step_columns)
-
-    users = distinct_users(app_users).select("user_id", "ab_group")
-    return (
-        users.join(reached_steps, "user_id", "left")
-        .groupBy("ab_group")
-        .agg(F.count("*").alias("users"), *[F.count(c).alias(c) for c in step_columns])
     )
+    number = F.array_position(F.array(*map(F.lit, names)), F.col("event_name")).cast("int")
+    hours = timed.select("user_id", hour_start("event_time").alias("hour"), "event_time", number.alias("stage"))
+
+    # Column a_b: when a user who enters the hour at stage a reaches stage b in it; stage 0 is before the first visit.
+    hour = Window.partitionBy("user_id", "hour")
+    for jump in range(1, last + 1):
+        found = {}
+        for a in range(last - jump + 1):
+            reached = F.col("stage") == a + jump
+            if jump > 1:
+                reached &= F.col("event_time") >= F.col(f"{a}_{a + jump - 1}")
+            found[f"{a}_{a + jump}"] = F.min(F.when(reached, F.col("event_time"))).over(hour)
+        hours = hours.withColumns(found)
+    times = F.array(*(F.array(*(F.col(f"{a}_{b}") for b in range(a + 1, last + 1))) for a in range(last)), F.array().cast("array<timestamp_ntz>"))
+    moves = hours.groupBy("user_id", "hour").agg(F.first(times).alias("times"))
+
+    def follow(state: Column, move: Column) -> Column:
+        ahead = F.element_at(move["times"], state["stage"] + 1)
+        visited = F.when(state["stage"] == 0, F.get(ahead, F.lit(0))).otherwise(state["visited"])
+        in_time = F.filter(ahead, lambda t: t <= visited + F.expr(f"INTERVAL {int(window_days)} DAYS"))
+        return F.struct((state["stage"] + F.size(in_time)).alias("stage"), visited.alias("visited"))
+
+    start = F.struct(F.lit(0).alias("stage"), F.lit(None).cast("timestamp_ntz").alias("visited"))
+    way = F.sort_array(F.collect_list(F.struct("hour", "times")))
+    stages = moves.groupBy("user_id").agg(F.aggregate(way, start, follow)["stage"].alias("stage"))
+
+    users = distinct_users(app_users).select("user_id", "ab_group").join(stages, "user_id", "left")
+    counts = [F.count_if(F.coalesce(F.col("stage") >= i, F.lit(False))).alias(column) for i, (_, column) in enumerate(steps, start=1)]
+    return users.groupBy("ab_group").agg(F.count("*").alias("users"), *counts)

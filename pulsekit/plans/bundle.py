@@ -8,35 +8,51 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.functions.columns import week_start
 from pulsekit.operators.experiment import ab_test_report_of
-from pulsekit.operators.funnel import funnel_by_group
-from pulsekit.operators.retention import cohort_retention
+from pulsekit.operators.funnel import STAGE_COLUMNS, funnel_of
+from pulsekit.operators.retention import cohort_users, retention_of
 from pulsekit.operators.revenue import group_metrics_of, segment_metrics_of
 from pulsekit.operators.users import distinct_users, with_revenue
-from pulsekit.sources.storage import use_shared_checkpoints
+from pulsekit.schemas import ACTIVE_EVENTS, FUNNEL_STAGES
+from pulsekit.sources.storage import kept
 from pulsekit.sources.tables import Tables
 
 BUNDLE_DATASETS = ("funnel_by_group", "ab_group_metrics", "segment_metrics", "ab_test_results", "cohort_retention")
 
 
 def bundle_reports(tables: Tables) -> dict[str, DataFrame]:
-    """The five reports over the same table scans, sharing one per-user revenue table.
+    """The five reports from one read of each raw table.
 
-    Per-user revenue feeds three reports; it is checkpointed to the shared
-    checkpoint folder so it is computed once and its lineage is cut (an
-    executor lost later recomputes from the checkpoint, not from the scans).
+    Per-user revenue feeds three reports, and what each user did in each week
+    the other two. Both are stored in the shared folder, so they are computed
+    once and their lineage is cut (an executor lost later reads them again, not
+    the raw tables).
     """
-    use_shared_checkpoints(tables.app_users.sparkSession)
-    users_with_revenue = with_revenue(distinct_users(tables.app_users), tables.payments).checkpoint(eager=True)
+    # Two independent jobs: together they keep the executors busy.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        revenue = pool.submit(kept, with_revenue(distinct_users(tables.app_users), tables.payments), "bundle_revenue")
+        weeks = pool.submit(kept, user_weeks(tables.app_events), "bundle_weeks")
+        users_with_revenue, weeks = revenue.result(), weeks.result()
+    flags = weeks.groupBy("user_id").agg(*(F.bool_or(c).alias(c) for c in STAGE_COLUMNS))
+    active = weeks.where("active and event_week is not null").select("user_id", "event_week")
     return {
-        "funnel_by_group": funnel_by_group(tables.app_users, tables.app_events),
+        "funnel_by_group": funnel_of(users_with_revenue, flags, ["ab_group"]),
         "ab_group_metrics": group_metrics_of(users_with_revenue),
         "segment_metrics": segment_metrics_of(users_with_revenue),
         "ab_test_results": ab_test_report_of(users_with_revenue),
-        "cohort_retention": cohort_retention(tables.app_users, tables.app_events),
+        "cohort_retention": retention_of(cohort_users(users_with_revenue), active),
     }
 
 
+def user_weeks(app_events: DataFrame) -> DataFrame:
+    """One row per user and event week: a flag for each funnel stage, and ``active`` for app openings and purchases."""
+    stages = dict(FUNNEL_STAGES)
+    known = app_events.where(F.col("event_name").isin(*{*stages, *ACTIVE_EVENTS}) & F.col("user_id").isNotNull())
+    flags = [F.bool_or(F.col("event_name") == name).alias(column) for name, column in stages.items()]
+    return known.groupBy("user_id", week_start("event_time").alias("event_week")).agg(*flags, F.bool_or(F.col("event_name").isin(*ACTIVE_EVENTS)).alias("active"))
+
+
 def publish(df: DataFrame, folder: str) -> None:
     """Replaces the dataset in ``folder`` with ``df``, also when ``df`` is empty.
 
@@ -81,8 +97,7 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 def report_bundle(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Writes each report to ``out_dir/<dataset>`` and returns ``dataset, n_rows`` read back.
 
-    The five reports share the table scans and one checkpointed per-user
-    revenue table, and are written concurrently. Each dataset is published on
+    Each raw table is read once, and the reports are written concurrently. Each dataset is published on
     its own; rerunning after a stop republishes all five, so every folder
     ends wholly new.
     """

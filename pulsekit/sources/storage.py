@@ -36,12 +36,6 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir.rstrip('/')}/{job}" if work_dir else run_dir(spark, job)
 
 
-def use_shared_checkpoints(spark: SparkSession) -> None:
-    """Points ``DataFrame.checkpoint`` at the shared folder when the context has no checkpoint dir yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-
-
 def kept(frame: DataFrame, job: str) -> DataFrame:
     """``frame`` written to a new folder of ``job`` and read again: for tables that several later steps read."""
     path = run_dir(frame.sparkSession, job)
