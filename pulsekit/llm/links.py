@@ -29,6 +29,8 @@ def link_groups(members: DataFrame, compare: Compare, block_rows: int = BLOCK_RO
     group are taken for one.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("rows")).where("rows > 1").select("group", F.ceil(F.col("rows") / block_rows).cast("int").alias("blocks"))
+    # Stored, so that adaptive execution can split a large group in the join; it can't where one side is an aggregate.
+    sizes = stored(sizes, "group_sizes")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = members.join(sizes, "group").withColumn("block", own).select("group", "id", "weight", "payload", "block", other.alias("other"))

@@ -101,6 +101,11 @@ def similar_tokens(left: list[bytes], right: list[bytes], share: float) -> np.nd
     return same >= share * len(a)
 
 
+def words_key(words: list[bytes]) -> bytes | None:
+    """A digest that texts share only if they have the same words; null without words."""
+    return hashlib.blake2b(b" ".join(words), digest_size=16).digest() if words else None
+
+
 def summarise(documents: DataFrame, runs: int, similarity: float) -> DataFrame:
     """``doc_id, words, tokens, paths``: a hash of the word sequence, one byte of each MinHash token, and the first buckets of all runs.
 
@@ -116,7 +121,7 @@ def summarise(documents: DataFrame, runs: int, similarity: float) -> DataFrame:
             keys, least = [], np.zeros((len(texts), TOKENS), np.uint32)
             for i, text in enumerate(texts):
                 words = words_of(text)
-                keys.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest() if words else None)
+                keys.append(words_key(words))
                 if words:
                     own = shingles(words).astype(np.uint32)
                     least[i] = np.min([(own[j : j + 1024, None] * factors + offsets).min(axis=0) for j in range(0, len(own), 1024)], axis=0)
@@ -154,17 +159,21 @@ def join_documents(documents: DataFrame, similarity: float = SIMILARITY, recall:
     shingle) reaches ``similarity``. ``class_id`` is the smallest id that links
     lead to, ``n_links`` counts the documents linked directly, and ``n_copies``
     those of them with the very same words. Texts without words, null ones
-    included, and documents without an id link with nothing.
+    included, and documents without an id link with nothing. Different texts
+    under one id are compared like any others, so such an id has several rows.
     """
     rows = stored(summarise(documents, runs_needed(recall, DEPTH), similarity), "document_tokens")
     usable = rows.where("words is not null and doc_id is not null")
-    distinct = stored(usable.groupBy("words").agg(F.min("doc_id").alias("id"), F.count("*").alias("weight"), F.first("tokens").alias("tokens"), F.first("paths").alias("paths")), "distinct_documents")
+    distinct = usable.groupBy("words").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"), F.first("tokens").alias("tokens"), F.first("paths").alias("paths"))
+    # From here on every different text has an id of its own.
+    distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct_documents")
     tokens = distinct.select("id", "tokens")
 
     paths = distinct.select(F.explode("paths").alias("path"), "id")
     candidates = None
     for depth in range(FIRST, DEPTH + 1):
-        sizes = paths.groupBy("path").agg(F.count("*").alias("rows")).where("rows > 1")
+        # Stored, so that adaptive execution can split a path that very many documents take.
+        sizes = stored(paths.groupBy("path").agg(F.count("*").alias("rows")).where("rows > 1"), "bucket_sizes")
         shared = stored(paths.join(sizes, "path").join(tokens, "id"), "buckets")
         last = depth == DEPTH
         ready = shared if last else shared.where(F.col("rows") <= BUCKET_ROWS)
@@ -176,22 +185,32 @@ def join_documents(documents: DataFrame, similarity: float = SIMILARITY, recall:
         paths = split_buckets(shared.where(F.col("rows") > BUCKET_ROWS), similarity)
 
     # Every pair that agrees in its tokens is inside one group now; exact sets decide there.
-    groups = distinct.select("id", "weight", "words").join(connect(candidates), "id")
+    groups = distinct.select("id", "doc_id", "weight", "words").join(connect(candidates), "id")
     exact = stored(link_groups(_shingle_sets(documents, groups), lambda a, b: similar_sets(a, b, similarity)), "document_links")
     links = exact.groupBy("id").agg(F.sum("n_links").alias("n"))
-    classes = distinct.select("words", "id", "weight").join(links, "id", "left").join(connect(exact.select(F.col("id").alias("a"), F.col("root").alias("b"))), "id", "left")
-    found = usable.select("doc_id", "words").join(classes, "words").select("doc_id", F.coalesce("component", "id").alias("class_id"), (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), (F.col("weight") - 1).alias("n_copies"))
+    components = connect(exact.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    linked = stored(distinct.select("id", "doc_id").join(components, "id").join(links, "id", "left"), "linked_documents")
+    smallest = stored(linked.groupBy("component").agg(F.min("doc_id").alias("class_id")), "document_classes")
+    classes = distinct.select("words", "id", "doc_id", "weight").join(linked.join(smallest, "component").drop("doc_id", "component"), "id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    found = usable.select("doc_id", "words").join(classes.drop("doc_id"), "words").select("doc_id", "class_id", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), (F.col("weight") - 1).alias("n_copies"))
     alone = rows.where("words is null or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"), F.lit(0).cast("bigint").alias("n_copies"))
     return found.union(alone)
 
 
 def _shingle_sets(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The shingle sets of the grouped documents, as :func:`link_groups` takes them."""
-    wanted = groups.select(F.col("component").alias("group"), F.col("id").alias("doc_id"), "weight")
+    wanted = groups.select(F.col("component").alias("group"), "id", "doc_id", "weight", F.col("words").alias("wanted"))
 
     def prepare():
         shingles = ShingleHasher()
-        return lambda texts: [[np.unique(shingles(words_of(text))).tobytes() for text in texts]]
+
+        def compute(texts: list[bytes]) -> list:
+            words = [words_of(text) for text in texts]
+            return [[np.unique(shingles(own)).tobytes() for own in words], [words_key(own) for own in words]]
+
+        return compute
 
     texts = documents.select("doc_id", "text").join(wanted, "doc_id")
-    return map_texts(texts, prepare, "payload binary", ["group", "doc_id", "weight"]).withColumnRenamed("doc_id", "id")
+    # Another text may share the id of the wanted one.
+    found = map_texts(texts, prepare, "payload binary, words binary", ["group", "id", "weight", "wanted"])
+    return found.where("words = wanted").select("group", "id", "weight", "payload")

@@ -149,8 +149,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("digest", F.unhex(F.sha1("payload")))
-    keepers = rows.groupBy("digest").agg(F.max("page_id").alias("keeper"))
-    kept = rows.join(keepers, "digest").select("page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper")).alias("refers_to"))
+    # Only payloads that occur again are looked up, mostly in a table small enough to be sent to
+    # every executor; it is stored, so that a very common payload can be split where it isn't.
+    keepers = rows.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("pages")).where("pages > 1")
+    keepers = stored(keepers.select("digest", "keeper"), "repeated_payloads")
+    kept = rows.join(keepers, "digest", "left").select("page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, files, writer = TaskContext.get(), 0, None
