@@ -35,7 +35,7 @@ s AS (
 ), r AS (SELECT *, CASE WHEN n0 > 0 THEN c0 / n0 END AS p, CASE WHEN n1 > 0 THEN c1 / n1 END AS q FROM s),
 v AS (SELECT *, CASE WHEN p * (1 - p) / n0 + q * (1 - q) / n1 > 0 THEN p * (1 - p) / n0 + q * (1 - q) / n1 END AS v FROM r),
 w AS (SELECT *, sqrt(v * (v + 0.0001) / 0.0001 * (2 * ln(20) + ln((v + 0.0001) / v))) AS half,
-    least(1.0, sqrt((v + 0.0001) / v) * exp(-0.0001 * (q - p) * (q - p) / (2 * v * (v + 0.0001)))) AS once FROM v)
+    CASE WHEN v IS NOT NULL THEN least(1.0, sqrt((v + 0.0001) / v) * exp(-0.0001 * (q - p) * (q - p) / (2 * v * (v + 0.0001)))) END AS once FROM v)
 SELECT as_of_date, n0 AS control_users, n1 AS test_users, q - p AS difference, q - p - half AS ci_low, q - p + half AS ci_high,
     min(once) OVER (ORDER BY as_of_date ROWS UNBOUNDED PRECEDING) AS p_value
 FROM w"""
