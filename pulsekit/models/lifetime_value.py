@@ -28,9 +28,13 @@ _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 def minimum(cost: Callable[[np.ndarray], float], start: Sequence[float]) -> np.ndarray:
-    """The parameters of least ``cost`` near ``start``: steps along each axis and the last move, halved when none helps."""
+    """The parameters of least ``cost`` near ``start``: steps along each axis and the last move, halved when none helps.
+
+    Gains below a ten-millionth don't count: some costs fall forever, but ever more slowly.
+    """
     best, step = np.array(start, float), 1.0
     least = cost(best)
+    gain = 1e-7 * abs(least)
     while step > 1e-5:
         before = best
         for axis in range(len(best)):
@@ -38,11 +42,11 @@ def minimum(cost: Callable[[np.ndarray], float], start: Sequence[float]) -> np.n
                 tried = best.copy()
                 tried[axis] += sign
                 value = cost(tried)
-                if value < least:
+                if value < least - gain:
                     best, least = tried, value
                     break
         value = cost(2 * best - before)
-        if value < least:
+        if value < least - gain:
             best, least = 2 * best - before, value
         if best is before:
             step /= 2
