@@ -116,6 +116,24 @@ def first_week(app_users: DataFrame, app_events: DataFrame, payments: DataFrame)
     return found.withColumns(zero).withColumn("days", F.greatest(F.coalesce(days, F.lit(0)), F.lit(0))).withColumn("segment", segment.cast("int"))
 
 
+def charging_days(users: DataFrame, payments: DataFrame) -> np.ndarray:
+    """For each number of days after the first week, how many average days of charges they hold.
+
+    Charges grow rarer with age, so the early days of the horizon count for
+    more. Measured on the users who were followed to its end; there is one row
+    per day of age.
+    """
+    span = HORIZON_DAYS - FIRST_DAYS
+    whole = users.where(F.col("days") == span).select("user_id", "signup_date")
+    daily = payments.where("amount > 0").groupBy("user_id", "payment_date").agg(F.count_distinct("transaction_id").alias("charges"))
+    age = (F.datediff("payment_date", "signup_date") - FIRST_DAYS).alias("age")
+    rows = daily.join(whole, "user_id").groupBy(age).agg(F.sum("charges").alias("charges")).where(F.col("age").between(0, span - 1)).collect()
+    charges = np.zeros(span + 1)
+    for row in rows:
+        charges[row.age + 1] = row.charges
+    return np.cumsum(charges) * span / charges.sum() if rows else np.arange(span + 1.0)
+
+
 def lifetime_value(app_users: DataFrame, app_events: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per user with a signup date, forecast from the first week; refunds are taken off.
 
@@ -128,6 +146,8 @@ def lifetime_value(app_users: DataFrame, app_events: DataFrame, payments: DataFr
     known = users.where(~in_holdout())
     # A segment has at most as many groups as there are days times different counts.
     groups = known.where("days > 0").groupBy("segment", "days", "later_charges").agg(F.count("*").alias("users")).toPandas()
+    groups["days"] = charging_days(known, payments)[groups.days.to_numpy(int)]
+    groups = groups[groups.days > 0]
     rates = {int(s): fit_counts(*(g[c].to_numpy(float) for c in ("later_charges", "days", "users"))) for s, g in groups.groupby("segment")}
     charges = F.col("early_charges") + F.col("later_charges")
     mean = (F.col("early_charged") + F.col("later_charged")) / charges
