@@ -47,6 +47,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array("items"), ",").cast("binary"), 256).alias("items_sha256"),
         contamination.is_contaminated().alias("contaminated"),
         "matches",
+        "passages",
     )
 
 

@@ -46,6 +46,44 @@ def test_benchmark_words_match_brute_force_in_one_block_and_in_many(spark):
         assert got == sorted(want)
 
 
+def longest_passages(words, items):
+    """Every verbatim match of at least a window that goes on in neither direction, by trying all pairs of places."""
+    found = set()
+    for name, own in items:
+        for i in range(len(words)):
+            for k in range(len(own)):
+                if words[i] != own[k] or (i and k and words[i - 1] == own[k - 1]):
+                    continue
+                n = 0
+                while i + n < len(words) and k + n < len(own) and words[i + n] == own[k + n]:
+                    n += 1
+                if n >= min(13, len(own)):
+                    found.add((i, name, k, n))
+    return found
+
+
+def test_longest_passages_match_brute_force(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    items = [sentence(draw, n) for n in (40, 60, 5, 30)] + [["be"] * 16]
+    items[3][5:22] = items[0][10:27]  # two items share a passage
+    texts = [sentence(draw, 120) for _ in range(4)] + [["be"] * 60]
+    texts[0][20:45], texts[0][45:60] = items[0][5:30], items[1][30:45]  # two passages that touch
+    texts[1][100:120] = items[3][4:24]
+    texts[2][:5], texts[2][50:110] = items[2], items[1]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(9, None)], "doc_id long, text string")
+    named = [(str(i), t) for i, t in enumerate(items)] + [(None, items[2])]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in [*named, named[0]]], "item_id string, text string")
+    want = {i: longest_passages(t, named) for i, t in enumerate(texts)} | {9: set()}
+    for block_bytes in (1 << 20, 300):
+        found = contamination.find_benchmark_text(rows, benchmark, block_bytes=block_bytes).collect()
+        assert {r.doc_id: {tuple(p) for p in r.passages} for r in found} == want
+        assert sum(len(r.passages) for r in found) == sum(map(len, want.values()))
+    monkeypatch.setattr(contamination, "JOINED_AT_ONCE", 7)
+    windows = contamination.Windows(benchmark.selectExpr("item_id AS item", "cast(text AS binary) AS text").collect(), 13)
+    _, found = windows.search([[w.encode() for w in texts[4]]])
+    assert {(i, windows.names[item], k, n) for i, item, k, n in found.T.tolist()} == want[4]
+
+
 def test_document_links_match_brute_force(spark):
     draw = np.random.default_rng(2)
     texts = [sentence(draw, 150) for _ in range(12)]
