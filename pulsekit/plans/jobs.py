@@ -8,11 +8,14 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.models import churn, lifetime_value, propensity, uplift
-from pulsekit.operators import activity, approx, clean, experiment, funnel, journeys, monitoring, quality, retention, revenue, steps, summaries, users
-from pulsekit.plans import bundle, sql_views, summary
+from pulsekit.operators import activity, approx, clean, experiment, funnel, journeys, monitoring, quality, refunds, retention, revenue, segments, simulation, steps, summaries, users
+from pulsekit.plans import bundle, history, sql_views, summary
+from pulsekit.schemas import STUDY_END
 from pulsekit.sources import csv_io, export, ingest, merge
 from pulsekit.sources.storage import job_dir, run_dir
 from pulsekit.sources.tables import read_tables, table_path
@@ -115,6 +118,10 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.executive_summary(t.app_users, t.payments)
 
 
+def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.refund_matching(_tables(spark, tables_dir).payments)
+
+
 # Experiment reports.
 def conversion_contingency(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
@@ -330,6 +337,20 @@ def always_valid_ab_monitoring(spark: SparkSession, tables_dir: str) -> DataFram
     return monitoring.always_valid_monitoring(t.app_users, t.payments)
 
 
+def aa_test_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return simulation.aa_test_simulation(t.app_users, t.payments)
+
+
+def uplift_segment_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return segments.uplift_segment_search(t.app_users, t.payments)
+
+
+def daily_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.add_reports(_tables(spark, tables_dir), job_dir(spark, "daily_report_history"), dt.date.fromisoformat(STUDY_END))
+
+
 # Users' ways through the product.
 def last_event_before_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)

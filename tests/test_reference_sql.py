@@ -9,7 +9,9 @@ import pytest
 from pulsekit.operators import reference_sql as ref
 from pulsekit.operators.journeys import LAST_EVENT_BEFORE_PAYMENT_SQL
 from pulsekit.operators.monitoring import ALWAYS_VALID_MONITORING_SQL
+from pulsekit.operators.segments import UPLIFT_SEGMENT_SEARCH_SQL
 from pulsekit.plans import jobs
+from pulsekit.plans.history import DAILY_REPORTS_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import tables_root
 
@@ -98,6 +100,8 @@ CASES = {
     "ingest_raw_tables": (jobs.ingest_raw_tables, ref.INGEST_RAW_TABLES),
     "report_bundle": (jobs.report_bundle, ref.REPORT_BUNDLE),
     "always_valid_ab_monitoring": (jobs.always_valid_ab_monitoring, ALWAYS_VALID_MONITORING_SQL),
+    "uplift_segment_search": (jobs.uplift_segment_search, UPLIFT_SEGMENT_SEARCH_SQL),
+    "daily_report_history": (jobs.daily_report_history, DAILY_REPORTS_SQL),
     "last_event_before_payment": (jobs.last_event_before_payment, LAST_EVENT_BEFORE_PAYMENT_SQL),
     "stream_user_sessions": (jobs.stream_user_sessions, ref.USER_SESSIONS),
     "stream_event_ingest": (jobs.stream_event_ingest, ref.EARLIEST_GOOD_ARRIVAL_PER_EVENT),
