@@ -18,10 +18,12 @@ from pulsekit.llm.lattice import SPACE, Vocabulary
 
 #: A task forgets its counted words when it holds this many.
 HELD_WORDS = 500_000
+#: Longer words (in bytes) are counted anew each time: in text without white space a word can be a whole paragraph.
+LONGEST_HELD = 64
 
 
 class PieceCounter(dict):
-    """Number of pieces by word; words are counted when first asked for.
+    """Number of pieces by word; words are counted when first asked for, and short ones are remembered.
 
     Pieces that begin a word start with ``SPACE``, the others go on with one. A
     word that greedy matching cannot cut up is one unknown token.
@@ -66,8 +68,10 @@ class PieceCounter(dict):
             node = following[node][byte]
         while node > 0:
             count, node = count + popped[node], link[node]
-        self[word] = count if node == 0 else 1
-        return self[word]
+        count = count if node == 0 else 1
+        if len(word) <= LONGEST_HELD:
+            self[word] = count
+        return count
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = None) -> DataFrame:
