@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.operators.retention import cohort_users
-from pulsekit.operators.users import distinct_users, with_revenue
+from pulsekit.operators.users import beside_facts, distinct_users, with_revenue
 from pulsekit.schemas import ACTIVE_EVENTS, CONTROL, FUNNEL_STAGES
 
 
@@ -66,7 +66,7 @@ def user_event_counts(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
 
 def events_with_signup_date(app_users: DataFrame, app_events: DataFrame) -> DataFrame:
     """Every event row with its user's signup date (null for null or unknown users)."""
-    users = app_users.select("user_id", "signup_date").distinct()
+    users = beside_facts(app_users.select("user_id", "signup_date").distinct())
     return app_events.join(users, "user_id", "left").select(*app_events.columns, "signup_date")
 
 

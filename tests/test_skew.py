@@ -96,7 +96,7 @@ def test_joins_of_event_rows_split_a_heavy_user(spark, skewed_dir, name):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ["cohort_activity"])
+@pytest.mark.parametrize("name", ["cohort_activity", "events_with_signup_date"])
 def test_joins_of_event_rows_never_broadcast_the_users(spark, name):
     plan = getattr(jobs, name)(spark, os.path.join(tables_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
