@@ -160,6 +160,14 @@ def test_watermarked_counts_drop_hours_that_closed_before_the_row_came(spark, sc
     assert sorted((str(r.hour_start), r.events) for r in counts) == [(f"2026-01-0{day} 10:00:00", 1) for day in range(1, 5)]
 
 
+def test_retention_stream_never_broadcasts_the_users(spark, scratch, tables, monkeypatch):
+    plans, write = [], streaming.write_batch
+    monkeypatch.setattr(streaming, "write_batch", lambda df, *to: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *to)))
+    tables.app_events.write.parquet(f"{scratch}/source")
+    streaming.stream_cohort_retention(spark, streaming.event_stream(spark, f"{scratch}/source"), tables.app_users, f"{scratch}/out")
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_streams_over_an_empty_log_return_empty_reports(spark, scratch, tables):
     source = f"{scratch}/source"
     tables.app_events.limit(0).write.parquet(source)
