@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import activity, funnel, retention
 from pulsekit.plans import jobs
-from pulsekit.sources.storage import WORK_DIR
+from pulsekit.sources.storage import WORK_DIR, shared_dir
 from pulsekit.sources.tables import read_tables
 from pulsekit.streaming import jobs as streaming
 from tests.compare import assert_same_rows
@@ -160,6 +161,19 @@ def test_watermarked_counts_drop_hours_that_closed_before_the_row_came(spark, sc
     assert sorted((str(r.hour_start), r.events) for r in counts) == [(f"2026-01-0{day} 10:00:00", 1) for day in range(1, 5)]
 
 
+def test_watermarked_counts_keep_few_parts_of_state_for_small_days(spark, scratch):
+    folder = f"{scratch}/tables"
+    for name, table in read_tables(spark, os.path.join(tables_root(), "sf0.001")).as_dict().items():
+        early = "ingested_at < timestamp_ntz'2026-01-05'" if name == "app_events" else "true"
+        table.where(early).write.parquet(f"{folder}/{name}.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    runs = glob.glob(f"{shared_dir(spark)}/pulsekit/stream_hourly_event_counts_watermarked/*")
+    assert jobs.stream_hourly_event_counts_watermarked(spark, folder).count() > 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    (run,) = set(glob.glob(f"{shared_dir(spark)}/pulsekit/stream_hourly_event_counts_watermarked/*")) - set(runs)
+    assert [os.path.basename(p) for p in glob.glob(f"{run}/_checkpoint/state/0/[0-9]*")] == ["0"]
+
+
 def test_retention_stream_never_broadcasts_the_users(spark, scratch, tables, monkeypatch):
     plans, write = [], streaming.write_batch
     monkeypatch.setattr(streaming, "write_batch", lambda df, *to: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *to)))
