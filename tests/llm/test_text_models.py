@@ -114,6 +114,20 @@ def test_kinds_of_texts_are_found_and_summed_over(spark):
         assert mixed[i].score > mixed[i].base_score
 
 
+def test_kinds_are_fitted_to_all_texts_and_not_to_those_they_start_from(spark):
+    draw = np.random.default_rng(3)
+    # Two kinds of made-up texts: words 0 to 9 and words 10 to 19, three texts in four of the second kind.
+    used = np.array([np.bincount(draw.integers(0, 10, 40) + 10 * (i % 4 > 0), minlength=20) for i in range(400)], float)
+    rows = [([int(w) for w in np.flatnonzero(u)], [int(n) for n in u[u > 0]]) for u in used]
+    texts, common = spark.createDataFrame(rows, "words array<int>, times array<int>").repartition(3), used.sum(0) / used.sum()
+    # The start has as many texts of one kind as of the other, and never saw half of the words.
+    start = np.log([0.5, 0.5]), np.log(np.kron(np.eye(2), [1.0] * 5 + [0.01] * 5) + 1e-3)
+    weights, shares = mixture.refine_kinds(texts, start, common)
+    want = mixture.fit_kinds(np.array([100.0, 300.0]), np.array([used[::4].sum(0), used.sum(0) - used[::4].sum(0)]), common)
+    np.testing.assert_allclose(weights, want[0], atol=1e-3)
+    np.testing.assert_allclose(shares, want[1], atol=1e-3)
+
+
 def greedy(word: bytes, vocabulary: set[bytes]) -> int:
     count = 0
     while word:
