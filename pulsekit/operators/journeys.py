@@ -20,6 +20,9 @@ from pulsekit.sources.storage import kept
 #: Timelines with more events are shortened before they are put into one row.
 LONG_TIMELINE = 2_000
 
+#: A path's longer forms are sought in one task only if the timelines after it hold no more events than this in all.
+LOCAL_EVENTS = 100_000
+
 LAST_EVENT_BEFORE_PAYMENT_SQL = """
 WITH e AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS nth FROM app_events)
@@ -152,6 +155,8 @@ def frequent_event_paths(app_events: DataFrame, least_share: int = 100, long_tim
     Other events may lie between those of a path. No path that so many users
     share can be longer than that many users' timelines, so a very long
     timeline is cut, day by day and then as a whole, to what such paths need.
+    Paths that many users share are counted where the timelines lie, so no task
+    gathers the timelines of all their users.
     """
     events = kept(first_deliveries(app_events), "timelines")
     lengths = kept(events.groupBy("user_id").agg(F.count("*").alias("n")), "timeline_lengths")
@@ -170,7 +175,8 @@ def frequent_event_paths(app_events: DataFrame, least_share: int = 100, long_tim
     if users < 2 or not names:
         return empty
     events = events.where(F.col("event_name").isin(*names))
-    long_users = lengths.where(F.col("n") > long_timeline).select("user_id")
+    # At most one user for every long_timeline events. Without a shuffle, no task gets all events of one user.
+    long_users = F.broadcast(lengths.where(F.col("n") > long_timeline).select("user_id"))
     long = events.join(long_users, "user_id", "left_semi").select(F.concat_ws("/", "user_id", F.to_date("event_time")).alias("line"), "event_name", "user_id", "event_time", "event_id")
     for line in ("line", F.col("user_id").cast("string").alias("line")):
         long = long.select(line, "event_name", "user_id", "event_time", "event_id")
@@ -180,5 +186,5 @@ def frequent_event_paths(app_events: DataFrame, least_share: int = 100, long_tim
     sequences = rows.groupBy("user_id").agg(F.transform(steps, lambda name: F.array(name)).alias("sequence"))
     sequences = kept(sequences.select("sequence"), "event_sequences")
     # Half a user less, so that rounding can't ask for one more.
-    found = PrefixSpan(minSupport=(least - 0.5) / sequences.count(), maxPatternLength=longest).findFrequentSequentialPatterns(sequences)
+    found = PrefixSpan(minSupport=(least - 0.5) / sequences.count(), maxPatternLength=longest, maxLocalProjDBSize=LOCAL_EVENTS).findFrequentSequentialPatterns(sequences)
     return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("users"), (F.col("freq") / F.lit(users)).alias("share"))

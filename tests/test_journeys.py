@@ -41,6 +41,16 @@ def test_frequent_paths_match_brute_force(spark, long_timeline):
     assert all(abs(r.share - r.users / 31) < 1e-12 for r in found)
 
 
+def test_timelines_of_a_common_path_are_not_gathered_in_one_task(spark, monkeypatch):
+    users = {u: ["visit", "signup", "app_open", "visit"][u % 2 :] for u in range(40)}
+    monkeypatch.setattr(journeys, "LOCAL_EVENTS", 1, raising=False)
+    found = journeys.frequent_event_paths(timelines(spark, users))
+    # PrefixSpan gathers timelines by path with groupByKey; here every path has too many events for that.
+    assert "groupByKey" not in found._jdf.rdd().toDebugString()
+    counts = Counter(path for names in users.values() for path in {p for n in range(1, 5) for p in combinations(names, n)})
+    assert {tuple(r.path): r.users for r in found.collect()} == counts
+
+
 def test_attribution_of_a_chain_solved_by_hand(spark):
     # Half of the users go from a visit to a purchase, directly or after an error; see the steps below.
     users = {1: ["visit", "purchase", "error"], 2: ["visit", "error", "purchase"], 3: ["visit"], 4: ["visit", "error"]}
