@@ -52,10 +52,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One boolean row: do the two frames hold the same rows as multisets?"""
-    missing = left.exceptAll(right).select(F.count("*").alias("n"))
-    extra = right.exceptAll(left).select(F.count("*").alias("n"))
-    return missing.select(((F.col("n") == 0) & (extra.scalar() == 0)).alias("same_rows"))
+    """One boolean row: do the two frames hold the same rows as multisets?
+
+    Copies on the left count up and copies on the right count down, so each
+    frame is shuffled once.
+    """
+    both = left.select(F.struct("*").alias("row"), F.lit(1).alias("n")).union(right.select(F.struct("*").alias("row"), F.lit(-1).alias("n")))
+    return both.groupBy("row").agg(F.sum("n").alias("n")).where("n <> 0").select((F.count("*") == 0).alias("same_rows"))
 
 
 def write_and_read_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

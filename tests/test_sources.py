@@ -44,6 +44,17 @@ def test_csv_round_trip_of_awkward_text(spark, scratch):
     assert csv_io.same_rows(df, back).first().same_rows
 
 
+def test_rows_are_compared_with_their_copies_in_one_shuffle(spark, capsys):
+    def frame(*texts):
+        return spark.createDataFrame([(t,) for t in texts], "text string")
+
+    for other, same in ((("b", None, "a", "a"), True), (("a", "b", "b", None), False), (("a", "a", "b"), False), (("a", "a", "b", None, None), False)):
+        assert csv_io.same_rows(frame("a", "a", "b", None), frame(*other)).first().same_rows == same
+    capsys.readouterr()
+    csv_io.same_rows(frame("a"), frame("b")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_export_files_are_globally_sorted(spark, scratch, odd):
     back = export.export_sorted_events(spark, odd.app_events, scratch, partitions=4)
     assert back.count() == odd.app_events.count()
