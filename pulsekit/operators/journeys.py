@@ -17,7 +17,7 @@ from pulsekit.operators.quality import canonical_label
 from pulsekit.schemas import EVENT_NAMES
 from pulsekit.sources.storage import kept
 
-#: Timelines with more events are shortened before they are put into one row.
+#: Timelines with more events are spread over several tasks, and shortened before they are put into one row.
 LONG_TIMELINE = 2_000
 
 #: A path's longer forms are sought in one task only if the timelines after it hold no more events than this in all.
@@ -103,6 +103,18 @@ def removal_effects(moves: dict[tuple[str, str], int], start: str, goal: str, en
     return {s: 1 - chance(at[s]) / whole if whole else None for s in states if s != start}
 
 
+def until_purchase(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each user's events up to ``bought``, their first purchase; all events of those without one.
+
+    ``users`` has ``user_id, bought`` and the number of events ``n``. The few
+    users with very many events are broadcast, so no task gets all of theirs.
+    """
+    ends = users.select("user_id", "bought")
+    busy = F.broadcast(users.where(F.col("n") > LONG_TIMELINE).select("user_id", "bought"))
+    others = events.join(busy.select("user_id"), "user_id", "left_anti").join(ends, "user_id")
+    return events.join(busy, "user_id").unionByName(others).where("bought is null or struct(event_time, event_id) <= bought")
+
+
 def purchase_path_attribution(app_events: DataFrame) -> DataFrame:
     """``event_name, users, removal_effect, attributed_purchases``: what each kind of event contributes to first purchases.
 
@@ -112,8 +124,8 @@ def purchase_path_attribution(app_events: DataFrame) -> DataFrame:
     """
     events = kept(first_deliveries(app_events).where(F.col("event_name").isin(*EVENT_NAMES)), "purchase_paths")
     bought = F.min(F.when(F.col("event_name") == "purchase", F.struct("event_time", "event_id"))).alias("bought")
-    users = kept(events.groupBy("user_id").agg(bought, F.min(F.struct("event_time", "event_id", "event_name")).alias("first"), F.max(F.struct("event_time", "event_id", "event_name")).alias("last")), "purchase_path_ends")
-    path = events.join(users.select("user_id", "bought"), "user_id").where("bought is null or struct(event_time, event_id) <= bought")
+    users = kept(events.groupBy("user_id").agg(F.count("*").alias("n"), bought, F.min(F.struct("event_time", "event_id", "event_name")).alias("first"), F.max(F.struct("event_time", "event_id", "event_name")).alias("last")), "purchase_path_ends")
+    path = until_purchase(events, users)
     start = users.select(F.lit("start").alias("from_event"), F.col("first.event_name").alias("to_event"))
     end = users.where("bought is null").select(F.col("last.event_name").alias("from_event"), F.lit("exit").alias("to_event"))
     # From here on there are at most a dozen states.

@@ -65,6 +65,14 @@ def test_attribution_of_a_chain_solved_by_hand(spark):
     assert journeys.purchase_path_attribution(events.limit(0)).count() == 0
 
 
+def test_a_very_long_timeline_is_not_brought_into_one_task(spark):
+    events = timelines(spark, {1: ["visit"] * 3000 + ["purchase", "error"], 2: ["visit", "purchase", "error"], 3: ["visit"]}).repartition(6)
+    bought = F.min(F.when(F.col("event_name") == "purchase", F.struct("event_time", "event_id"))).alias("bought")
+    path = journeys.until_purchase(events, events.groupBy("user_id").agg(F.count("*").alias("n"), bought))
+    assert {r.user_id: r["count"] for r in path.groupBy("user_id").count().collect()} == {1: 3001, 2: 2, 3: 1}
+    assert path.where("user_id = 1").groupBy(F.spark_partition_id()).count().count() > 1
+
+
 def test_attributed_purchases_sum_to_all(spark):
     events = read_tables(spark, os.path.join(tables_root(), "sf0.01")).app_events
     total = journeys.purchase_path_attribution(events).agg(F.sum("attributed_purchases")).first()[0]
