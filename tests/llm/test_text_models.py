@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pulsekit.llm import likelihood, mixture, pieces, quality, token_counts
@@ -86,6 +87,21 @@ def test_scores_do_not_depend_on_which_words_tasks_hold(spark, texts):
     assert scores[0] == scores[1]
 
 
+class SpelledByDriver(Lattice):
+    """Refuses to spell words inside tasks."""
+
+    def log_probabilities(self, words):
+        assert TaskContext.get() is None or not len(words)
+        return super().log_probabilities(words)
+
+
+def test_frequent_words_are_spelled_once_and_not_with_every_batch_of_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"the cat {i % 7} the") for i in range(40)], "doc_id long, text string").repartition(4)
+    want = {r.doc_id: r.score for r in likelihood.score_documents(docs, F.lit(True), SMALL).collect()}
+    monkeypatch.setattr(likelihood, "Lattice", SpelledByDriver)
+    assert {r.doc_id: r.score for r in likelihood.score_documents(docs, F.lit(True), SMALL).collect()} == want
+
+
 def test_kinds_of_texts_are_found_and_summed_over(spark):
     draw = np.random.default_rng(8)
     # Made-up languages: three vocabularies that share a few words.
