@@ -11,10 +11,12 @@ and logged afterwards, so:
   partitions when it resumes, so nothing is lost or repeated.
 
 Because a later batch never wins over an earlier one (the earliest row per
-key is kept), each new row only has to be checked against the keys already
-stored in other batches, and the result does not depend on where the
-batch boundaries fall. That check first narrows the stored keys to those the
-new rows carry, so only repeated keys take part in the final anti-join.
+key is kept), the new rows of all pending batches are found at once, before the
+first is applied: the earliest of each key, unless the key is already stored.
+So a run compares the keys once, however many batches it applies, and the
+result does not depend on where the batch boundaries fall. The stored keys are
+first narrowed to those the new rows carry, so only repeated keys take part in
+the anti-join.
 
 A day can grow after it was applied: the log keeps how many rows each day had
 and a sum of their hashed keys. Where these differ, the day's rows with new
@@ -31,6 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsekit.sources.storage import run_dir
+
 BATCH = "batch"
 # Label of the rows whose batch date is null; it sorts after every date.
 NULL_BATCH = "null_date"
@@ -77,6 +81,26 @@ def batch_rows(source: DataFrame, day_column: str, days: Sequence[str]) -> DataF
     return source.where(inside).withColumn(BATCH, event_day_label(day_column)).where(F.col(BATCH).isin(*days))
 
 
+def new_rows(source: DataFrame, key: str, day_column: str, order_by: str | None, pending: dict[str, str], stored: DataFrame | None) -> DataFrame:
+    """The rows that the ``pending`` days add to the ``stored`` keys, with their batch: the first of each key."""
+    dated = [day for day in pending if day != NULL_BATCH]
+    rows = batch_rows(source, day_column, dated) if dated else None
+    if NULL_BATCH in pending:
+        undated = source.where(F.col(day_column).isNull()).withColumn(BATCH, F.lit(NULL_BATCH))
+        rows = rows.unionByName(undated) if dated else undated
+    grown = {day: batch for day, batch in pending.items() if day != batch}
+    if grown:
+        rows = rows.replace(grown, subset=[BATCH])
+    first = F.struct(BATCH, *([order_by] if order_by else []))
+    best = rows.groupBy(key).agg(F.min_by(F.struct(*source.columns, BATCH), first).alias("row")).select("row.*")
+    if stored is None:
+        return best
+    # The build side of the semi-join is the (smaller) new keys: adaptive execution
+    # can broadcast them after measuring their size, so the stored keys are only scanned.
+    repeated = stored.join(best.select(key), key, "left_semi")
+    return best.join(repeated, key, "left_anti")
+
+
 def merge_batches(
     spark: SparkSession,
     source: DataFrame,
@@ -108,32 +132,19 @@ def merge_batches(
     data_dir = f"{target_dir}/data"
     data_schema = T.StructType([*source.schema.fields, T.StructField(BATCH, T.StringType())])
 
-    for group in groups[:stop_after_commits]:
-        labels = [pending[day] for day in group]
-        if group == [NULL_BATCH]:
-            rows = source.where(F.col(day_column).isNull()).withColumn(BATCH, F.lit(labels[0]))
-        else:
-            rows = batch_rows(source, day_column, group)
-            grown = {day: pending[day] for day in group if pending[day] != day}
-            if grown:
-                rows = rows.replace(grown, subset=[BATCH])
-        if order_by is None:
-            best = rows.dropDuplicates([key])
-        else:
-            best = (
-                rows.groupBy(key)
-                .agg(F.min_by(F.struct(*columns, BATCH), F.col(order_by)).alias("row"))
-                .select("row.*")
-            )
-        if done:
-            stored = spark.read.schema(data_schema).parquet(data_dir).where(~F.col(BATCH).isin(*labels)).select(key)
-            # Stored keys that come again, found by a semi-join whose build side
-            # is the (smaller) new keys: adaptive execution can broadcast them
-            # after measuring their size, so the stored keys are only scanned.
-            repeated = stored.join(best.select(key), key, "left_semi")
-            best = best.join(repeated, key, "left_anti")
+    groups = groups[:stop_after_commits]
+    applying = {day: pending[day] for group in groups for day in group}
+    staged_dir = run_dir(spark, "merge_batches")
+    if applying:
+        stored = spark.read.schema(data_schema).parquet(data_dir).where(~F.col(BATCH).isin(*applying.values())).select(key) if done else None
+        # Neighbouring tasks get neighbouring batches, so each batch has few files.
+        new_rows(source, key, day_column, order_by, applying, stored).repartitionByRange(BATCH, key).write.partitionBy(BATCH).parquet(staged_dir)
+
+    for group in groups:
+        staged = spark.read.schema(data_schema).parquet(staged_dir)
         (
-            best.select(*columns, BATCH)
+            staged.where(F.col(BATCH).isin(*(pending[day] for day in group)))
+            .select(*columns, BATCH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)

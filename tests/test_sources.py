@@ -162,6 +162,15 @@ def test_rows_that_reach_a_merged_day_later_are_merged_too(spark, scratch):
     assert sorted(r.transaction_id for r in ledger.collect()) == [1, 2, 3, 4]
 
 
+def test_a_merge_compares_keys_once_for_all_its_batches(spark, odd, scratch, monkeypatch):
+    compared, new_rows = [], merge.new_rows
+    monkeypatch.setattr(merge, "new_rows", lambda *given: compared.append(given) or new_rows(*given))
+    events = odd.app_events
+    first = merge.events_merge_by_event_id(spark, events, scratch, batches_per_commit=30, stop_after_commits=1).count()
+    merged = merge.events_merge_by_event_id(spark, events, scratch, batches_per_commit=30)
+    assert len(compared) == 2 and 0 < first < merged.count() == events.select("event_id").distinct().count()
+
+
 def test_a_merge_reads_only_the_days_of_its_batches(spark, odd, capsys):
     payments = odd.payments
     merge.batch_rows(payments, "payment_date", ["2026-02-01", "2026-02-03"]).explain()
