@@ -47,23 +47,25 @@ def dated_users(app_users: DataFrame) -> DataFrame:
 def early_behaviour(users: DataFrame, app_events: DataFrame, days: int) -> DataFrame:
     """Adds ``BEHAVIOUR`` before midnight ``days`` days after signup; users without events have zeros.
 
-    Events are first counted by user, day and name, so a user with millions of
-    events joins as a few hundred rows.
+    Events are first counted by user and day, so a user with millions of events
+    joins as a few hundred rows. Both joins look users up by id instead of
+    sorting: a user has one row there, so the tables looked into stay small.
     """
     daily = (
         app_events.where("user_id is not null and event_time is not null")
-        .groupBy("user_id", F.to_date("event_time").alias("day"), canonical_label(F.col("event_name")).alias("name"))
-        .agg(F.count("*").alias("n"))
+        .select("user_id", F.to_date("event_time").alias("day"), canonical_label(F.col("event_name")).alias("name"))
+        .groupBy("user_id", "day")
+        .agg(*(F.count_if(F.col("name") == name).alias(name) for name in EVENT_NAMES))
     )
     age = F.datediff("day", "signup_date")
     # A visit comes shortly before the signup; anything much earlier is a wrong clock.
-    early = daily.join(users.select("user_id", "signup_date"), "user_id").where(age.between(-30, days - 1))
+    early = daily.join(users.select("user_id", "signup_date").hint("shuffle_hash"), "user_id").where(age.between(-30, days - 1))
     measured = early.groupBy("user_id").agg(
-        *(F.log1p(F.coalesce(F.sum(F.when(F.col("name") == name, F.col("n"))), F.lit(0))).alias(f"did_{name}") for name in EVENT_NAMES),
-        F.count_distinct("day").cast("double").alias("active_days"),
+        *(F.log1p(F.sum(name)).alias(f"did_{name}") for name in EVENT_NAMES),
+        F.count("*").cast("double").alias("active_days"),
         F.greatest(F.max(age), F.lit(0)).cast("double").alias("last_day"),
     )
-    return users.join(measured, "user_id", "left").fillna(0.0, subset=list(BEHAVIOUR))
+    return users.join(measured.hint("shuffle_hash"), "user_id", "left").fillna(0.0, subset=list(BEHAVIOUR))
 
 
 def assembled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
