@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsekit.models import churn, lifetime_value, uplift
+from pulsekit.models import churn, features, lifetime_value, uplift
 from pulsekit.plans import jobs
 from pulsekit.sources.tables import read_tables
 from tests.conftest import tables_root
@@ -95,3 +95,18 @@ def test_models_accept_tables_without_rows(spark, tables_dir):
     assert lifetime_value.lifetime_value(users, events, payments).count() == 0
     assert churn.churn_risk(users, events).count() == 0
     assert uplift.treatment_effect_by_user(users, events, payments).count() == 0
+
+
+def test_early_behaviour_is_counted_without_sorting_events(spark, capsys):
+    users = spark.sql("select * from values (1L, date'2026-01-10'), (2L, date'2026-01-10'), (3L, date'2026-01-10') t(user_id, signup_date)")
+    events = spark.sql("""
+        select user_id, cast(at as timestamp_ntz) as event_time, event_name from values
+        (1L, '2026-01-09 10:00', 'visit'), (1L, '2026-01-10 10:00', ' Signup '), (1L, '2026-01-10 11:00', 'visit'), (1L, '2026-01-12 23:59', null),
+        (1L, '2026-01-13 00:00', 'purchase'), (2L, '2025-11-01 10:00', 'visit'), (2L, null, 'visit'), (null, '2026-01-10 10:00', 'visit') t(user_id, at, event_name)
+    """)
+    found = features.early_behaviour(users, events, 3)
+    first, *others = sorted(found.collect())
+    assert (round(np.expm1(first.did_visit)), round(np.expm1(first.did_signup)), first.did_purchase, first.active_days, first.last_day) == (2, 1, 0, 3, 2)
+    assert [r.user_id for r in others] == [2, 3] and all(r[c] == 0 for r in others for c in features.BEHAVIOUR)
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
