@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,4 +85,6 @@ def with_chance(rows: DataFrame, model: LogisticRegressionModel | float, columns
     """``rows`` with the model's chance of a 1 in column ``name``."""
     if isinstance(model, float):
         return rows.withColumn(name, F.lit(model))
-    return model.transform(assembled(rows, columns)).withColumn(name, vector_to_array("chance")[1]).select(*rows.columns, name)
+    # The model's formula as a column: no vectors have to be built to score a row.
+    terms = (F.col(f"`{c}`") * float(weight) for c, weight in zip(columns, model.coefficients, strict=True))
+    return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept))))))

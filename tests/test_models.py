@@ -110,3 +110,15 @@ def test_early_behaviour_is_counted_without_sorting_events(spark, capsys):
     assert [r.user_id for r in others] == [2, 3] and all(r[c] == 0 for r in others for c in features.BEHAVIOUR)
     found.explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_chances_follow_the_model_without_building_vectors(spark, capsys):
+    draw = np.random.default_rng(4)
+    rows = [(float(a), float(b), float(draw.random() < 1 / (1 + np.exp(1 - a)))) for a, b in draw.normal(size=(500, 2))]
+    rows = spark.createDataFrame(rows, "a double, `b c` double, label double")
+    model = features.fit_chance(rows, ["a", "b c"], "label")
+    scored = features.with_chance(rows, model, ["a", "b c"], "chance of 1")
+    want = [r.chance[1] for r in model.transform(features.assembled(rows, ["a", "b c"])).collect()]
+    assert np.allclose([r["chance of 1"] for r in scored.collect()], want, rtol=1e-12)
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out
