@@ -162,13 +162,19 @@ def test_rows_that_reach_a_merged_day_later_are_merged_too(spark, scratch):
     assert sorted(r.transaction_id for r in ledger.collect()) == [1, 2, 3, 4]
 
 
-def test_a_merge_compares_keys_once_for_all_its_batches(spark, odd, scratch, monkeypatch):
+def test_a_merge_compares_keys_once_for_all_its_batches(spark, scratch, monkeypatch):
     compared, new_rows = [], merge.new_rows
     monkeypatch.setattr(merge, "new_rows", lambda *given: compared.append(given) or new_rows(*given))
-    events = odd.app_events
-    first = merge.events_merge_by_event_id(spark, events, scratch, batches_per_commit=30, stop_after_commits=1).count()
-    merged = merge.events_merge_by_event_id(spark, events, scratch, batches_per_commit=30)
-    assert len(compared) == 2 and 0 < first < merged.count() == events.select("event_id").distinct().count()
+    # Each event arrives on two days in a row, the last one without a time of arrival.
+    events = spark.sql("""
+        select id as event_id, id as user_id, timestamp_ntz'2026-01-01 08:00' as event_time, 'visit' as event_name,
+            if(id = 5, null, timestamp_ntz'2026-01-01 09:00' + make_dt_interval(cast(id + again as int))) as ingested_at
+        from range(6) cross join (select explode(array(0, 1)) as again)
+    """)
+    merge.events_merge_by_event_id(spark, events, scratch, batches_per_commit=1, stop_after_commits=2)
+    merged = merge.events_merge_by_event_id(spark, events, scratch, batches_per_commit=1).collect()
+    assert len(compared) == 2
+    assert sorted((r.event_id, r.ingested_at and r.ingested_at.day) for r in merged) == [*((i, i + 1) for i in range(5)), (5, None)]
 
 
 def test_a_merge_reads_only_the_days_of_its_batches(spark, odd, capsys):
