@@ -27,6 +27,16 @@ def in_holdout() -> Column:
     return F.col("user_id") % 10 == 0
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over all shuffle partitions, each of which stays a task of its own.
+
+    Counts by user take many times the memory of the shuffled rows they come
+    from. Adaptive execution goes by the size of those rows and would join
+    partitions into tasks that hold ever more users as the tables grow.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def dated_users(app_users: DataFrame) -> DataFrame:
     """``user_id, signup_date, in_test`` and the attributes of every user with a signup date.
 
@@ -40,22 +50,21 @@ def dated_users(app_users: DataFrame) -> DataFrame:
         **{f"age_{i}": F.col("age_group") == a for i, a in enumerate(AGE_GROUPS)},
     }
     flags = [known["in_test"].alias("in_test"), *(F.coalesce(known[a], F.lit(False)).cast("double").alias(a) for a in ATTRIBUTES)]
-    return distinct_users(app_users.where("signup_date is not null")).select("user_id", "signup_date", *flags)
+    return distinct_users(dealt_out(app_users.where("signup_date is not null"), "user_id")).select("user_id", "signup_date", *flags)
 
 
 def early_behaviour(users: DataFrame, app_events: DataFrame, days: int) -> DataFrame:
     """Adds ``BEHAVIOUR`` before midnight ``days`` days after signup; users without events have zeros.
 
     Events are first counted by user and day, so a user with millions of events
-    joins as a few hundred rows. Both joins look users up by id instead of
+    joins as a few hundred rows. They are dealt out before that: most users have
+    few events a day, so counting where the events are read would hold nearly
+    as many rows as there are events. Both joins look users up by id instead of
     sorting: a user has one row there, so the tables looked into stay small.
     """
-    daily = (
-        app_events.where("user_id is not null and event_time is not null")
-        .select("user_id", F.to_date("event_time").alias("day"), canonical_label(F.col("event_name")).alias("name"))
-        .groupBy("user_id", "day")
-        .agg(*(F.count_if(F.col("name") == name).alias(name) for name in EVENT_NAMES))
-    )
+    place = F.array_position(F.array(*map(F.lit, EVENT_NAMES)), canonical_label(F.col("event_name")))
+    events = app_events.where("user_id is not null and event_time is not null").select("user_id", F.to_date("event_time").alias("day"), place.cast("int").alias("name"))
+    daily = dealt_out(events, "user_id", "day").groupBy("user_id", "day").agg(*(F.count_if(F.col("name") == i).alias(name) for i, name in enumerate(EVENT_NAMES, 1)))
     age = F.datediff("day", "signup_date")
     # A visit comes shortly before the signup; anything much earlier is a wrong clock.
     early = daily.join(users.select("user_id", "signup_date").hint("shuffle_hash"), "user_id").where(age.between(-30, days - 1))

@@ -122,3 +122,11 @@ def test_chances_follow_the_model_without_building_vectors(spark, capsys):
     assert np.allclose([r["chance of 1"] for r in scored.collect()], want, rtol=1e-12)
     scored.explain()
     assert "UDF" not in capsys.readouterr().out
+
+
+def test_users_are_spread_over_all_partitions_however_small(spark, tables_dir):
+    t = read_tables(spark, tables_dir)
+    found = features.early_behaviour(features.dated_users(t.app_users), t.app_events, 3)
+    users = found.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()
+    total = sum(n for _, n in users)
+    assert len(users) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(n for _, n in users) < total / 4
