@@ -102,6 +102,19 @@ def test_frequent_words_are_spelled_once_and_not_with_every_batch_of_texts(spark
     assert {r.doc_id: r.score for r in likelihood.score_documents(docs, F.lit(True), SMALL).collect()} == want
 
 
+def test_kinds_do_not_depend_on_the_order_of_texts(spark):
+    draw = np.random.default_rng(8)
+    # Made-up words; three vocabularies and four kinds, so there is more than one way to divide the texts.
+    rows = [(i, " ".join(f"{'xyz'[i % 3]}{k}" for k in draw.integers(0, 40, 60))) for i in range(240)]
+    words = Counter(w.encode() for _, text in rows for w in text.split())
+    frequent = sorted(words, key=lambda w: (-words[w], w))
+    found = [
+        mixture.learn_mixture(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), 240, frequent, np.array([words[w] for w in frequent]), kinds=4)
+        for order in (rows, rows[::-1])
+    ]
+    assert np.array_equal(found[0].shares, found[1].shares) and np.array_equal(found[0].weights, found[1].weights)
+
+
 def test_kinds_of_texts_are_found_and_summed_over(spark):
     draw = np.random.default_rng(8)
     # Made-up languages: three vocabularies that share a few words.
